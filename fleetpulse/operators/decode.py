@@ -30,20 +30,24 @@ def is_skipped(value: Column) -> Column:
     return value.isNull() | value.rlike(r"^\s*$") | (value == F.lit("null"))
 
 
-def single_json_object(value: Column) -> Column:
-    """The value as a VARIANT object when it is exactly one well-formed JSON object, else NULL.
+def with_json_object(df: DataFrame, value_col: str, alias: str) -> DataFrame:
+    """Add ``alias``: the text column as a VARIANT object when it is exactly one well-formed JSON
+    object, else NULL.
 
     The parser stops after the first complete value, so the text is parsed inside an array
     closed by its own MD5 digest: trailing text either fails the parse or ends the array before
-    the digest, which the check below then misses.
+    the digest, which the check then misses. The parse is a column of its own so the optimizer
+    keeps one parse per row.
     """
+    value = F.col(value_col)
     digest = F.md5(value)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]')))
+    parsed = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]'))))
+    wrapped = F.col("_wrapped")
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     complete = ((F.try_variant_get(wrapped, "$[1]", "string") == digest)
                 & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
     is_object = F.schema_of_variant(first).startswith("OBJECT<")
-    return F.when(complete & is_object, first)
+    return parsed.withColumn(alias, F.when(complete & is_object, first)).drop("_wrapped")
 
 
 def _field_type(obj: Column, name: str) -> Column:
@@ -56,19 +60,31 @@ def _is_number(type_name: Column) -> Column:
     return type_name.rlike(_NUMBER_TYPE)
 
 
-def bind_ping(df: DataFrame, obj: Column, skipped: Column | None = None) -> DataFrame:
-    """Add ``status``, ``reason`` and the bound ride fields for a VARIANT ``obj`` per row.
+def _fenced(df: DataFrame, column: str) -> DataFrame:
+    """Re-expose ``column`` through a one-element generator.
+
+    A filter on a projected column is rewritten in terms of the projection's inputs and pushed
+    below it; for the status that would copy the whole JSON decode into the filter and parse
+    every message twice. A generator's output cannot be pushed through, so the decode runs once.
+    """
+    hidden = f"_{column}_inner"
+    return (df.withColumnRenamed(column, hidden)
+            .select("*", F.explode(F.array(F.col(hidden))).alias(column))
+            .drop(hidden))
+
+
+def bind_ping(df: DataFrame, obj: str, skipped: Column | None = None) -> DataFrame:
+    """Add ``status``, ``reason`` and the bound ride fields for the VARIANT column ``obj``.
 
-    ``obj`` is NULL when the text was not one JSON object. Ride fields are ``Lines`` (a numeric
+    ``obj`` is NULL when the text was not one JSON object; it is dropped from the output. Ride fields are ``Lines`` (a numeric
     route code becomes its text), ``Lon``, ``VehicleNumber`` (exactly as sent), ``Time`` (the GPS
     time string), ``Lat``, ``Brigade`` and ``Speed`` (the numeric Speed field, else 1.11); they
     are NULL unless the status is valid.
     """
     skip = skipped if skipped is not None else F.lit(False)
-    with_obj = df.withColumn("_obj", obj)
-    o = F.col("_obj")
+    o = F.col(obj)
     names = ("Lines", "Lon", "VehicleNumber", "Time", "Lat", "Brigade", "Speed")
-    typed = with_obj.select("*", *[_field_type(o, n).alias(f"_t_{n}") for n in names])
+    typed = df.select("*", *[_field_type(o, n).alias(f"_t_{n}") for n in names])
 
     def t(name: str) -> Column:
         return F.col(f"_t_{name}")
@@ -79,28 +95,29 @@ def bind_ping(df: DataFrame, obj: Column, skipped: Column | None = None) -> Data
     bad_type = ~((t("VehicleNumber") == "STRING") & (t("Time") == "STRING") & (t("Brigade") == "STRING")
                  & ((t("Lines") == "STRING") | _is_number(t("Lines")))
                  & _is_number(t("Lon")) & _is_number(t("Lat")))
-    time_text = F.try_variant_get(o, "$.Time", "string")
-    bad_time = parse_fix_time(time_text).isNull()
+    with_time = typed.withColumn("_time", F.try_variant_get(o, "$.Time", "string"))
+    bad_time = parse_fix_time(F.col("_time")).isNull()
     reason = (F.when(skip, F.lit(None).cast("string"))
               .when(o.isNull(), F.lit(NOT_JSON))
               .when(missing, F.lit(MISSING_FIELD))
               .when(bad_type, F.lit(BAD_TYPE))
               .when(bad_time, F.lit(BAD_TIME)))
-    status = (F.when(skip, F.lit(SKIPPED))
-              .when(reason.isNotNull(), F.lit(REJECTED))
+    with_reason = with_time.withColumn("_skip", skip).withColumn("reason", reason)
+    status = (F.when(F.col("_skip"), F.lit(SKIPPED))
+              .when(F.col("reason").isNotNull(), F.lit(REJECTED))
               .otherwise(F.lit(VALID)))
-    out = typed.withColumn("reason", reason).withColumn("status", status)
+    out = _fenced(with_reason.withColumn("status", status), "status")
     ok = F.col("status") == VALID
     speed = F.when(_is_number(t("Speed")), F.try_variant_get(o, "$.Speed", "double")).otherwise(
         F.lit(DEFAULT_MESSAGE_SPEED))
     return out.select(
-        *df.columns,
+        *[c for c in df.columns if c != obj],
         "status",
         "reason",
         F.when(ok, F.try_variant_get(o, "$.Lines", "string")).alias("Lines"),
         F.when(ok, F.try_variant_get(o, "$.Lon", "double")).alias("Lon"),
         F.when(ok, F.try_variant_get(o, "$.VehicleNumber", "string")).alias("VehicleNumber"),
-        F.when(ok, time_text).alias("Time"),
+        F.when(ok, F.col("_time")).alias("Time"),
         F.when(ok, F.try_variant_get(o, "$.Lat", "double")).alias("Lat"),
         F.when(ok, F.try_variant_get(o, "$.Brigade", "string")).alias("Brigade"),
         F.when(ok, speed).alias("Speed"),
@@ -110,14 +127,14 @@ def bind_ping(df: DataFrame, obj: Column, skipped: Column | None = None) -> Data
 def classify_values(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Classify message texts as skipped, rejected (with a reason) or valid rides."""
     value = F.col(value_col)
-    return bind_ping(df, single_json_object(value), is_skipped(value))
+    return bind_ping(with_json_object(df, value_col, "_obj"), "_obj", is_skipped(value))
 
 
 def parse_flags(records: DataFrame) -> DataFrame:
     """Non-skipped records with ``parsed`` = whether the value is exactly one JSON object."""
     value = F.col("value")
-    return (records.filter(~is_skipped(value))
-            .select("topic", "partition", "offset", single_json_object(value).isNotNull().alias("parsed")))
+    kept = with_json_object(records.filter(~is_skipped(value)), "value", "_obj")
+    return kept.select("topic", "partition", "offset", F.col("_obj").isNotNull().alias("parsed"))
 
 
 def valid_rides(classified: DataFrame) -> DataFrame:

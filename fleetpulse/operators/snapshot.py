@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from fleetpulse.operators.decode import REJECTED, VALID, bind_ping, single_json_object
+from fleetpulse.operators.decode import REJECTED, VALID, bind_ping, with_json_object
 from fleetpulse.schemas import VEHICLE_TYPES
 
 NO_RESULT = "no_result"
@@ -26,21 +26,22 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.dropDuplicates(["snapshot_id"])
 
 
-def _result_array(body_obj):
-    result = F.try_variant_get(body_obj, "$.result", "variant")
+def _with_result_array(snapshots: DataFrame) -> DataFrame:
+    """Add ``_result``: the body's ``result`` as an array of VARIANT elements, NULL when the body
+    is not one JSON object whose result is an array."""
+    parsed = with_json_object(snapshots, "body", "_body")
+    result = F.try_variant_get(F.col("_body"), "$.result", "variant")
     is_array = F.coalesce(F.schema_of_variant(result).startswith("ARRAY<"), F.lit(False))
-    return F.when(is_array, F.try_variant_get(body_obj, "$.result", "array<variant>"))
+    return (parsed.withColumn("_result", F.when(is_array, F.try_variant_get(F.col("_body"), "$.result", "array<variant>")))
+            .drop("_body"))
 
 
 def scan_snapshots(snapshots: DataFrame) -> DataFrame:
     """Per snapshot: whether its body holds a ping list, and the list's length."""
-    result = _result_array(single_json_object(F.col("body")))
-    return distinct_snapshots(snapshots).select(
-        "snapshot_id", "vehicle_type", "fetched_at",
-        result.isNotNull().alias("has_result"),
-        F.size(result).alias("elements_raw"),
-    ).select("snapshot_id", "vehicle_type", "fetched_at", "has_result",
-             F.when(F.col("has_result"), F.col("elements_raw")).alias("elements"))
+    with_result = _with_result_array(distinct_snapshots(snapshots))
+    has_result = F.col("_result").isNotNull()
+    return with_result.select("snapshot_id", "vehicle_type", "fetched_at", has_result.alias("has_result"),
+                              F.when(has_result, F.size("_result")).alias("elements"))
 
 
 def snapshot_elements(snapshots: DataFrame) -> DataFrame:
@@ -50,8 +51,7 @@ def snapshot_elements(snapshots: DataFrame) -> DataFrame:
     Snapshots without a result array yield one row with ``pos`` NULL and reason ``no_result``.
     """
     distinct = distinct_snapshots(snapshots)
-    with_result = distinct.select("snapshot_id", "vehicle_type", "fetched_at",
-                                  _result_array(single_json_object(F.col("body"))).alias("_result"))
+    with_result = _with_result_array(distinct).select("snapshot_id", "vehicle_type", "fetched_at", "_result")
     bad = (with_result.filter(F.col("_result").isNull())
            .select("snapshot_id", "vehicle_type", "fetched_at", F.lit(None).cast("int").alias("pos"),
                    F.lit(REJECTED).alias("status"), F.lit(NO_RESULT).alias("reason")))
@@ -60,7 +60,7 @@ def snapshot_elements(snapshots: DataFrame) -> DataFrame:
                         F.posexplode("_result").alias("pos", "_elem")))
     elem = F.col("_elem")
     is_object = F.coalesce(F.schema_of_variant(elem).startswith("OBJECT<"), F.lit(False))
-    bound = bind_ping(exploded.drop("_elem").withColumn("_e", elem), F.when(is_object, elem)).drop("_e")
+    bound = bind_ping(exploded.withColumn("_e", F.when(is_object, elem)).drop("_elem"), "_e")
     fields = ["Lines", "Lon", "VehicleNumber", "Time", "Lat", "Brigade", "Speed"]
     for f in fields:
         bad = bad.withColumn(f, F.lit(None).cast(bound.schema[f].dataType))
