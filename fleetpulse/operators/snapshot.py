@@ -44,13 +44,14 @@ def scan_snapshots(snapshots: DataFrame) -> DataFrame:
                               F.when(has_result, F.size("_result")).alias("elements"))
 
 
-def snapshot_elements(snapshots: DataFrame) -> DataFrame:
+def snapshot_elements(snapshots: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every element of every usable snapshot, bound like a message.
 
     Columns: snapshot_id, vehicle_type, fetched_at, pos, status, reason and the ride fields.
     Snapshots without a result array yield one row with ``pos`` NULL and reason ``no_result``.
+    ``dedupe=False`` skips removing repeated landings (a stream removes them with a watermark).
     """
-    distinct = distinct_snapshots(snapshots)
+    distinct = distinct_snapshots(snapshots) if dedupe else snapshots
     with_result = _with_result_array(distinct).select("snapshot_id", "vehicle_type", "fetched_at", "_result")
     bad = (with_result.filter(F.col("_result").isNull())
            .select("snapshot_id", "vehicle_type", "fetched_at", F.lit(None).cast("int").alias("pos"),
