@@ -32,8 +32,8 @@ from fleetpulse.sources.messages import (
     with_arrival_rank,
 )
 from fleetpulse.sources.messages import drop_empty as drop_empty_rows
-from fleetpulse.sources.tables import read_table
-from fleetpulse.storage import run_dir
+from fleetpulse.sources.tables import read_table, spread
+from fleetpulse.storage import reliable_checkpoint, run_dir
 
 RIDE_FIELDS = ["Lines", "Lon", "VehicleNumber", "Time", "Lat", "Brigade", "Speed"]
 # Share of raw records decoded to size the split of busy vehicles.
@@ -41,12 +41,13 @@ STATS_SAMPLE = 0.01
 
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "messages")
+    return spread(read_table(spark, base, "messages"))
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
     """Every record decoded and classified, values dropped (not yet deduplicated)."""
-    return classify_values(messages.select(*RECORD_ID, "arrival_ts", "value")).drop("value")
+    return classify_values(messages.select(*RECORD_ID, "arrival_ts", "value")).withColumn(
+        "value", F.lit(None).cast("string"))
 
 
 def decoded_records(messages: DataFrame) -> DataFrame:
@@ -56,30 +57,56 @@ def decoded_records(messages: DataFrame) -> DataFrame:
 
 def extract_rides_of(messages: DataFrame) -> DataFrame:
     """Valid rides, one per distinct record."""
-    return (valid_rides(_decoded(messages).filter(F.col("status") == VALID))
+    return (valid_rides(_decoded(messages).filter(F.col("status") == VALID)).drop("value")
             .dropDuplicates(RECORD_ID)
             .select(*RECORD_ID, "arrival_ts", *RIDE_FIELDS))
 
 
+def quarantine_of_decoded(decoded: DataFrame) -> DataFrame:
+    """Rejected records of a :func:`decode_once` table, one per distinct record."""
+    return (decoded.filter(F.col("status") == REJECTED).dropDuplicates(RECORD_ID)
+            .select(*RECORD_ID, "value", "reason"))
+
+
 def quarantine_of(messages: DataFrame) -> DataFrame:
     """Rejected records with the first reason that applies, one per distinct record."""
     rejected = rejects(classify_values(messages.select(*RECORD_ID, "value")))
     return rejected.dropDuplicates(RECORD_ID).select(*RECORD_ID, "value", "reason")
 
 
+def decode_once(messages: DataFrame) -> DataFrame:
+    """Every record decoded into a narrow table kept in the shared checkpoint folder: status,
+    reason, ride fields, and the raw text only for rejected records. Jobs that write several
+    outputs read this instead of parsing the JSON again for each one."""
+    decoded = classify_values(messages.select(*RECORD_ID, "arrival_ts", "value"))
+    narrow = decoded.withColumn("value", F.when(F.col("status") == REJECTED, F.col("value")))
+    return reliable_checkpoint(narrow)
+
+
+def _rides_of(decoded: DataFrame) -> DataFrame:
+    valid = decoded.filter(F.col("status") == VALID).drop("status", "reason", "value")
+    return motion.taking_part(valid)
+
+
 def message_rides(messages: DataFrame, rows_per_block: int | None = None) -> DataFrame:
-    """Valid rides paired per vehicle in arrival order, copies dropped inside the window."""
-    def rides_of(df: DataFrame) -> DataFrame:
-        valid = _decoded(df).filter(F.col("status") == VALID).drop("status", "reason")
-        return motion.taking_part(valid)
+    """Valid rides paired per vehicle in arrival order, copies dropped inside the window.
 
-    sample = rides_of(messages.sample(fraction=STATS_SAMPLE, seed=7))
+    Busy vehicles are found on a sample of the raw records decoded on its own, so the full
+    table is parsed once."""
+    sample = _rides_of(_decoded(messages.sample(fraction=STATS_SAMPLE, seed=7)))
     kwargs = {} if rows_per_block is None else {"rows_per_block": rows_per_block}
-    return motion.pair_rides(rides_of(messages), ARRIVAL_ORDER, arrival_position(),
+    return motion.pair_rides(_rides_of(_decoded(messages)), ARRIVAL_ORDER, arrival_position(),
                              carry=RECORD_ID, identity=RECORD_ID,
                              stats=sample, stats_scale=1 / STATS_SAMPLE, **kwargs)
 
 
+def decoded_rides(decoded: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+    """Like :func:`message_rides`, over a table already decoded by :func:`decode_once`."""
+    kwargs = {} if rows_per_block is None else {"rows_per_block": rows_per_block}
+    return motion.pair_rides(_rides_of(decoded), ARRIVAL_ORDER, arrival_position(),
+                             carry=RECORD_ID, identity=RECORD_ID, **kwargs)
+
+
 # --- queries -------------------------------------------------------------------------------
 
 def message_source(spark: SparkSession, base: str) -> DataFrame:
@@ -172,10 +199,11 @@ def speed_rows_from_messages(messages: DataFrame) -> DataFrame:
 def speed_table_from_messages(spark: SparkSession, base: str) -> DataFrame:
     """The speed job over the topics: write rejects (with reasons) and append the speed rows as
     one batch (a rerun replaces it), then return the speed table."""
-    messages = _messages(spark, base)
+    decoded = decode_once(_messages(spark, base))
     out = run_dir(spark, "speed_table_from_messages")
-    write_batch(quarantine_of(messages), f"{out}/rejects", "all")
-    write_batch(speed_rows_from_messages(messages), f"{out}/speed", "all")
+    write_batch(quarantine_of_decoded(decoded), f"{out}/rejects", "all")
+    emitted = decoded_rides(decoded).filter(F.col("has_next"))
+    write_batch(speed_rows(emitted, identity=RECORD_ID, extra=RECORD_ID), f"{out}/speed", "all")
     return read_batches(spark, f"{out}/speed")
 
 

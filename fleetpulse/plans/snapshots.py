@@ -24,15 +24,15 @@ from fleetpulse.operators.snapshot import (
 from fleetpulse.operators.snapshot import select_vehicle_type as select_type
 from fleetpulse.schemas import VEHICLE_TYPES
 from fleetpulse.sinks.tables import read_batches, replace_partitions, write_batch
-from fleetpulse.sources.tables import read_table
-from fleetpulse.storage import run_dir
+from fleetpulse.sources.tables import read_table, spread
+from fleetpulse.storage import reliable_checkpoint, run_dir
 
 MESSAGE_COLUMNS = ["snapshot_id", "pos", "topic", "key", "value"]
 SNAPSHOT_ORDER = ["snapshot_id", "pos"]
 
 
 def _snapshots(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "snapshots")
+    return spread(read_table(spark, base, "snapshots"))
 
 
 def snapshot_scan(spark: SparkSession, base: str) -> DataFrame:
@@ -85,13 +85,15 @@ def ingest_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/topics").select(*MESSAGE_COLUMNS)
 
 
-def snapshot_rides(snapshots: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+def snapshot_rides(snapshots: DataFrame, rows_per_block: int | None = None,
+                   elements: DataFrame | None = None) -> DataFrame:
     """Kept snapshot pings paired per vehicle in (snapshot_id, pos) order.
 
     The position used to split busy vehicles is each snapshot's rank in name order, computed
-    without a single-task sort over all snapshots.
+    without a single-task sort over all snapshots. ``elements`` may pass the snapshots' elements
+    already decoded.
     """
-    kept = kept_elements(snapshot_elements(snapshots))
+    kept = kept_elements(elements if elements is not None else snapshot_elements(snapshots))
     ranks = with_global_rank(distinct_snapshots(snapshots).select("snapshot_id"), ["snapshot_id"], "_snap_rank")
     ranked = kept.join(ranks, "snapshot_id")
     kwargs = {} if rows_per_block is None else {"rows_per_block": rows_per_block}
@@ -109,7 +111,9 @@ def snapshot_speed_table(spark: SparkSession, base: str) -> DataFrame:
     """Snapshots straight to the speed table: quarantine bad input, append the rows as one batch,
     and return the table."""
     snapshots = _snapshots(spark, base)
+    elements = reliable_checkpoint(snapshot_elements(snapshots))
     out = run_dir(spark, "snapshot_speed_table")
-    write_batch(rejected_elements(snapshot_elements(snapshots)), f"{out}/quarantine", "all")
-    write_batch(snapshot_speed_rows(snapshots), f"{out}/speed", "all")
+    write_batch(rejected_elements(elements), f"{out}/quarantine", "all")
+    emitted = snapshot_rides(snapshots, elements=elements).filter(F.col("has_next"))
+    write_batch(speed_rows(emitted, identity=SNAPSHOT_ORDER, extra=SNAPSHOT_ORDER), f"{out}/speed", "all")
     return read_batches(spark, f"{out}/speed")

@@ -18,3 +18,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read a stored table with its declared schema; columns are pruned and filters pushed
     down to the Parquet scan by the optimizer."""
     return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many tasks as the cluster has cores.
+
+    JSON decoding costs CPU per row, so a small table stored in a few row groups would leave
+    most cores idle. Large inputs already split into more partitions than cores and pass through
+    unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
