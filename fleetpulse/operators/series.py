@@ -171,10 +171,10 @@ def with_prefix_max(b: Blocked, value: str, alias: str) -> DataFrame:
     if b.split:
         edges = b.hot_rows().groupBy(*b.keys, _BLOCK).agg(F.max(value).alias("_block_max"))
         bw = b.block_window().rowsBetween(Window.unboundedPreceding, -1)
-        summary = edges.select(*b.keys, _BLOCK, F.max("_block_max").over(bw).alias("_earlier_max"))
+        summary = edges.select(*b.keys, _BLOCK, F.max("_block_max").over(bw).alias("_max_of_earlier_blocks"))
         df = (b.join_block_summary(df, summary)
-              .withColumn(alias, F.greatest(alias, "_earlier_max"))
-              .drop("_earlier_max"))
+              .withColumn(alias, F.greatest(alias, "_max_of_earlier_blocks"))
+              .drop("_max_of_earlier_blocks"))
     return df
 
 
@@ -188,8 +188,8 @@ def with_run_start(b: Blocked, is_start: str, start_value: str, alias: str) -> D
     if b.split:
         edges = b.hot_rows().groupBy(*b.keys, _BLOCK).agg(F.max(marked).alias("_block_start"))
         bw = b.block_window().rowsBetween(Window.unboundedPreceding, -1)
-        summary = edges.select(*b.keys, _BLOCK, F.max("_block_start").over(bw).alias("_earlier_start"))
+        summary = edges.select(*b.keys, _BLOCK, F.max("_block_start").over(bw).alias("_start_of_earlier_blocks"))
         df = (b.join_block_summary(df, summary)
-              .withColumn(alias, F.coalesce(alias, "_earlier_start"))
-              .drop("_earlier_start"))
+              .withColumn(alias, F.coalesce(alias, "_start_of_earlier_blocks"))
+              .drop("_start_of_earlier_blocks"))
     return df
