@@ -40,14 +40,16 @@ def with_json_object(df: DataFrame, value_col: str, alias: str) -> DataFrame:
     keeps one parse per row.
     """
     value = F.col(value_col)
-    digest = F.md5(value)
-    parsed = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]'))))
+    with_digest = df.withColumn("_digest", F.md5(value))
+    digest = F.col("_digest")
+    parsed = with_digest.withColumn(
+        "_wrapped", F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]'))))
     wrapped = F.col("_wrapped")
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     complete = ((F.try_variant_get(wrapped, "$[1]", "string") == digest)
                 & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
     is_object = F.schema_of_variant(first).startswith("OBJECT<")
-    return parsed.withColumn(alias, F.when(complete & is_object, first)).drop("_wrapped")
+    return parsed.withColumn(alias, F.when(complete & is_object, first)).drop("_wrapped", "_digest")
 
 
 def _field_type(obj: Column, name: str) -> Column:

@@ -17,7 +17,7 @@ def message_sink(spark: SparkSession, base: str) -> DataFrame:
     replaces the folders), and read the messages back."""
     pings = read_table(spark, base, "pings")
     messages = keyed_messages(pings, read_table(spark, base, "vehicle_kinds")).select("topic", "key", "value", "seq")
-    ordered = messages.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
+    ordered = messages.repartitionByRange("key", "seq").sortWithinPartitions("topic", "key", "seq")
     out = run_dir(spark, "message_sink")
     replace_partitions(ordered, out, ["topic"])
     replace_partitions(ordered, out, ["topic"])

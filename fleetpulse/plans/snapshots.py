@@ -69,9 +69,10 @@ def publish_messages(messages: DataFrame, path: str) -> None:
 
     Rows are range-partitioned by (key, snapshot_id, pos) and sorted inside each file, so each
     file holds a vehicle's messages in publication order and a busy vehicle spreads over
-    several files instead of one task.
+    several files instead of one task. Sorting by topic first meets the writer's own ordering
+    by the partition column, so it adds no sort that could reorder a vehicle's messages.
     """
-    ordered = messages.repartitionByRange("key", *SNAPSHOT_ORDER).sortWithinPartitions("key", *SNAPSHOT_ORDER)
+    ordered = messages.repartitionByRange("key", *SNAPSHOT_ORDER).sortWithinPartitions("topic", "key", *SNAPSHOT_ORDER)
     replace_partitions(ordered, path, ["topic"])
 
 

@@ -196,7 +196,7 @@ def start_ingest(snapshots: DataFrame, kinds: DataFrame, out: str, checkpoint: s
         write_batch(rejected_elements(elements), f"{out}/quarantine", batch_id)
         messages = keyed_messages(kept_elements(elements), kinds)
         return (messages.select("snapshot_id", "pos", "topic", "key", "value")
-                .repartitionByRange("key", "snapshot_id", "pos").sortWithinPartitions("key", "snapshot_id", "pos"))
+                .repartitionByRange("key", "snapshot_id", "pos").sortWithinPartitions("topic", "key", "snapshot_id", "pos"))
 
     return start_sink(distinct_snapshot_stream(snapshots), f"{out}/topics", checkpoint, trigger,
                       transform=publish, partition_by=["topic"])
