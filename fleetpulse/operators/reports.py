@@ -57,6 +57,27 @@ def line_speed_profile(rides: DataFrame) -> DataFrame:
     )
 
 
+def line_hourly_speed(rides: DataFrame) -> DataFrame:
+    """Per route code and UTC hour of arrival: finite segments, mean and top speed."""
+    return (finite_segments(rides).groupBy("Lines", utc_hour(F.col("arrival_ts")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("segments"), F.avg("Speed").alias("mean_kmh"), F.max("Speed").alias("max_kmh")))
+
+
+def silent_vehicles(state: DataFrame, pings: DataFrame) -> DataFrame:
+    """Vehicles with a saved last ride and no later taking-part ping, with how long they have
+    been silent: ms (rounded down) from the saved ride's arrival to the newest arrival among all
+    pings."""
+    newest = pings.agg(F.max("arrival_ts").alias("t")).first()["t"]
+    seen = taking_part(pings).select("VehicleNumber").distinct()
+    silent = state.join(seen, "VehicleNumber", "left_anti")
+    if newest is None:
+        gap = F.lit(None)
+    else:
+        gap_us = F.unix_micros(F.lit(newest).cast("timestamp")) - F.unix_micros("arrival_ts")
+        gap = F.floor(gap_us / F.lit(1000))
+    return silent.select("VehicleNumber", "vehicle_type", "seq", "arrival_ts", gap.cast("bigint").alias("silent_ms"))
+
+
 def speed_percentiles_by_line(rides: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per route code: exact segment count and approximate median and 90th percentile.
 

@@ -72,6 +72,14 @@ FINITE = "prev_seq IS NOT NULL AND Lines IS NOT NULL AND isfinite(Speed) AND Dur
 LINE_SPEED_PROFILE = RIDES + f"""
 SELECT Lines, count(*) AS segments, avg(Speed) AS mean_kmh, max(Speed) AS max_kmh
 FROM rides WHERE {FINITE} GROUP BY Lines"""
+LINE_HOURLY_SPEED = RIDES + f"""
+SELECT Lines, to_timestamp(floor(epoch(arrival_ts) / 3600) * 3600) AS hour, count(*) AS segments,
+       avg(Speed) AS mean_kmh, max(Speed) AS max_kmh
+FROM rides WHERE {FINITE} GROUP BY ALL"""
+SILENT_VEHICLES = "WITH " + FIX_TIMES + """
+SELECT s.VehicleNumber, s.vehicle_type, s.seq, s.arrival_ts,
+       floor((epoch_us((SELECT max(arrival_ts) FROM pings)) - epoch_us(s.arrival_ts)) / 1000)::BIGINT AS silent_ms
+FROM vehicle_state s WHERE s.VehicleNumber NOT IN (SELECT VehicleNumber FROM parts)"""
 STALE_FIX_REPORT = RIDES + """
 SELECT VehicleNumber, count(*) FILTER (WHERE Duration < 0) AS stale,
        min(Duration) FILTER (WHERE Duration < 0) AS worst_ms, count(*) AS segments
@@ -176,6 +184,8 @@ ORACLES = {
     "vehicle_distance_totals": VEHICLE_DISTANCE_TOTALS,
     "line_speed_profile": LINE_SPEED_PROFILE,
     "stale_fix_report": STALE_FIX_REPORT,
+    "line_hourly_speed": LINE_HOURLY_SPEED,
+    "silent_vehicles": SILENT_VEHICLES,
     "repeated_fix_report": REPEATED_FIX_REPORT,
     "speed_kind_counts": SPEED_KIND_COUNTS,
     "stop_dwells": STOP_DWELLS,

@@ -85,6 +85,16 @@ def line_vehicle_counts(spark: SparkSession, base: str) -> DataFrame:
     return reports.line_vehicle_counts(read_table(spark, base, "pings"))
 
 
+def line_hourly_speed(spark: SparkSession, base: str) -> DataFrame:
+    """Mean and top finite segment speed per route code and UTC hour."""
+    return reports.line_hourly_speed(_rides(spark, base))
+
+
+def silent_vehicles(spark: SparkSession, base: str) -> DataFrame:
+    """Vehicles of the saved state that sent no usable ping since, and for how long."""
+    return reports.silent_vehicles(read_table(spark, base, "vehicle_state"), read_table(spark, base, "pings"))
+
+
 def speed_percentiles_by_line(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile of segment speed per route code."""
     return reports.speed_percentiles_by_line(_rides(spark, base))

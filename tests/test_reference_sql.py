@@ -23,6 +23,8 @@ QUERIES = {
     "vehicle_distance_totals": (pings.vehicle_distance_totals, ["VehicleNumber"]),
     "line_speed_profile": (pings.line_speed_profile, ["Lines"]),
     "stale_fix_report": (pings.stale_fix_report, ["VehicleNumber"]),
+    "line_hourly_speed": (pings.line_hourly_speed, ["Lines", "hour"]),
+    "silent_vehicles": (pings.silent_vehicles, ["VehicleNumber"]),
     "repeated_fix_report": (pings.repeated_fix_report, ["VehicleNumber"]),
     "speed_kind_counts": (pings.speed_kind_counts, ["vehicle_type", "kind"]),
     "stop_dwells": (pings.stop_dwells, ["first_seq"]),
