@@ -124,12 +124,13 @@ def _ping_series(pings: DataFrame, carry: list[str], rows_per_block: int) -> Dat
 
 
 def gps_gaps(pings: DataFrame, gap_seconds: int = 60, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Pings arriving more than ``gap_seconds`` after the vehicle's previous ping (all pings)."""
+    """Pings arriving more than ``gap_seconds`` after the vehicle's previous ping (all pings), with
+    the gap in ms rounded down."""
     paired = _ping_series(pings.select("VehicleNumber", "seq", "arrival_ts"), ["seq", "arrival_ts"], rows_per_block)
     gap_us = F.unix_micros("arrival_ts") - F.unix_micros("prev_arrival_ts")
     return (paired.filter(F.col("has_prev") & (gap_us > F.lit(gap_seconds * 1_000_000)))
             .select("VehicleNumber", "seq", F.col("prev_seq"),
-                    (F.unix_millis("arrival_ts") - F.unix_millis("prev_arrival_ts")).alias("gap_ms")))
+                    F.floor(gap_us / F.lit(1000)).cast("bigint").alias("gap_ms")))
 
 
 def vehicle_duties(pings: DataFrame, gap_seconds: int = 300, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:

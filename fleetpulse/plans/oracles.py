@@ -116,7 +116,7 @@ FROM parts GROUP BY ALL"""
 GPS_GAPS = """
 SELECT VehicleNumber, seq, prev_seq, gap_ms FROM (
   SELECT VehicleNumber, seq, lag(seq) OVER s AS prev_seq,
-         epoch_ms(arrival_ts) - epoch_ms(lag(arrival_ts) OVER s) AS gap_ms,
+         floor((epoch_us(arrival_ts) - epoch_us(lag(arrival_ts) OVER s)) / 1000)::BIGINT AS gap_ms,
          epoch_us(arrival_ts) - epoch_us(lag(arrival_ts) OVER s) AS gap_us
   FROM pings WINDOW s AS (PARTITION BY VehicleNumber ORDER BY seq))
 WHERE gap_us > 60000000"""
