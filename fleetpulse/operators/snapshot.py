@@ -45,27 +45,31 @@ def scan_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_elements(snapshots: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Every element of every usable snapshot, bound like a message.
+    """Every element of every usable snapshot, bound like a message, in one pass over the bodies.
 
     Columns: snapshot_id, vehicle_type, fetched_at, pos, status, reason and the ride fields.
-    Snapshots without a result array yield one row with ``pos`` NULL and reason ``no_result``.
-    ``dedupe=False`` skips removing repeated landings (a stream removes them with a watermark).
+    A snapshot without a result array yields one rejected row with ``pos`` NULL and reason
+    ``no_result``; an empty result array yields no row. ``dedupe=False`` skips removing repeated
+    landings (a stream removes them with a watermark).
     """
     distinct = distinct_snapshots(snapshots) if dedupe else snapshots
-    with_result = _with_result_array(distinct).select("snapshot_id", "vehicle_type", "fetched_at", "_result")
-    bad = (with_result.filter(F.col("_result").isNull())
-           .select("snapshot_id", "vehicle_type", "fetched_at", F.lit(None).cast("int").alias("pos"),
-                   F.lit(REJECTED).alias("status"), F.lit(NO_RESULT).alias("reason")))
-    exploded = (with_result.filter(F.col("_result").isNotNull())
-                .select("snapshot_id", "vehicle_type", "fetched_at",
-                        F.posexplode("_result").alias("pos", "_elem")))
+    with_result = _with_result_array(distinct).select(
+        "snapshot_id", "vehicle_type", "fetched_at", "_result",
+        F.col("_result").isNull().alias("_no_result"))
+    # A body without a result array explodes to a single placeholder element.
+    elements = F.when(F.col("_no_result"), F.array(F.lit(None).cast("variant"))).otherwise(F.col("_result"))
+    exploded = with_result.select("snapshot_id", "vehicle_type", "fetched_at", "_no_result",
+                                  F.posexplode(elements).alias("_pos", "_elem"))
     elem = F.col("_elem")
     is_object = F.coalesce(F.schema_of_variant(elem).startswith("OBJECT<"), F.lit(False))
-    bound = bind_ping(exploded.withColumn("_e", F.when(is_object, elem)).drop("_elem"), "_e")
-    fields = ["Lines", "Lon", "VehicleNumber", "Time", "Lat", "Brigade", "Speed"]
-    for f in fields:
-        bad = bad.withColumn(f, F.lit(None).cast(bound.schema[f].dataType))
-    return bound.unionByName(bad)
+    prepared = (exploded.withColumn("_e", F.when(is_object, elem))
+                .withColumn("pos", F.when(~F.col("_no_result"), F.col("_pos")).cast("int"))
+                .drop("_elem", "_pos"))
+    bound = bind_ping(prepared, "_e")
+    return (bound.withColumn("reason", F.when(F.col("_no_result"), F.lit(NO_RESULT)).otherwise(F.col("reason")))
+            .drop("_no_result")
+            .select("snapshot_id", "vehicle_type", "fetched_at", "pos", "status", "reason",
+                    "Lines", "Lon", "VehicleNumber", "Time", "Lat", "Brigade", "Speed"))
 
 
 def kept_elements(elements: DataFrame) -> DataFrame:

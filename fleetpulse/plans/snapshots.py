@@ -14,7 +14,6 @@ from fleetpulse.operators.encode import keyed_messages
 from fleetpulse.operators.ranking import with_global_rank
 from fleetpulse.operators.shaping import speed_rows
 from fleetpulse.operators.snapshot import (
-    distinct_snapshots,
     fleet_counts,
     kept_elements,
     rejected_elements,
@@ -90,12 +89,13 @@ def snapshot_rides(snapshots: DataFrame, rows_per_block: int | None = None,
                    elements: DataFrame | None = None) -> DataFrame:
     """Kept snapshot pings paired per vehicle in (snapshot_id, pos) order.
 
-    The position used to split busy vehicles is each snapshot's rank in name order, computed
-    without a single-task sort over all snapshots. ``elements`` may pass the snapshots' elements
-    already decoded.
+    The position used to split busy vehicles is each snapshot's rank in name order among
+    snapshots with kept pings, computed without a single-task sort over all snapshots.
+    ``elements`` may pass the snapshots' elements already decoded.
     """
-    kept = kept_elements(elements if elements is not None else snapshot_elements(snapshots))
-    ranks = with_global_rank(distinct_snapshots(snapshots).select("snapshot_id"), ["snapshot_id"], "_snap_rank")
+    decoded = elements if elements is not None else snapshot_elements(snapshots)
+    kept = kept_elements(decoded)
+    ranks = with_global_rank(kept.select("snapshot_id").distinct(), ["snapshot_id"], "_snap_rank")
     ranked = kept.join(ranks, "snapshot_id")
     kwargs = {} if rows_per_block is None else {"rows_per_block": rows_per_block}
     return motion.pair_rides(motion.taking_part(ranked), SNAPSHOT_ORDER, F.col("_snap_rank"),
