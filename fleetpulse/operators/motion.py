@@ -25,7 +25,6 @@ from fleetpulse.operators.series import (
     DEFAULT_ROWS_PER_BLOCK,
     Blocked,
     block_series,
-    drop_copies,
     with_neighbours,
 )
 from fleetpulse.schemas import FIRST_PING_SPEED
@@ -40,7 +39,7 @@ def taking_part(df: DataFrame) -> DataFrame:
 
 
 def pair_rides(df: DataFrame, order: list[str | Column], position: Column,
-               carry: list[str] | None = None, identity: list[str] | None = None,
+               carry: list[str] | None = None,
                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                stats: DataFrame | None = None, stats_scale: float = 1.0) -> DataFrame:
     """Pair each taking-part row with its series predecessor and add the segment columns.
@@ -48,8 +47,7 @@ def pair_rides(df: DataFrame, order: list[str | Column], position: Column,
     ``df`` holds rows with ``VehicleNumber``, ``Lat``, ``Lon``, ``Time`` and ``fix_ms``.
     ``order`` is the arrival order within a series and ``position`` an integral, non-decreasing
     version of it used to split hot vehicles (``stats``/``stats_scale``: see
-    :func:`fleetpulse.operators.series.block_series`). When ``identity`` is given, rows repeating
-    the previous row's identity are copies and are dropped inside the same window.
+    :func:`fleetpulse.operators.series.block_series`). Rows must be unique in ``order``.
 
     Adds ``prev_<c>`` for ``Lat``, ``Lon``, ``Time``, ``fix_ms`` and each ``carry`` column,
     ``has_prev``, ``has_next``, ``Distance`` and ``Duration`` (NULL on a first row), ``Speed``
@@ -57,8 +55,6 @@ def pair_rides(df: DataFrame, order: list[str | Column], position: Column,
     """
     carried = ["Lat", "Lon", "Time", "fix_ms", *(carry or [])]
     blocked: Blocked = block_series(df, SERIES_KEY, order, position, rows_per_block, stats, stats_scale)
-    if identity:
-        blocked = drop_copies(blocked, identity)
     paired = with_neighbours(blocked, carried)
     return with_segment(paired)
 

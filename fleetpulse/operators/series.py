@@ -124,19 +124,6 @@ def block_series(df: DataFrame, keys: list[str], order: list[str | Column], posi
     return Blocked(blocked, list(keys), ordered, hot_blocks)
 
 
-def drop_copies(b: Blocked, identity: list[str]) -> Blocked:
-    """Remove rows that repeat the previous row's ``identity`` (landed twice).
-
-    Copies share their order key, so they sit next to each other in the window; no extra
-    shuffle is needed and the result keeps the window's partitioning and order.
-    """
-    ident = F.struct(*identity)
-    w = b.window()
-    kept = (b.df.withColumn("_copy", F.coalesce(F.lag(ident).over(w) == ident, F.lit(False)))
-            .filter(~F.col("_copy")).drop("_copy"))
-    return b.over(kept)
-
-
 def with_neighbours(b: Blocked, carry: list[str], prefix: str = "prev_") -> DataFrame:
     """Add ``<prefix><c>`` for each carried column of the previous row in the series (NULL for a
     series' first row), ``has_prev`` and ``has_next``."""

@@ -84,27 +84,31 @@ def decode_once(messages: DataFrame) -> DataFrame:
 
 
 def _rides_of(decoded: DataFrame) -> DataFrame:
+    """Valid rides of classified records, each record once, with their fix time in ms.
+
+    Landing copies are removed with an aggregation on the record id, which Spark runs partly
+    before the shuffle: however many copies a record has, each task sends it on once.
+    """
     valid = decoded.filter(F.col("status") == VALID).drop("status", "reason", "value")
-    return motion.taking_part(valid)
+    return motion.taking_part(valid.dropDuplicates(RECORD_ID))
 
 
 def message_rides(messages: DataFrame, rows_per_block: int | None = None) -> DataFrame:
-    """Valid rides paired per vehicle in arrival order, copies dropped inside the window.
+    """Valid rides paired per vehicle in arrival order.
 
     Busy vehicles are found on a sample of the raw records decoded on its own, so the full
     table is parsed once."""
     sample = _rides_of(_decoded(messages.sample(fraction=STATS_SAMPLE, seed=7)))
     kwargs = {} if rows_per_block is None else {"rows_per_block": rows_per_block}
     return motion.pair_rides(_rides_of(_decoded(messages)), ARRIVAL_ORDER, arrival_position(),
-                             carry=RECORD_ID, identity=RECORD_ID,
-                             stats=sample, stats_scale=1 / STATS_SAMPLE, **kwargs)
+                             carry=RECORD_ID, stats=sample, stats_scale=1 / STATS_SAMPLE, **kwargs)
 
 
 def decoded_rides(decoded: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Like :func:`message_rides`, over a table already decoded by :func:`decode_once`."""
     kwargs = {} if rows_per_block is None else {"rows_per_block": rows_per_block}
     return motion.pair_rides(_rides_of(decoded), ARRIVAL_ORDER, arrival_position(),
-                             carry=RECORD_ID, identity=RECORD_ID, **kwargs)
+                             carry=RECORD_ID, **kwargs)
 
 
 # --- queries -------------------------------------------------------------------------------

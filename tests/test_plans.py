@@ -20,9 +20,13 @@ def test_speed_plan_over_stored_pings_has_one_shuffle_and_no_python(spark, sf001
     assert "ReadSchema: struct<seq:bigint,Lon:double,VehicleNumber:string,Time:string,Lat:double>" in plan
 
 
-def test_speed_plan_over_the_topics_has_one_shuffle(spark, sf001):
+def test_speed_plan_over_the_topics_collapses_copies_before_shuffling(spark, sf001):
     plan = physical(messages.speed_rows_from_messages(read_table(spark, sf001, "messages")))
-    assert plan.count("Exchange hashpartitioning") == 1
+    # Copies are removed by a partial aggregate before the record-id exchange, then one exchange
+    # by vehicle feeds the pairing window.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Exchange hashpartitioning(topic" in plan and "Exchange hashpartitioning(VehicleNumber" in plan
+    assert "partial_first" in plan
     assert not any(node in plan for node in PYTHON_NODES)
 
 
