@@ -2,8 +2,9 @@
 
 ``lag`` is not allowed on streams, so pairing keeps one state row per vehicle in Spark's state
 store (``applyInPandasWithState``, no timeout: a vehicle's series never expires). The Python step
-only orders each vehicle's new rows and attaches the predecessor's fix; distance, duration and
-speed are computed afterwards as JVM columns, so NaN and infinite speeds survive intact.
+only orders each vehicle's new rows and attaches the predecessor's fix, vectorised per group;
+distance, duration and speed are computed afterwards as JVM columns, so NaN and infinite speeds
+survive intact.
 
 Two emission modes:
 
@@ -13,9 +14,10 @@ Two emission modes:
 
 Rows whose order key is not after the last one seen for the vehicle are replays of records
 already processed (a record landed twice) and are dropped, so a restart or a duplicate landing
-cannot pair a ride with itself. Within a micro-batch a vehicle's rows arrive in chunks and
-unordered; they are joined and sorted before the state is touched. The micro-batch size (files
-or offsets per trigger) bounds the rows one group holds.
+cannot pair a ride with itself. Order keys are compared as integers computed on the JVM
+(timestamps as epoch microseconds), independent of any time zone. Within a micro-batch a
+vehicle's rows arrive in chunks and unordered; they are joined and sorted before the state is
+touched. The micro-batch size (files or offsets per trigger) bounds the rows one group holds.
 """
 
 from __future__ import annotations
@@ -35,40 +37,65 @@ def _schemas(input_schema: T.StructType) -> tuple[T.StructType, T.StructType]:
     return output, state
 
 
-def _pairing_function(columns: list[str], order: list[str], delayed: bool):
+def _order_keys(stream: DataFrame, order: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add comparable order-key columns: timestamps become epoch microseconds."""
+    keys = []
+    for i, name in enumerate(order):
+        key = f"_order{i}"
+        value = F.col(name)
+        if isinstance(stream.schema[name].dataType, (T.TimestampType, T.TimestampNTZType)):
+            value = F.unix_micros(value.cast("timestamp"))
+        stream = stream.withColumn(key, value)
+        keys.append(key)
+    return stream, keys
+
+
+def _pairing_function(columns: list[str], keys: list[str], delayed: bool):
     """A self-contained function (pickled by value, so executors need not import this package)."""
 
     def step(key, chunks, state):
         import pandas as pd
 
-        prev_cols = ["prev_" + n for n in ("Lat", "Lon", "Time", "fix_ms")]
-        state_cols = columns + prev_cols + ["has_prev"]
+        prev_names = ["Lat", "Lon", "Time", "fix_ms"]
+        state_cols = columns + ["prev_" + n for n in prev_names] + ["has_prev"]
         out_cols = state_cols + ["has_next"]
         frames = [c for c in chunks if len(c)]
-        last = dict(zip(state_cols, state.get)) if state.exists else None
         if not frames:
             return
-        rows = pd.concat(frames, ignore_index=True).sort_values(order, kind="mergesort")
-        released = []
-        for rec in rows.to_dict("records"):
-            if last is not None and tuple(rec[c] for c in order) <= tuple(last[c] for c in order):
-                continue
-            if last is None:
-                rec.update({"prev_Lat": None, "prev_Lon": None, "prev_Time": None, "prev_fix_ms": None,
-                            "has_prev": False})
-            else:
-                rec.update({"prev_Lat": last["Lat"], "prev_Lon": last["Lon"], "prev_Time": last["Time"],
-                            "prev_fix_ms": last["fix_ms"], "has_prev": True})
-            if delayed:
-                if last is not None:
-                    released.append({**last, "has_next": True})
-            else:
-                released.append({**rec, "has_next": False})
-            last = {c: rec[c] for c in state_cols}
+        rows = pd.concat(frames, ignore_index=True).sort_values(keys, kind="mergesort")
+        last = dict(zip(state_cols, state.get)) if state.exists else None
+        # Drop rows already seen: replays of earlier micro-batches and copies within this one.
+        repeated = (rows[keys] == rows[keys].shift(1)).all(axis=1)
         if last is not None:
-            state.update(tuple(last[c] for c in state_cols))
-        if released:
-            yield pd.DataFrame(released, columns=out_cols)
+            after = pd.Series(False, index=rows.index)
+            tied = pd.Series(True, index=rows.index)
+            for k in keys:
+                after = after | (tied & (rows[k] > last[k]))
+                tied = tied & (rows[k] == last[k])
+            repeated = repeated | ~after
+        rows = rows[~repeated].reset_index(drop=True)
+        if rows.empty:
+            return
+        for name in prev_names:
+            shifted = rows[name].astype(object).shift(1)
+            shifted.iloc[0] = last[name] if last is not None else None
+            rows["prev_" + name] = shifted
+        rows["has_prev"] = True
+        if last is None:
+            rows.loc[0, "has_prev"] = False
+        current = rows[state_cols]
+        if delayed:
+            released = current.iloc[:-1].copy()
+            if last is not None:
+                released = pd.concat([pd.DataFrame([last], columns=state_cols), released], ignore_index=True)
+            released["has_next"] = True
+        else:
+            released = current.copy()
+            released["has_next"] = False
+        newest = current.iloc[-1]
+        state.update(tuple(None if pd.isna(v) else v for v in (newest[c] for c in state_cols)))
+        if len(released):
+            yield released[out_cols]
 
     return step
 
@@ -80,17 +107,14 @@ def pair_stream(stream: DataFrame, order: list[str], delayed: bool = True) -> Da
     ``fix_ms`` plus any payload columns. Returns the same columns plus ``prev_*``, ``has_prev``,
     ``has_next``, ``Distance``, ``Duration`` and ``Speed`` as on tables.
     """
-    output, state = _schemas(stream.schema)
-    fn = _pairing_function(stream.columns, list(order), delayed)
-    paired = stream.groupBy(*SERIES_KEY).applyInPandasWithState(
+    keyed, keys = _order_keys(stream, list(order))
+    output, state = _schemas(keyed.schema)
+    fn = _pairing_function(keyed.columns, keys, delayed)
+    paired = keyed.groupBy(*SERIES_KEY).applyInPandasWithState(
         fn, output, state, "append", GroupStateTimeout.NoTimeout)
-    return with_segment(paired)
+    return with_segment(paired.drop(*keys))
 
 
 def arrival_order_key() -> list[str]:
     """Order columns of records on the topics: arrival time, partition, offset, topic."""
     return ["arrival_ts", "partition", "offset", "topic"]
-
-
-def microbatch_id(batch_id: int) -> F.Column:
-    return F.lit(batch_id).cast("long")
