@@ -60,6 +60,9 @@ LATEST_STATE = RIDES + f"SELECT {RIDE_COLUMNS} FROM rides WHERE NOT has_next"
 PREVIOUS_PING = RIDES + "SELECT seq, VehicleNumber, prev_seq, prev_Lat, prev_Lon, prev_Time FROM rides"
 SEGMENT_METRICS = RIDES + (
     "SELECT seq, VehicleNumber, Lon, Lat, Distance, Duration, Speed FROM rides WHERE prev_seq IS NOT NULL")
+HAVERSINE_M = RIDES + "SELECT seq, VehicleNumber, prev_seq, Distance FROM rides WHERE prev_seq IS NOT NULL"
+DURATION_MS = RIDES + "SELECT seq, VehicleNumber, prev_seq, Duration FROM rides WHERE prev_seq IS NOT NULL"
+SPEED_KMH = RIDES + "SELECT seq, VehicleNumber, Distance, Duration, Speed FROM rides WHERE prev_seq IS NOT NULL"
 SPEED_OUTLIERS = RIDES + (
     "SELECT seq, VehicleNumber, Distance, Duration, Speed FROM rides "
     "WHERE prev_seq IS NOT NULL AND NOT isnan(Speed) AND (Speed > 120 OR Speed < 0)")
@@ -180,6 +183,9 @@ ORACLES = {
     "latest_state": LATEST_STATE,
     "previous_ping": PREVIOUS_PING,
     "segment_metrics": SEGMENT_METRICS,
+    "haversine_m": HAVERSINE_M,
+    "duration_ms": DURATION_MS,
+    "speed_kmh": SPEED_KMH,
     "speed_outliers": SPEED_OUTLIERS,
     "vehicle_distance_totals": VEHICLE_DISTANCE_TOTALS,
     "line_speed_profile": LINE_SPEED_PROFILE,

@@ -51,6 +51,29 @@ def latest_state(spark: SparkSession, base: str) -> DataFrame:
     return motion.latest_state(_rides(spark, base))
 
 
+def haversine_m(spark: SparkSession, base: str) -> DataFrame:
+    """Great-circle metres from each taking-part ping back to its vehicle's previous ping."""
+    segments = _rides(spark, base).filter(F.col("has_prev"))
+    return segments.select("seq", "VehicleNumber", "prev_seq", "Distance")
+
+
+def duration_ms(spark: SparkSession, base: str) -> DataFrame:
+    """Signed milliseconds between each ping's fix time and its predecessor's (stale fixes negative)."""
+    segments = _rides(spark, base).filter(F.col("has_prev"))
+    return segments.select("seq", "VehicleNumber", "prev_seq", "Duration")
+
+
+def speed_kmh(spark: SparkSession, base: str) -> DataFrame:
+    """Speed of each segment from its distance and duration, NaN and infinities included."""
+    segments = _rides(spark, base).filter(F.col("has_prev"))
+    return segments.select("seq", "VehicleNumber", "Distance", "Duration", "Speed")
+
+
+def write_time(spark: SparkSession, base: str) -> DataFrame:
+    """The write time each speed-table row gets: one value for the whole run, not the GPS time."""
+    return speed_table(spark, base).select("seq", "Time")
+
+
 def tumbling_panes(spark: SparkSession, base: str) -> DataFrame:
     """Each vehicle's pings grouped into 10-second windows of arrival time."""
     return motion.tumbling_panes(read_table(spark, base, "pings"))

@@ -128,3 +128,9 @@ def test_split_series_give_the_same_rows(spark):
     cols = ["seq", "prev_seq", "has_prev", "has_next", "Duration"]
     assert sorted(whole.select(*cols).collect()) == sorted(split.select(*cols).collect())
     assert split.select("_block").distinct().count() > 10
+
+
+def test_write_time_is_one_value_per_run(spark, sf001):
+    from fleetpulse.plans import pings as plans
+    times = plans.write_time(spark, sf001).select("Time").distinct().collect()
+    assert len(times) == 1 and times[0]["Time"] is not None

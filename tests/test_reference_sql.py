@@ -19,6 +19,9 @@ QUERIES = {
     "latest_state": (pings.latest_state, ["VehicleNumber"]),
     "previous_ping": (pings.previous_ping, ["seq"]),
     "segment_metrics": (pings.segment_metrics, ["seq"]),
+    "haversine_m": (pings.haversine_m, ["seq"]),
+    "duration_ms": (pings.duration_ms, ["seq"]),
+    "speed_kmh": (pings.speed_kmh, ["seq"]),
     "speed_outliers": (pings.speed_outliers, ["seq"]),
     "vehicle_distance_totals": (pings.vehicle_distance_totals, ["VehicleNumber"]),
     "line_speed_profile": (pings.line_speed_profile, ["Lines"]),
