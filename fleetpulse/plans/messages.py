@@ -114,8 +114,16 @@ def decoded_rides(decoded: DataFrame, rows_per_block: int | None = None) -> Data
 # --- queries -------------------------------------------------------------------------------
 
 def message_source(spark: SparkSession, base: str) -> DataFrame:
-    """Each distinct record as stored, with its 1-based rank in arrival order."""
-    return with_arrival_rank(distinct_records(_messages(spark, base))).select(
+    """Each distinct record as stored, with its 1-based rank in arrival order.
+
+    The rank is computed over narrow (record id, arrival time) rows only and joined back on the
+    record id, the key the deduplicated records are already partitioned by, so the values are
+    shuffled once and never checkpointed.
+    """
+    messages = read_table(spark, base, "messages")
+    ranks = with_arrival_rank(distinct_records(messages.select(*RECORD_ID, "arrival_ts")))
+    records = distinct_records(messages)
+    return records.join(ranks.select(*RECORD_ID, "arrival_rank"), RECORD_ID).select(
         *RECORD_ID, "key", "value", "arrival_ts", "arrival_rank")
 
 

@@ -9,7 +9,7 @@ from fleetpulse.plans.pings import position_rows as position_rows_of
 from fleetpulse.plans.pings import speed_table
 from fleetpulse.sinks.tables import read_batches, replace_partitions, write_batch
 from fleetpulse.sources.tables import read_table
-from fleetpulse.storage import run_dir
+from fleetpulse.storage import reliable_checkpoint, run_dir
 
 
 def message_sink(spark: SparkSession, base: str) -> DataFrame:
@@ -25,8 +25,11 @@ def message_sink(spark: SparkSession, base: str) -> DataFrame:
 
 
 def speed_sink(spark: SparkSession, base: str) -> DataFrame:
-    """Write the speed rows in two batches split by seq, replaying the first, and read back."""
-    rows = speed_table(spark, base)
+    """Write the speed rows in two batches split by seq, replaying the first, and read back.
+
+    The rows are computed once and kept in the shared checkpoint folder, so the replay writes
+    exactly the rows of the first attempt, write time included."""
+    rows = reliable_checkpoint(speed_table(spark, base))
     split = rows.select(F.percentile_approx("seq", 0.5, 10000).alias("m")).first()["m"]
     first = rows.filter(F.col("seq") <= F.lit(split))
     second = rows.filter(F.col("seq") > F.lit(split))

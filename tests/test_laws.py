@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import motion, reports
 from fleetpulse.plans import messages, pings, snapshots
-from fleetpulse.sources.messages import RECORD_ID, distinct_records, with_arrival_rank
+from fleetpulse.sources.messages import RECORD_ID, distinct_records
 from fleetpulse.sources.tables import read_table
 
 
@@ -31,7 +31,8 @@ def test_valid_rejected_and_skipped_partition_the_records(spark, sf001):
 
 
 def test_arrival_rank_is_a_permutation_in_arrival_order(spark, sf001):
-    ranked = with_arrival_rank(distinct_records(read_table(spark, sf001, "messages")))
+    ranked = messages.message_source(spark, sf001)
+    assert ranked.count() == distinct_records(read_table(spark, sf001, "messages")).count()
     n = ranked.count()
     stats = ranked.agg(F.min("arrival_rank"), F.max("arrival_rank"), F.count_distinct("arrival_rank")).first()
     assert tuple(stats) == (1, n, n)
