@@ -177,6 +177,95 @@ SELECT value, count(*) AS records, min(arrival_ts) AS first_arrival, max(arrival
 FROM r WHERE value IS NOT NULL AND NOT regexp_full_match(value, '\s*') AND value <> 'null'
 GROUP BY value HAVING count(*) >= 2"""
 
+# Distinct topic records classified as skipped, rejected (first reason) or valid, with the ride
+# fields. DuckDB raises on malformed JSON, hence the try() guards.
+DECODED = r"""
+WITH records AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages),
+typed AS (
+  SELECT records.*,
+    value IS NULL OR regexp_full_match(value, '\s*') OR value = 'null' AS skipped,
+    coalesce(json_valid(value), false) AND try(json_type(value)) = 'OBJECT' AS is_object,
+    try(json_type(value, '$.Lines')) AS t_lines, try(json_type(value, '$.Lon')) AS t_lon,
+    try(json_type(value, '$.VehicleNumber')) AS t_vehicle, try(json_type(value, '$.Time')) AS t_time,
+    try(json_type(value, '$.Lat')) AS t_lat, try(json_type(value, '$.Brigade')) AS t_brigade,
+    try(json_type(value, '$.Speed')) AS t_speed,
+    try(json_extract_string(value, '$.Time')) AS time_text
+  FROM records
+),
+classified AS (
+  SELECT typed.*,
+    CASE WHEN skipped THEN NULL
+         WHEN NOT is_object THEN 'not_json'
+         WHEN t_lines IS NULL OR t_lon IS NULL OR t_vehicle IS NULL OR t_time IS NULL OR t_lat IS NULL
+              OR t_brigade IS NULL THEN 'missing_field'
+         WHEN t_vehicle <> 'VARCHAR' OR t_time <> 'VARCHAR' OR t_brigade <> 'VARCHAR'
+              OR t_lines NOT IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+              OR t_lon NOT IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+              OR t_lat NOT IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN 'bad_type'
+         WHEN NOT regexp_full_match(time_text, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}([.][0-9]{1,9})?')
+              OR try_strptime(split_part(time_text, '.', 1), '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_time'
+    END AS reason
+  FROM typed
+),
+decoded AS (
+  SELECT classified.*,
+    CASE WHEN skipped THEN 'skipped' WHEN reason IS NOT NULL THEN 'rejected' ELSE 'valid' END AS status,
+    try(json_extract_string(value, '$.Lines')) AS Lines,
+    try(json_extract(value, '$.Lon')::DOUBLE) AS Lon,
+    try(json_extract_string(value, '$.VehicleNumber')) AS VehicleNumber,
+    time_text AS Time,
+    try(json_extract(value, '$.Lat')::DOUBLE) AS Lat,
+    try(json_extract_string(value, '$.Brigade')) AS Brigade,
+    CASE WHEN t_speed IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN try(json_extract(value, '$.Speed')::DOUBLE)
+         ELSE 1.11 END AS Speed,
+    epoch_ms(try_strptime(split_part(time_text, '.', 1), '%Y-%m-%d %H:%M:%S'))
+      + coalesce(try_cast(rpad(left(nullif(split_part(time_text, '.', 2), ''), 3), 3, '0') AS BIGINT), 0) AS fix_ms
+  FROM classified
+)
+"""
+
+EXTRACT_RIDES = DECODED + """
+SELECT topic, "partition", "offset", arrival_ts, Lines, Lon, VehicleNumber, Time, Lat, Brigade, Speed
+FROM decoded WHERE status = 'valid'"""
+MESSAGE_QUARANTINE = DECODED + """
+SELECT topic, "partition", "offset", value, reason FROM decoded WHERE status = 'rejected'"""
+PARSE_MESSAGES = DECODED + """
+SELECT topic, "partition", "offset", is_object AS parsed FROM decoded WHERE NOT skipped"""
+MESSAGE_TOPIC_SUMMARY = DECODED + """,
+landed AS (SELECT topic, count(*) AS n_rows FROM messages GROUP BY topic)
+SELECT topic, n_rows AS "rows", count(*) AS records, n_rows - count(*) AS landed_twice,
+       count(*) FILTER (WHERE status = 'skipped') AS skipped, count(*) FILTER (WHERE status = 'rejected') AS rejected,
+       count(*) FILTER (WHERE status = 'valid') AS valid,
+       count(DISTINCT VehicleNumber) FILTER (WHERE status = 'valid') AS vehicles
+FROM decoded JOIN landed USING (topic) GROUP BY topic, n_rows"""
+BUSIEST_VEHICLES = DECODED + """
+SELECT row_number() OVER (ORDER BY rides DESC, VehicleNumber)::INTEGER AS rank, VehicleNumber, rides
+FROM (SELECT VehicleNumber, count(*) AS rides FROM decoded WHERE status = 'valid' GROUP BY VehicleNumber)
+ORDER BY rides DESC, VehicleNumber LIMIT 10"""
+LATEST_POSITIONS_FROM_MESSAGES = DECODED + r""",
+paired AS (
+  SELECT decoded.*,
+    lag(Lat) OVER s AS prev_Lat, lag(Lon) OVER s AS prev_Lon, lag(fix_ms) OVER s AS prev_fix_ms,
+    lag("offset") OVER s IS NOT NULL AS has_prev, lead("offset") OVER s IS NULL AS is_last
+  FROM decoded WHERE status = 'valid'
+  WINDOW s AS (PARTITION BY VehicleNumber ORDER BY arrival_ts, "partition", "offset", topic)
+),
+measured AS (
+  SELECT paired.*,
+    6371000.0 * (2 * atan2(sqrt(
+      sin(radians(Lat - prev_Lat) / 2) * sin(radians(Lat - prev_Lat) / 2)
+      + cos(radians(Lat)) * cos(radians(prev_Lat)) * sin(radians(Lon - prev_Lon) / 2) * sin(radians(Lon - prev_Lon) / 2)),
+      sqrt(1 - (sin(radians(Lat - prev_Lat) / 2) * sin(radians(Lat - prev_Lat) / 2)
+      + cos(radians(Lat)) * cos(radians(prev_Lat)) * sin(radians(Lon - prev_Lon) / 2) * sin(radians(Lon - prev_Lon) / 2))))) AS d,
+    fix_ms - prev_fix_ms AS t
+  FROM paired
+)
+SELECT VehicleNumber, topic, "partition", "offset", arrival_ts, Lines, Brigade, Lon, Lat, Time,
+  CASE WHEN NOT has_prev THEN 1.234::DOUBLE
+       WHEN t = 0 THEN CASE WHEN d = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END
+       ELSE (d / 1000.0::DOUBLE) / (t::DOUBLE / 3600000.0::DOUBLE) END AS Speed
+FROM measured WHERE is_last"""
+
 ORACLES = {
     "delayed_emit": DELAYED_EMIT,
     "ping_speed": PING_SPEED,
@@ -204,6 +293,12 @@ ORACLES = {
     "route_topic": ROUTE_TOPIC,
     "numeric_code": NUMERIC_CODE,
     "drop_empty": DROP_EMPTY,
+    "extract_rides": EXTRACT_RIDES,
+    "message_quarantine": MESSAGE_QUARANTINE,
+    "parse_messages": PARSE_MESSAGES,
+    "message_topic_summary": MESSAGE_TOPIC_SUMMARY,
+    "busiest_vehicles": BUSIEST_VEHICLES,
+    "latest_positions_from_messages": LATEST_POSITIONS_FROM_MESSAGES,
     "dedupe_messages": DEDUPE_MESSAGES,
     "out_of_order_arrivals": OUT_OF_ORDER_ARRIVALS,
     "resent_values": RESENT_VALUES,

@@ -40,6 +40,12 @@ QUERIES = {
     "route_topic": (pings.route_topic, ["seq"]),
     "numeric_code": (pings.numeric_code, ["code"]),
     "drop_empty": (messages.drop_empty, ["topic", "partition", "offset", "value"]),
+    "extract_rides": (messages.extract_rides, ["topic", "partition", "offset"]),
+    "message_quarantine": (messages.message_quarantine, ["topic", "partition", "offset"]),
+    "parse_messages": (messages.parse_messages, ["topic", "partition", "offset"]),
+    "message_topic_summary": (messages.message_topic_summary, ["topic"]),
+    "busiest_vehicles": (messages.busiest_vehicles, ["rank"]),
+    "latest_positions_from_messages": (messages.latest_positions_from_messages, ["VehicleNumber"]),
     "dedupe_messages": (messages.dedupe_messages, ["topic", "partition", "offset"]),
     "out_of_order_arrivals": (messages.out_of_order_arrivals, ["topic", "partition"]),
     "resent_values": (messages.resent_values, ["value"]),
