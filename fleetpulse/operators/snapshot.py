@@ -12,6 +12,8 @@ from fleetpulse.operators.decode import REJECTED, VALID, bind_ping, with_json_ob
 from fleetpulse.schemas import VEHICLE_TYPES
 
 NO_RESULT = "no_result"
+# Status of the placeholder row of a snapshot whose result array is empty.
+EMPTY = "empty"
 
 
 def select_vehicle_type(snapshots: DataFrame, vehicle_type: int) -> DataFrame:
@@ -47,28 +49,35 @@ def scan_snapshots(snapshots: DataFrame) -> DataFrame:
 def snapshot_elements(snapshots: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every element of every usable snapshot, bound like a message, in one pass over the bodies.
 
-    Columns: snapshot_id, vehicle_type, fetched_at, pos, status, reason and the ride fields.
-    A snapshot without a result array yields one rejected row with ``pos`` NULL and reason
-    ``no_result``; an empty result array yields no row. ``dedupe=False`` skips removing repeated
-    landings (a stream removes them with a watermark).
+    Columns: snapshot_id, vehicle_type, fetched_at, elements (the result array's length, NULL
+    without one), pos, status, reason and the ride fields. A snapshot without a result array
+    yields one rejected row with ``pos`` NULL and reason ``no_result``; an empty result array
+    yields one row with status ``empty``, so the snapshot is still counted. ``dedupe=False`` skips
+    removing repeated landings (a stream removes them with a watermark).
     """
     distinct = distinct_snapshots(snapshots) if dedupe else snapshots
     with_result = _with_result_array(distinct).select(
         "snapshot_id", "vehicle_type", "fetched_at", "_result",
-        F.col("_result").isNull().alias("_no_result"))
-    # A body without a result array explodes to a single placeholder element.
-    elements = F.when(F.col("_no_result"), F.array(F.lit(None).cast("variant"))).otherwise(F.col("_result"))
-    exploded = with_result.select("snapshot_id", "vehicle_type", "fetched_at", "_no_result",
-                                  F.posexplode(elements).alias("_pos", "_elem"))
+        F.col("_result").isNull().alias("_no_result"),
+        F.when(F.col("_result").isNotNull(), F.size("_result")).alias("elements"))
+    placeholder = F.col("_no_result") | (F.col("elements") == 0)
+    # A body without elements explodes to a single placeholder element.
+    items = F.when(placeholder, F.array(F.lit(None).cast("variant"))).otherwise(F.col("_result"))
+    exploded = with_result.select("snapshot_id", "vehicle_type", "fetched_at", "elements", "_no_result",
+                                  F.posexplode(items).alias("_pos", "_elem"))
     elem = F.col("_elem")
     is_object = F.coalesce(F.schema_of_variant(elem).startswith("OBJECT<"), F.lit(False))
     prepared = (exploded.withColumn("_e", F.when(is_object, elem))
-                .withColumn("pos", F.when(~F.col("_no_result"), F.col("_pos")).cast("int"))
+                .withColumn("pos", F.when(~F.col("_no_result") & (F.col("elements") > 0), F.col("_pos")).cast("int"))
                 .drop("_elem", "_pos"))
     bound = bind_ping(prepared, "_e")
-    return (bound.withColumn("reason", F.when(F.col("_no_result"), F.lit(NO_RESULT)).otherwise(F.col("reason")))
+    empty = ~F.col("_no_result") & (F.col("elements") == 0)
+    return (bound
+            .withColumn("reason", F.when(F.col("_no_result"), F.lit(NO_RESULT))
+                        .when(empty, F.lit(None).cast("string")).otherwise(F.col("reason")))
+            .withColumn("status", F.when(empty, F.lit(EMPTY)).otherwise(F.col("status")))
             .drop("_no_result")
-            .select("snapshot_id", "vehicle_type", "fetched_at", "pos", "status", "reason",
+            .select("snapshot_id", "vehicle_type", "fetched_at", "elements", "pos", "status", "reason",
                     "Lines", "Lon", "VehicleNumber", "Time", "Lat", "Brigade", "Speed"))
 
 
@@ -86,11 +95,12 @@ def rejected_elements(elements: DataFrame) -> DataFrame:
 
 
 def fleet_counts(elements: DataFrame) -> DataFrame:
-    """Per usable snapshot: elements, kept, rejected and distinct vehicles among kept."""
-    usable = elements.filter(F.col("pos").isNotNull())
+    """Per snapshot with a result array (empty ones included): elements, kept, rejected and
+    distinct vehicles among kept."""
+    usable = elements.filter(F.col("elements").isNotNull())
     kept = F.col("status") == VALID
     return (usable.groupBy("snapshot_id", "vehicle_type", "fetched_at")
-            .agg(F.count(F.lit(1)).cast("int").alias("elements"),
+            .agg(F.max("elements").cast("int").alias("elements"),
                  F.count(F.when(kept, F.lit(1))).cast("int").alias("kept"),
                  F.count_distinct(F.when(kept, F.col("VehicleNumber"))).cast("int").alias("vehicles"))
             .select("snapshot_id", "vehicle_type", "fetched_at", "elements", "kept",

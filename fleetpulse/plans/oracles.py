@@ -266,6 +266,118 @@ SELECT VehicleNumber, topic, "partition", "offset", arrival_ts, Lines, Brigade,
        ELSE (d / 1000.0::DOUBLE) / (t::DOUBLE / 3600000.0::DOUBLE) END AS Speed
 FROM measured WHERE is_last"""
 
+# Distinct snapshots with their result array's length (NULL when the body has no result array).
+SNAPSHOT_RESULTS = r"""
+WITH snaps AS (SELECT DISTINCT ON (snapshot_id) * FROM snapshots),
+scanned AS (
+  SELECT snaps.*,
+    coalesce(json_valid(body), false) AND try(json_type(body)) = 'OBJECT'
+      AND try(json_type(body, '$.result')) = 'ARRAY' AS has_result
+  FROM snaps
+),
+sized AS (
+  SELECT scanned.*, CASE WHEN has_result THEN json_array_length(body, '$.result')::INTEGER END AS elements
+  FROM scanned
+)
+"""
+SNAPSHOT_SCAN = SNAPSHOT_RESULTS + """
+SELECT snapshot_id, vehicle_type, fetched_at, has_result, elements FROM sized"""
+SELECT_VEHICLE_TYPE = "SELECT snapshot_id, vehicle_type, fetched_at, body FROM snapshots WHERE vehicle_type = 2"
+# Every element of every usable snapshot, with its JSON types and whether it is kept.
+SNAPSHOT_ELEMENTS = SNAPSHOT_RESULTS + r""",
+items AS (
+  SELECT snapshot_id, vehicle_type, fetched_at, pos::INTEGER AS pos,
+         json_extract(body, '$.result[' || pos || ']') AS e
+  FROM sized, range(coalesce(elements, 0)) AS r(pos)
+  WHERE has_result
+),
+typed AS (
+  SELECT items.*, json_type(e) AS t, json_type(e, '$.Lines') AS t_lines, json_type(e, '$.Lon') AS t_lon,
+         json_type(e, '$.VehicleNumber') AS t_vehicle, json_type(e, '$.Time') AS t_time,
+         json_type(e, '$.Lat') AS t_lat, json_type(e, '$.Brigade') AS t_brigade,
+         json_extract_string(e, '$.Time') AS time_text
+  FROM items
+),
+elements AS (
+  SELECT typed.*,
+    t = 'OBJECT' AND t_vehicle = 'VARCHAR' AND t_time = 'VARCHAR' AND t_brigade = 'VARCHAR'
+      AND t_lines IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+      AND t_lon IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND t_lat IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+      AND regexp_full_match(time_text, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}([.][0-9]{1,9})?')
+      AND try_strptime(split_part(time_text, '.', 1), '%Y-%m-%d %H:%M:%S') IS NOT NULL AS kept,
+    json_extract_string(e, '$.Lines') AS Lines, json_extract(e, '$.Lon')::DOUBLE AS Lon,
+    json_extract_string(e, '$.VehicleNumber') AS VehicleNumber, time_text AS Time,
+    json_extract(e, '$.Lat')::DOUBLE AS Lat, json_extract_string(e, '$.Brigade') AS Brigade
+  FROM typed
+)
+"""
+EXPLODE_SNAPSHOT = SNAPSHOT_ELEMENTS + """
+SELECT snapshot_id, vehicle_type, fetched_at, pos, Lines, Lon, VehicleNumber, Time, Lat, Brigade
+FROM elements WHERE kept"""
+SNAPSHOT_FLEET_COUNTS = SNAPSHOT_ELEMENTS + """
+SELECT s.snapshot_id, s.vehicle_type, s.fetched_at, s.elements,
+       coalesce(count(*) FILTER (WHERE kept), 0)::INTEGER AS kept,
+       (s.elements - coalesce(count(*) FILTER (WHERE kept), 0))::INTEGER AS rejected,
+       coalesce(count(DISTINCT VehicleNumber) FILTER (WHERE kept), 0)::INTEGER AS vehicles
+FROM sized s LEFT JOIN elements USING (snapshot_id)
+WHERE s.has_result GROUP BY s.snapshot_id, s.vehicle_type, s.fetched_at, s.elements"""
+
+PARSE_FIX_TIME = r"""
+SELECT seq, Time,
+  CASE WHEN regexp_full_match(Time, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}([.][0-9]{1,9})?')
+    THEN try_strptime(split_part(Time, '.', 1), '%Y-%m-%d %H:%M:%S')
+         + to_microseconds(coalesce(try_cast(rpad(left(nullif(split_part(Time, '.', 2), ''), 6), 6, '0') AS BIGINT), 0))
+  END AS fix_ts
+FROM pings"""
+
+# Saved rows as ping 0 of each series, followed by the vehicle's taking-part pings.
+RESUMED = "WITH " + FIX_TIMES + r""",
+saved AS (
+  SELECT seq, vehicle_type, Lines, Lon, VehicleNumber, Time, Lat, Brigade, arrival_ts, Speed AS saved_speed, true AS is_saved,
+    CASE WHEN regexp_full_match(Time, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}([.][0-9]{1,9})?')
+      THEN epoch_ms(try_strptime(split_part(Time, '.', 1), '%Y-%m-%d %H:%M:%S'))
+           + coalesce(try_cast(rpad(left(nullif(split_part(Time, '.', 2), ''), 3), 3, '0') AS BIGINT), 0)
+    END AS fix_ms
+  FROM vehicle_state
+),
+series AS (
+  SELECT seq, vehicle_type, Lines, Lon, VehicleNumber, Time, Lat, Brigade, arrival_ts, NULL::DOUBLE AS saved_speed,
+         false AS is_saved, fix_ms FROM parts
+  UNION ALL SELECT * FROM saved
+),
+paired AS (
+  SELECT series.*, lag(seq) OVER s AS prev_seq, lag(Lat) OVER s AS prev_Lat, lag(Lon) OVER s AS prev_Lon,
+         lag(fix_ms) OVER s AS prev_fix_ms, lead(seq) OVER s IS NOT NULL AS has_next
+  FROM series WINDOW s AS (PARTITION BY VehicleNumber ORDER BY seq)
+),
+measured AS (
+  SELECT paired.*,
+    6371000.0 * (2 * atan2(sqrt(
+      sin(radians(Lat - prev_Lat) / 2) * sin(radians(Lat - prev_Lat) / 2)
+      + cos(radians(Lat)) * cos(radians(prev_Lat)) * sin(radians(Lon - prev_Lon) / 2) * sin(radians(Lon - prev_Lon) / 2)),
+      sqrt(1 - (sin(radians(Lat - prev_Lat) / 2) * sin(radians(Lat - prev_Lat) / 2)
+      + cos(radians(Lat)) * cos(radians(prev_Lat)) * sin(radians(Lon - prev_Lon) / 2) * sin(radians(Lon - prev_Lon) / 2))))) AS d,
+    fix_ms - prev_fix_ms AS t
+  FROM paired
+),
+resumed AS (
+  SELECT measured.*,
+    CASE WHEN is_saved THEN saved_speed
+         WHEN prev_seq IS NULL THEN 1.234::DOUBLE
+         WHEN t = 0 THEN CASE WHEN d = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END
+         ELSE (d / 1000.0::DOUBLE) / (t::DOUBLE / 3600000.0::DOUBLE) END AS Speed
+  FROM measured
+)
+"""
+SPEED_FROM_PINGS_RESUMED = RESUMED + f"SELECT {RIDE_COLUMNS} FROM resumed WHERE has_next"
+LATEST_STATE_UPSERT = RESUMED + """
+SELECT VehicleNumber, vehicle_type, Lines, Lon, Time, Lat, Brigade, Speed, seq, arrival_ts
+FROM resumed WHERE NOT has_next"""
+VEHICLE_TRAJECTORIES = "WITH " + FIX_TIMES + """
+SELECT VehicleNumber, count(*) AS points_n,
+       list({'seq': seq, 'Time': Time, 'Lat': Lat, 'Lon': Lon} ORDER BY seq) AS points
+FROM parts GROUP BY VehicleNumber"""
+
 ORACLES = {
     "delayed_emit": DELAYED_EMIT,
     "ping_speed": PING_SPEED,
@@ -293,6 +405,14 @@ ORACLES = {
     "route_topic": ROUTE_TOPIC,
     "numeric_code": NUMERIC_CODE,
     "drop_empty": DROP_EMPTY,
+    "snapshot_scan": SNAPSHOT_SCAN,
+    "select_vehicle_type": SELECT_VEHICLE_TYPE,
+    "explode_snapshot": EXPLODE_SNAPSHOT,
+    "snapshot_fleet_counts": SNAPSHOT_FLEET_COUNTS,
+    "parse_fix_time": PARSE_FIX_TIME,
+    "speed_from_pings_resumed": SPEED_FROM_PINGS_RESUMED,
+    "latest_state_upsert": LATEST_STATE_UPSERT,
+    "vehicle_trajectories": VEHICLE_TRAJECTORIES,
     "extract_rides": EXTRACT_RIDES,
     "message_quarantine": MESSAGE_QUARANTINE,
     "parse_messages": PARSE_MESSAGES,

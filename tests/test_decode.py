@@ -122,4 +122,4 @@ def test_snapshot_scan_and_elements(spark):
     kept = kept_elements(elements).collect()
     assert [(r["pos"], r["VehicleNumber"]) for r in kept] == [(0, "1001")]
     counts = {r["snapshot_id"][-10:-8]: (r["elements"], r["kept"], r["rejected"], r["vehicles"]) for r in fleet_counts(elements).collect()}
-    assert counts == {"04": (4, 1, 3, 1)}
+    assert counts == {"00": (0, 0, 0, 0), "04": (4, 1, 3, 1)}

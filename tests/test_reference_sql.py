@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from fleetpulse.plans import messages, pings
+from fleetpulse.plans import messages, pings, snapshots
 from fleetpulse.plans.oracles import ORACLES
 from tests.compare import assert_same_rows, from_arrow
 
@@ -40,6 +40,14 @@ QUERIES = {
     "route_topic": (pings.route_topic, ["seq"]),
     "numeric_code": (pings.numeric_code, ["code"]),
     "drop_empty": (messages.drop_empty, ["topic", "partition", "offset", "value"]),
+    "snapshot_scan": (snapshots.snapshot_scan, ["snapshot_id"]),
+    "select_vehicle_type": (snapshots.select_vehicle_type, ["snapshot_id", "body"]),
+    "explode_snapshot": (snapshots.explode_snapshot, ["snapshot_id", "pos"]),
+    "snapshot_fleet_counts": (snapshots.snapshot_fleet_counts, ["snapshot_id"]),
+    "parse_fix_time": (pings.parse_fix_time, ["seq"]),
+    "speed_from_pings_resumed": (pings.speed_from_pings_resumed, ["seq"]),
+    "latest_state_upsert": (pings.latest_state_upsert, ["VehicleNumber"]),
+    "vehicle_trajectories": (pings.vehicle_trajectories, ["VehicleNumber"]),
     "extract_rides": (messages.extract_rides, ["topic", "partition", "offset"]),
     "message_quarantine": (messages.message_quarantine, ["topic", "partition", "offset"]),
     "parse_messages": (messages.parse_messages, ["topic", "partition", "offset"]),
@@ -71,7 +79,7 @@ def test_query_matches_reference_sql(spark, sf001, duck, name):
     fn, key = QUERIES[name]
     actual = from_arrow(fn(spark, sf001).toArrow())
     expected = from_arrow(duck.execute(ORACLES[name]).to_arrow_table())
-    if name == "drop_empty":
+    if name in ("drop_empty", "select_vehicle_type"):
         # Copies landed twice are kept, so compare the row multisets.
         from collections import Counter
         from tests.compare import rows
