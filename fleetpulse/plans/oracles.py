@@ -157,6 +157,10 @@ FROM (SELECT Lines AS code FROM pings UNION SELECT Brigade FROM pings) WHERE cod
 DROP_EMPTY = """
 SELECT topic, "partition", "offset", key, value, arrival_ts FROM messages
 WHERE value IS NOT NULL AND length(value) > 0"""
+MESSAGE_SOURCE = """
+SELECT topic, "partition", "offset", key, value, arrival_ts,
+       row_number() OVER (ORDER BY arrival_ts, "partition", "offset", topic) AS arrival_rank
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages)"""
 DEDUPE_MESSAGES = """
 SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", key, value, arrival_ts
 FROM messages"""
@@ -420,6 +424,7 @@ ORACLES = {
     "busiest_vehicles": BUSIEST_VEHICLES,
     "latest_positions_from_messages": LATEST_POSITIONS_FROM_MESSAGES,
     "dedupe_messages": DEDUPE_MESSAGES,
+    "message_source": MESSAGE_SOURCE,
     "out_of_order_arrivals": OUT_OF_ORDER_ARRIVALS,
     "resent_values": RESENT_VALUES,
 }

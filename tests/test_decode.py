@@ -123,3 +123,20 @@ def test_snapshot_scan_and_elements(spark):
     assert [(r["pos"], r["VehicleNumber"]) for r in kept] == [(0, "1001")]
     counts = {r["snapshot_id"][-10:-8]: (r["elements"], r["kept"], r["rejected"], r["vehicles"]) for r in fleet_counts(elements).collect()}
     assert counts == {"00": (0, 0, 0, 0), "04": (4, 1, 3, 1)}
+
+
+def test_strict_mode_fails_on_a_rejected_record(spark):
+    from pyspark.errors import PySparkException
+    from fleetpulse.operators.decode import require_all_valid
+    df = spark.createDataFrame([(GOOD,), ("{}",)], "value string")
+    with pytest.raises(PySparkException):
+        require_all_valid(classify_values(df)).collect()
+    assert require_all_valid(classify_values(df.limit(1))).count() == 1
+
+
+def test_strict_codes_fail_on_a_non_numeric_code(spark):
+    from pyspark.errors import PySparkException
+    from fleetpulse.functions.codes import strict_numeric_code
+    df = spark.createDataFrame([("010",), ("N01",)], "code string")
+    with pytest.raises(PySparkException):
+        df.select(strict_numeric_code(F.col("code"))).collect()

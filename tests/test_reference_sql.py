@@ -55,6 +55,7 @@ QUERIES = {
     "busiest_vehicles": (messages.busiest_vehicles, ["rank"]),
     "latest_positions_from_messages": (messages.latest_positions_from_messages, ["VehicleNumber"]),
     "dedupe_messages": (messages.dedupe_messages, ["topic", "partition", "offset"]),
+    "message_source": (messages.message_source, ["topic", "partition", "offset"]),
     "out_of_order_arrivals": (messages.out_of_order_arrivals, ["topic", "partition"]),
     "resent_values": (messages.resent_values, ["value"]),
 }
