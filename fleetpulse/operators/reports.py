@@ -20,7 +20,6 @@ from fleetpulse.operators.series import (
     with_run_start,
 )
 
-INF = float("inf")
 
 
 def utc_hour(ts: Column) -> Column:

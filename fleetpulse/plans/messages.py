@@ -33,7 +33,7 @@ from fleetpulse.sources.messages import (
 )
 from fleetpulse.sources.messages import drop_empty as drop_empty_rows
 from fleetpulse.sources.tables import read_table, spread
-from fleetpulse.storage import reliable_checkpoint, run_dir
+from fleetpulse.storage import materialize, run_dir
 
 RIDE_FIELDS = ["Lines", "Lon", "VehicleNumber", "Time", "Lat", "Brigade", "Speed"]
 # Share of raw records decoded to size the split of busy vehicles.
@@ -80,7 +80,7 @@ def decode_once(messages: DataFrame) -> DataFrame:
     outputs read this instead of parsing the JSON again for each one."""
     decoded = classify_values(messages.select(*RECORD_ID, "arrival_ts", "value"))
     narrow = decoded.withColumn("value", F.when(F.col("status") == REJECTED, F.col("value")))
-    return reliable_checkpoint(narrow)
+    return materialize(narrow, "decoded_messages")
 
 
 def _rides_of(decoded: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from fleetpulse.operators.snapshot import select_vehicle_type as select_type
 from fleetpulse.schemas import VEHICLE_TYPES
 from fleetpulse.sinks.tables import read_batches, replace_partitions, write_batch
 from fleetpulse.sources.tables import read_table, spread
-from fleetpulse.storage import reliable_checkpoint, run_dir
+from fleetpulse.storage import materialize, run_dir
 
 MESSAGE_COLUMNS = ["snapshot_id", "pos", "topic", "key", "value"]
 SNAPSHOT_ORDER = ["snapshot_id", "pos"]
@@ -112,7 +112,7 @@ def snapshot_speed_table(spark: SparkSession, base: str) -> DataFrame:
     """Snapshots straight to the speed table: quarantine bad input, append the rows as one batch,
     and return the table."""
     snapshots = _snapshots(spark, base)
-    elements = reliable_checkpoint(snapshot_elements(snapshots))
+    elements = materialize(snapshot_elements(snapshots), "snapshot_elements")
     out = run_dir(spark, "snapshot_speed_table")
     write_batch(rejected_elements(elements), f"{out}/quarantine", "all")
     emitted = snapshot_rides(snapshots, elements=elements).filter(F.col("has_next"))

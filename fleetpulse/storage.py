@@ -42,10 +42,21 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Checkpoint ``df`` in the shared folder, keeping its partitions and their row order.
 
-    A lost executor then re-reads the checkpoint instead of recomputing, and nondeterministic
-    steps (range-partition sampling, partition ids) are fixed once.
+    Used where partition order matters (global ranks after a range sort). A lost executor then
+    re-reads the checkpoint, and nondeterministic steps (range-partition sampling, partition ids)
+    are fixed once.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new run folder under the shared folder and read
+    it back: later jobs read the stored columns they need instead of recomputing ``df``, and the
+    lineage is cut."""
+    spark = df.sparkSession
+    path = os.path.join(run_dir(spark, name), "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
