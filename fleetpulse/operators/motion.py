@@ -40,13 +40,12 @@ def taking_part(df: DataFrame) -> DataFrame:
 
 def pair_rides(df: DataFrame, order: list[str | Column], position: Column,
                carry: list[str] | None = None,
-               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-               stats: DataFrame | None = None, stats_scale: float = 1.0) -> DataFrame:
+               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Pair each taking-part row with its series predecessor and add the segment columns.
 
     ``df`` holds rows with ``VehicleNumber``, ``Lat``, ``Lon``, ``Time`` and ``fix_ms``.
     ``order`` is the arrival order within a series and ``position`` an integral, non-decreasing
-    version of it used to split hot vehicles (``stats``/``stats_scale``: see
+    version of it used to split hot vehicles (see
     :func:`fleetpulse.operators.series.block_series`). Rows must be unique in ``order``.
 
     Adds ``prev_<c>`` for ``Lat``, ``Lon``, ``Time``, ``fix_ms`` and each ``carry`` column,
@@ -54,7 +53,7 @@ def pair_rides(df: DataFrame, order: list[str | Column], position: Column,
     (1.234 on a first row) and ``_block``, the series split the rows were paired in.
     """
     carried = ["Lat", "Lon", "Time", "fix_ms", *(carry or [])]
-    blocked: Blocked = block_series(df, SERIES_KEY, order, position, rows_per_block, stats, stats_scale)
+    blocked: Blocked = block_series(df, SERIES_KEY, order, position, rows_per_block)
     paired = with_neighbours(blocked, carried)
     return with_segment(paired)
 

@@ -73,22 +73,17 @@ def _order_columns(order: list[str | Column]) -> list[Column]:
 
 
 def block_series(df: DataFrame, keys: list[str], order: list[str | Column], position: Column,
-                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                 stats: DataFrame | None = None, stats_scale: float = 1.0) -> Blocked:
+                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Blocked:
     """Assign ``_block`` to every row; only keys with more than ``rows_per_block`` rows get more
     than one block. ``position`` must be integral and non-decreasing along ``order`` within a key.
 
-    Runs one small aggregation job to find the hot keys. ``stats`` may name a cheaper table to
-    count instead (for example a sample of the raw input decoded on its own, counted
-    ``stats_scale`` times); statistics only size the blocks, so results stay exact whatever
-    they are.
+    Runs one small aggregation job to find the hot keys (it reads only the key and position
+    columns); the statistics only size the blocks, so results are exact whatever they are.
     """
     spark = df.sparkSession
     with_pos = df.withColumn("_pos", position.cast("long"))
-    source = with_pos if stats is None else stats.withColumn("_pos", position.cast("long"))
-    counts = source.groupBy(*keys).agg(
-        (F.count(F.lit(1)) * F.lit(float(stats_scale))).cast("long").alias("_n"),
-        F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
+    counts = with_pos.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
     per_block = max(1, int(rows_per_block))
     while True:
         hot_rows = (counts.filter(F.col("_n") > per_block)

@@ -36,8 +36,6 @@ from fleetpulse.sources.tables import read_table, spread
 from fleetpulse.storage import materialize, run_dir
 
 RIDE_FIELDS = ["Lines", "Lon", "VehicleNumber", "Time", "Lat", "Brigade", "Speed"]
-# Share of raw records decoded to size the split of busy vehicles.
-STATS_SAMPLE = 0.01
 
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
@@ -96,12 +94,10 @@ def _rides_of(decoded: DataFrame) -> DataFrame:
 def message_rides(messages: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Valid rides paired per vehicle in arrival order.
 
-    Busy vehicles are found on a sample of the raw records decoded on its own, so the full
-    table is parsed once."""
-    sample = _rides_of(_decoded(messages.sample(fraction=STATS_SAMPLE, seed=7)))
-    kwargs = {} if rows_per_block is None else {"rows_per_block": rows_per_block}
-    return motion.pair_rides(_rides_of(_decoded(messages)), ARRIVAL_ORDER, arrival_position(),
-                             carry=RECORD_ID, stats=sample, stats_scale=1 / STATS_SAMPLE, **kwargs)
+    The records are decoded once into a narrow table in the shared folder; finding busy vehicles
+    and pairing both read that table (only the columns they need), never the raw values again.
+    """
+    return decoded_rides(decode_once(messages), rows_per_block)
 
 
 def decoded_rides(decoded: DataFrame, rows_per_block: int | None = None) -> DataFrame:
