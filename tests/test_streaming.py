@@ -99,3 +99,4 @@ def test_a_replayed_record_is_not_paired_with_itself(spark, scratch):
     jobs.start_ride_speeds(stream_of(spark, landing), out, ckpt, DRAIN).awaitTermination()
     rows = read_batches(spark, out).collect()
     assert sorted(r["seq"] for r in rows) == [1, 2, 3, 4, 6, 7, 8, 9]
+
