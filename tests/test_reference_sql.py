@@ -1,4 +1,5 @@
-"""The Spark queries return what the reference SQL states, on the sf0.01 tables."""
+"""The Spark queries return what the reference SQL states, on the sf0.01 tables and on the small
+tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
@@ -61,13 +62,18 @@ QUERIES = {
 }
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def tables(request, data_dir):
+    """A table folder and a DuckDB connection with its tables registered as views."""
+    folder = os.path.join(data_dir, request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(sf001, name + '.parquet')}')")
-    yield con
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name + '.parquet')}')")
+    yield folder, con
     con.close()
 
 
@@ -76,9 +82,10 @@ def test_every_reference_sql_has_a_query():
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, sf001, duck, name):
+def test_query_matches_reference_sql(spark, tables, name):
+    folder, duck = tables
     fn, key = QUERIES[name]
-    actual = from_arrow(fn(spark, sf001).toArrow())
+    actual = from_arrow(fn(spark, folder).toArrow())
     expected = from_arrow(duck.execute(ORACLES[name]).to_arrow_table())
     if name in ("drop_empty", "select_vehicle_type"):
         # Copies landed twice are kept, so compare the row multisets.
