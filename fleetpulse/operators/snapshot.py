@@ -82,7 +82,7 @@ def snapshot_elements(snapshots: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def kept_elements(elements: DataFrame) -> DataFrame:
-    """Kept pings of :func:`snapshot_elements`, in the explode contract's columns."""
+    """Kept pings of :func:`snapshot_elements`: snapshot id, type, fetch time, pos and the six fields."""
     return (elements.filter(F.col("status") == VALID)
             .select("snapshot_id", "vehicle_type", "fetched_at", "pos", "Lines", "Lon",
                     "VehicleNumber", "Time", "Lat", "Brigade"))

@@ -97,7 +97,7 @@ def test_fix_time_reads_wall_clock_without_rollover(spark):
 
 
 def test_fix_time_ignores_the_session_time_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "Europe/Warsaw")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
     try:
         df = spark.createDataFrame([("2021-03-28 01:59:55", "2021-03-28 03:00:05")], "a string, b string")
         ms = df.select((fix_millis(parse_fix_time(F.col("b"))) - fix_millis(parse_fix_time(F.col("a")))).alias("d")).first()["d"]
