@@ -66,14 +66,13 @@ def silent_vehicles(state: DataFrame, pings: DataFrame) -> DataFrame:
     """Vehicles with a saved last ride and no later taking-part ping, with how long they have
     been silent: ms (rounded down) from the saved ride's arrival to the newest arrival among all
     pings."""
-    newest = pings.agg(F.max("arrival_ts").alias("t")).first()["t"]
+    newest_us = pings.agg(F.max(F.unix_micros("arrival_ts")).alias("t")).first()["t"]
     seen = taking_part(pings).select("VehicleNumber").distinct()
     silent = state.join(seen, "VehicleNumber", "left_anti")
-    if newest is None:
+    if newest_us is None:
         gap = F.lit(None)
     else:
-        gap_us = F.unix_micros(F.lit(newest).cast("timestamp")) - F.unix_micros("arrival_ts")
-        gap = F.floor(gap_us / F.lit(1000))
+        gap = F.floor((F.lit(newest_us) - F.unix_micros("arrival_ts")) / F.lit(1000))
     return silent.select("VehicleNumber", "vehicle_type", "seq", "arrival_ts", gap.cast("bigint").alias("silent_ms"))
 
 
