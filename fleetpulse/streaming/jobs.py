@@ -22,7 +22,7 @@ from fleetpulse.operators.decode import REJECTED, VALID, classify_values
 from fleetpulse.operators.encode import keyed_messages
 from fleetpulse.operators.shaping import position_rows, speed_rows
 from fleetpulse.operators.snapshot import kept_elements, rejected_elements, snapshot_elements
-from fleetpulse.sinks.tables import BATCH_COLUMN, write_batch
+from fleetpulse.sinks.tables import BATCH_COLUMN, write_batch, write_cassandra
 from fleetpulse.sources.messages import RECORD_ID
 from fleetpulse.streaming.pairing import arrival_order_key, pair_stream
 
@@ -31,16 +31,25 @@ POLL_TRIGGER = {"processingTime": "10 seconds"}
 REPLAY_HORIZON = "1 day"
 
 
-def start_sink(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+def start_sink(stream: DataFrame, path: str | None, checkpoint: str, trigger: dict | None = None,
                name: str | None = None,
                transform: Callable[[DataFrame, int], DataFrame] | None = None,
-               partition_by: list[str] | None = None) -> StreamingQuery:
+               partition_by: list[str] | None = None,
+               cassandra: tuple[str, str] | None = None) -> StreamingQuery:
     """Write each micro-batch of ``stream`` (optionally transformed) as batch ``<id>`` of the table
-    at ``path``; a replayed batch replaces its own rows only."""
+    at ``path`` (a replayed batch replaces its own rows only), and/or upsert it into the Cassandra
+    table ``cassandra = (keyspace, table)``, where derived row ids make a replay rewrite the same
+    rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch, batch_id) if transform else batch
-        write_batch(rows, path, batch_id, partition_by)
+        if cassandra is not None:
+            rows = rows.persist()
+            write_cassandra(rows, *cassandra)
+        if path is not None:
+            write_batch(rows, path, batch_id, partition_by)
+        if cassandra is not None:
+            rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if name:
@@ -77,10 +86,13 @@ def message_speed_stream(messages: DataFrame) -> DataFrame:
     return speed_rows(rides, identity=RECORD_ID, extra=RECORD_ID)
 
 
-def start_speed_job(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """The speed job on the topics: speed rows to ``out/speed`` and rejects to ``out/rejects``."""
+def start_speed_job(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                    cassandra: tuple[str, str] | None = None) -> list[StreamingQuery]:
+    """The speed job on the topics: speed rows to ``out/speed`` (and to the Cassandra table
+    ``cassandra`` when given) and rejects to ``out/rejects``."""
     return [
-        start_sink(message_speed_stream(messages), f"{out}/speed", f"{checkpoint}/speed", trigger),
+        start_sink(message_speed_stream(messages), f"{out}/speed", f"{checkpoint}/speed", trigger,
+                   cassandra=cassandra),
         start_sink(rejects_stream(messages), f"{out}/rejects", f"{checkpoint}/rejects", trigger),
     ]
 
