@@ -100,3 +100,44 @@ def test_a_replayed_record_is_not_paired_with_itself(spark, scratch):
     rows = read_batches(spark, out).collect()
     assert sorted(r["seq"] for r in rows) == [1, 2, 3, 4, 6, 7, 8, 9]
 
+
+
+def random_pings(spark, seed, n=60):
+    """Made-up pings of four vehicles with repeated fixes, stale fixes and a bad time."""
+    import datetime as dt
+    import random
+
+    rng = random.Random(seed)
+    clock = {v: 0 for v in ("a", "b", "b ", "C")}
+    rows = []
+    for seq in range(1, n + 1):
+        vehicle = rng.choice(sorted(clock))
+        clock[vehicle] += rng.choice([0, 5, 10, -3])
+        when = dt.datetime(2021, 3, 1, 12) + dt.timedelta(seconds=clock[vehicle])
+        text = "2021-02-30 12:00:00" if rng.random() < 0.05 else when.strftime("%Y-%m-%d %H:%M:%S")
+        rows.append((seq, 1, "17", 21.0 + rng.randint(0, 3) / 1000, vehicle, text,
+                     52.0 + rng.randint(0, 3) / 1000, "3", None))
+    return spark.createDataFrame(rows, PINGS).withColumn(
+        "arrival_ts", F.timestamp_seconds(F.lit(1614600000) + F.col("seq")))
+
+
+def test_stream_result_does_not_depend_on_the_split(spark, tmp_path):
+    import random
+
+    from fleetpulse.operators import motion
+
+    for seed in (1, 2, 3):
+        pings = random_pings(spark, seed)
+        expected = {r["seq"]: r["Speed"] for r in motion.delayed_emit(motion.ping_rides(pings)).collect()}
+        rng = random.Random(seed)
+        cuts = sorted(rng.sample(range(1, 60), rng.randint(0, 4)))
+        bounds = list(zip([1] + [c + 1 for c in cuts], cuts + [60]))
+        base = tmp_path / f"seed{seed}"
+        landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
+        for i, (lo, hi) in enumerate(bounds):
+            land_batch(spark, pings, lo, hi, landing, 1_600_000_000 + i)
+        jobs.start_ride_speeds(stream_of(spark, landing), out, ckpt, DRAIN).awaitTermination()
+        got = {r["seq"]: r["Speed"] for r in read_batches(spark, out).collect()}
+        assert set(got) == set(expected), (seed, bounds)
+        for seq, speed in expected.items():
+            assert (math.isnan(speed) and math.isnan(got[seq])) or got[seq] == speed, (seed, seq)
