@@ -246,12 +246,16 @@ BUSIEST_VEHICLES = DECODED + """
 SELECT row_number() OVER (ORDER BY rides DESC, VehicleNumber)::INTEGER AS rank, VehicleNumber, rides
 FROM (SELECT VehicleNumber, count(*) AS rides FROM decoded WHERE status = 'valid' GROUP BY VehicleNumber)
 ORDER BY rides DESC, VehicleNumber LIMIT 10"""
-LATEST_POSITIONS_FROM_MESSAGES = DECODED + r""",
+# Valid topic rides paired per vehicle in arrival order, with their speed.
+MESSAGE_RIDES = DECODED + r""",
+rides_in_order AS (
+  SELECT * FROM decoded WHERE status = 'valid'
+),
 paired AS (
-  SELECT decoded.*,
+  SELECT rides_in_order.*,
     lag(Lat) OVER s AS prev_Lat, lag(Lon) OVER s AS prev_Lon, lag(fix_ms) OVER s AS prev_fix_ms,
     lag("offset") OVER s IS NOT NULL AS has_prev, lead("offset") OVER s IS NULL AS is_last
-  FROM decoded WHERE status = 'valid'
+  FROM rides_in_order
   WINDOW s AS (PARTITION BY VehicleNumber ORDER BY arrival_ts, "partition", "offset", topic)
 ),
 measured AS (
@@ -263,12 +267,41 @@ measured AS (
       + cos(radians(Lat)) * cos(radians(prev_Lat)) * sin(radians(Lon - prev_Lon) / 2) * sin(radians(Lon - prev_Lon) / 2))))) AS d,
     fix_ms - prev_fix_ms AS t
   FROM paired
+),
+message_rides AS (
+  SELECT measured.*,
+    CASE WHEN NOT has_prev THEN 1.234::DOUBLE
+         WHEN t = 0 THEN CASE WHEN d = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END
+         ELSE (d / 1000.0::DOUBLE) / (t::DOUBLE / 3600000.0::DOUBLE) END AS ride_speed
+  FROM measured
 )
-SELECT VehicleNumber, topic, "partition", "offset", arrival_ts, Lines, Brigade, Lon, Lat, Time,
-  CASE WHEN NOT has_prev THEN 1.234::DOUBLE
-       WHEN t = 0 THEN CASE WHEN d = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END
-       ELSE (d / 1000.0::DOUBLE) / (t::DOUBLE / 3600000.0::DOUBLE) END AS Speed
-FROM measured WHERE is_last"""
+"""
+LATEST_POSITIONS_FROM_MESSAGES = MESSAGE_RIDES + """
+SELECT VehicleNumber, topic, "partition", "offset", arrival_ts, Lines, Brigade, Lon, Lat, Time, ride_speed AS Speed
+FROM message_rides WHERE is_last"""
+
+
+def _numeric(code: str) -> str:
+    """SQL for a route or duty code read as a number where it is one."""
+    return (f"CASE WHEN regexp_full_match({code}, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') "
+            f"THEN try_cast({code} AS DOUBLE) END")
+
+
+# Speed-table rows without their row id and write time (both open), for tests.
+SPEED_TABLE_FROM_MESSAGES_WITHOUT_IDS = MESSAGE_RIDES + f"""
+SELECT {_numeric("Lines")} AS Lines, Lon, VehicleNumber, Lat, {_numeric("Brigade")} AS Brigade,
+       ride_speed AS Speed, topic, "partition", "offset"
+FROM message_rides WHERE NOT is_last"""
+SPEED_TABLE_FROM_PINGS_WITHOUT_IDS = RIDES + f"""
+SELECT {_numeric("Lines")} AS Lines, Lon, VehicleNumber, Lat, {_numeric("Brigade")} AS Brigade, Speed, seq
+FROM rides WHERE has_next"""
+SPEED_ROWS_WITHOUT_IDS = f"""
+SELECT {_numeric("Lines")} AS Lines, Lon, VehicleNumber, Lat, {_numeric("Brigade")} AS Brigade, Speed, seq
+FROM vehicle_state"""
+POSITION_ARCHIVE_WITHOUT_IDS = DECODED + """
+SELECT Lines, Lon, VehicleNumber, Time, Lat, Brigade, topic, "partition", "offset"
+FROM decoded WHERE status = 'valid'"""
+POSITION_ROWS_WITHOUT_IDS = "SELECT Lines, Lon, VehicleNumber, Time, Lat, Brigade, seq FROM pings"
 
 # Distinct snapshots with their result array's length (NULL when the body has no result array).
 SNAPSHOT_RESULTS = r"""

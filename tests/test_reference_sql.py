@@ -95,3 +95,27 @@ def test_query_matches_reference_sql(spark, tables, name):
         assert Counter(rows(actual, cols)) == Counter(rows(expected, cols))
         return
     assert_same_rows(actual, expected, key)
+
+
+from fleetpulse.plans import oracles
+
+WITHOUT_IDS = {
+    "speed_table_from_messages": (messages.speed_table_from_messages, oracles.SPEED_TABLE_FROM_MESSAGES_WITHOUT_IDS,
+                                  ["topic", "partition", "offset"], ["Uuid", "Time"]),
+    "speed_table_from_pings": (pings.speed_table_from_pings, oracles.SPEED_TABLE_FROM_PINGS_WITHOUT_IDS, ["seq"], ["Uuid", "Time"]),
+    "speed_rows": (pings.speed_rows, oracles.SPEED_ROWS_WITHOUT_IDS, ["seq"], ["Uuid", "Time"]),
+    "position_archive": (messages.position_archive, oracles.POSITION_ARCHIVE_WITHOUT_IDS, ["topic", "partition", "offset"], ["Uuid"]),
+    "position_rows": (pings.position_rows, oracles.POSITION_ROWS_WITHOUT_IDS, ["seq"], ["Uuid"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(WITHOUT_IDS))
+def test_output_tables_match_apart_from_ids(spark, tables, name):
+    folder, duck = tables
+    fn, sql, key, open_columns = WITHOUT_IDS[name]
+    result = fn(spark, folder)
+    ids = result.select("Uuid")
+    assert ids.count() == ids.distinct().count()
+    actual = from_arrow(result.drop(*open_columns).toArrow())
+    expected = from_arrow(duck.execute(sql).to_arrow_table())
+    assert_same_rows(actual, expected, key)
