@@ -359,6 +359,35 @@ SELECT s.snapshot_id, s.vehicle_type, s.fetched_at, s.elements,
 FROM sized s LEFT JOIN elements USING (snapshot_id)
 WHERE s.has_result GROUP BY s.snapshot_id, s.vehicle_type, s.fetched_at, s.elements"""
 
+SNAPSHOT_SPEED_TABLE_WITHOUT_IDS = SNAPSHOT_ELEMENTS + r""",
+kept_pings AS (
+  SELECT elements.*,
+    epoch_ms(try_strptime(split_part(Time, '.', 1), '%Y-%m-%d %H:%M:%S'))
+      + coalesce(try_cast(rpad(left(nullif(split_part(Time, '.', 2), ''), 3), 3, '0') AS BIGINT), 0) AS fix_ms
+  FROM elements WHERE kept
+),
+paired AS (
+  SELECT kept_pings.*, lag(Lat) OVER s AS prev_Lat, lag(Lon) OVER s AS prev_Lon, lag(fix_ms) OVER s AS prev_fix_ms,
+         lag(pos) OVER s IS NOT NULL AS has_prev, lead(pos) OVER s IS NOT NULL AS has_next
+  FROM kept_pings WINDOW s AS (PARTITION BY VehicleNumber ORDER BY snapshot_id, pos)
+),
+measured AS (
+  SELECT paired.*,
+    6371000.0 * (2 * atan2(sqrt(
+      sin(radians(Lat - prev_Lat) / 2) * sin(radians(Lat - prev_Lat) / 2)
+      + cos(radians(Lat)) * cos(radians(prev_Lat)) * sin(radians(Lon - prev_Lon) / 2) * sin(radians(Lon - prev_Lon) / 2)),
+      sqrt(1 - (sin(radians(Lat - prev_Lat) / 2) * sin(radians(Lat - prev_Lat) / 2)
+      + cos(radians(Lat)) * cos(radians(prev_Lat)) * sin(radians(Lon - prev_Lon) / 2) * sin(radians(Lon - prev_Lon) / 2))))) AS dist_m,
+    fix_ms - prev_fix_ms AS dur_ms
+  FROM paired
+)
+SELECT """ + _numeric("Lines") + """ AS Lines, Lon, VehicleNumber, Lat, """ + _numeric("Brigade") + """ AS Brigade,
+  CASE WHEN NOT has_prev THEN 1.234::DOUBLE
+       WHEN dur_ms = 0 THEN CASE WHEN dist_m = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END
+       ELSE (dist_m / 1000.0::DOUBLE) / (dur_ms::DOUBLE / 3600000.0::DOUBLE) END AS Speed,
+  snapshot_id, pos
+FROM measured WHERE has_next"""
+
 PARSE_FIX_TIME = r"""
 SELECT seq, Time,
   CASE WHEN regexp_full_match(Time, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}([.][0-9]{1,9})?')

@@ -104,6 +104,8 @@ WITHOUT_IDS = {
                                   ["topic", "partition", "offset"], ["Uuid", "Time"]),
     "speed_table_from_pings": (pings.speed_table_from_pings, oracles.SPEED_TABLE_FROM_PINGS_WITHOUT_IDS, ["seq"], ["Uuid", "Time"]),
     "speed_rows": (pings.speed_rows, oracles.SPEED_ROWS_WITHOUT_IDS, ["seq"], ["Uuid", "Time"]),
+    "snapshot_speed_table": (snapshots.snapshot_speed_table, oracles.SNAPSHOT_SPEED_TABLE_WITHOUT_IDS,
+                             ["snapshot_id", "pos"], ["Uuid", "Time"]),
     "position_archive": (messages.position_archive, oracles.POSITION_ARCHIVE_WITHOUT_IDS, ["topic", "partition", "offset"], ["Uuid"]),
     "position_rows": (pings.position_rows, oracles.POSITION_ROWS_WITHOUT_IDS, ["seq"], ["Uuid"]),
 }
