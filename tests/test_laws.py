@@ -92,3 +92,45 @@ def test_split_runs_and_prefix_maxima(spark, sf001):
     records = distinct_records(read_table(spark, sf001, "messages"))
     whole = reports.out_of_order_arrivals(records)
     assert whole.exceptAll(reports.out_of_order_arrivals(records, rows_per_block=100)).count() == 0
+
+
+def test_decoded_ping_table_orders_seq_by_arrival(spark, sf001):
+    table = messages.decode_messages_to_pings(spark, sf001)
+    rides = messages.extract_rides(spark, sf001)
+    assert table.count() == rides.count() == table.select("seq").distinct().count()
+    by_seq = [tuple(r) for r in table.orderBy("seq").select("arrival_ts", "partition", "offset", "topic").collect()]
+    assert by_seq == sorted(by_seq)
+    kinds = {r["topic"]: r["vehicle_type"] for r in read_table(spark, sf001, "vehicle_kinds").collect()}
+    for r in table.select("topic", "vehicle_type").distinct().collect():
+        assert kinds.get(r["topic"]) == r["vehicle_type"]
+
+
+def test_row_ids_are_stable_unique_and_uuid_shaped(spark, sf001):
+    first = pings.row_id(spark, sf001)
+    again = pings.row_id(spark, sf001)
+    assert first.exceptAll(again).count() == 0
+    assert first.count() == first.select("Uuid").distinct().count() == pings.delayed_emit(spark, sf001).count()
+    assert first.filter(~F.col("Uuid").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")).count() == 0
+
+
+PING_JSON = "Lines string, Lon double, VehicleNumber string, Time string, Lat double, Brigade string"
+SIX = ["Lines", "Lon", "VehicleNumber", "Time", "Lat", "Brigade"]
+
+
+def test_encoded_messages_decode_to_the_stored_pings(spark, sf001):
+    encoded = pings.encode_messages(spark, sf001)
+    stored = read_table(spark, sf001, "pings").select("seq", *SIX)
+    decoded = encoded.select("seq", F.from_json("value", PING_JSON).alias("j")).select("seq", "j.*")
+    assert decoded.exceptAll(stored).count() == 0 and stored.exceptAll(decoded).count() == 0
+
+
+def test_message_sink_publishes_each_ping_once_on_its_topic(spark, sf001):
+    from fleetpulse.plans import sinks
+    published = sinks.message_sink(spark, sf001)
+    stored = read_table(spark, sf001, "pings")
+    kinds = read_table(spark, sf001, "vehicle_kinds")
+    expected = stored.join(kinds.select("vehicle_type", "topic"), "vehicle_type").select("seq", "topic", F.col("VehicleNumber").alias("key"))
+    assert published.select("seq", "topic", "key").exceptAll(expected).count() == 0
+    assert published.count() == expected.count()
+    decoded = published.select("seq", F.from_json("value", PING_JSON).alias("j")).select("seq", "j.*")
+    assert decoded.exceptAll(stored.select("seq", *SIX)).count() == 0
