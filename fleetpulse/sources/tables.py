@@ -27,7 +27,11 @@ def spread(df: DataFrame) -> DataFrame:
     most cores idle. Large inputs already split into more partitions than cores and pass through
     unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster context (Spark Connect) keep the scan's
+        # own partitioning.
         return df
-    return df.repartition(cores)
+    return df if partitions >= cores else df.repartition(cores)

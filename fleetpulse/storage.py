@@ -23,19 +23,28 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster it must be configured. A single-machine session (``local[...]`` master), whose
     executors all share one disk, gets a fresh scratch folder when none is set.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not configured and spark.sparkContext.master.startswith("local"):
+    context = _context(spark)
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or (context.getCheckpointDir() if context else None)
+    if not configured and context is not None and context.master.startswith("local"):
         configured = tempfile.mkdtemp(prefix="fleetpulse-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
+        if context is not None and not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured
     raise RuntimeError(
         f"{CHECKPOINT_CONF} is not set: name a folder that every executor can reach "
         "(for example on HDFS or object storage)")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions that do not expose it (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of job ``name``."""
     return os.path.join(shared_dir(spark), "fleetpulse", f"{name}-{uuid.uuid4().hex}")
