@@ -182,9 +182,11 @@ def read_latest_state(spark, path: str, before: int | None = None) -> DataFrame
     return table.filter(F.col(BATCH_COLUMN).cast("long") == newest).drop(BATCH_COLUMN)
 
 
-def tumbling_panes_stream(pings: DataFrame, lateness: str = "1 minute", width: str = "10 seconds") -> DataFrame:
+def tumbling_panes_stream(pings: DataFrame, lateness: str = "1 hour", width: str = "10 seconds") -> DataFrame:
     """10-second panes of arrival time per vehicle, each emitted once when the watermark
-    (arrival time minus ``lateness``) passes its end."""
+    (newest arrival time minus ``lateness``) passes its end. Pings arriving later than that are
+    dropped by the watermark, so ``lateness`` should cover how far out of order arrival times
+    can be; the state holds at most ``lateness`` worth of panes per vehicle."""
     parts = motion.taking_part(pings.withWatermark("arrival_ts", lateness))
     return (parts.groupBy("VehicleNumber", F.window("arrival_ts", width).alias("w"))
             .agg(F.count(F.lit(1)).alias("pings"), F.collect_list("seq").alias("_seqs"))
