@@ -217,8 +217,23 @@ def distinct_vehicles_per_hour(rides: DataFrame, rsd: float = 0.01) -> DataFrame
 
 
 def resent_values(records: DataFrame) -> DataFrame:
-    """Value texts carried by two or more distinct records, with first and last arrival."""
-    return (records.groupBy("value")
+    """Value texts carried by two or more distinct records (topic, partition, offset), with
+    first and last arrival; landing copies of a record count once.
+
+    Candidates are found on 64-bit hashes of the texts, so the shuffle that counts records per
+    hash moves a hash and a record id instead of the text; only records whose hash has several
+    records are deduplicated and grouped by their exact text, which also discards collisions.
+    """
+    from fleetpulse.operators.encode import broadcast_if_small
+
+    record = F.struct("topic", "partition", "offset")
+    hashed = records.select("topic", "partition", "offset", "value", "arrival_ts",
+                            F.xxhash64("value").alias("_h"))
+    repeated = (hashed.groupBy("_h").agg(F.count_distinct(record).alias("_n"))
+                .filter(F.col("_n") >= 2).select("_h"))
+    candidates = (hashed.join(broadcast_if_small(repeated), "_h", "left_semi")
+                  .dropDuplicates(["topic", "partition", "offset"]))
+    return (candidates.groupBy("value")
             .agg(F.count(F.lit(1)).alias("records"), F.min("arrival_ts").alias("first_arrival"),
                  F.max("arrival_ts").alias("last_arrival"))
             .filter(F.col("records") >= 2))

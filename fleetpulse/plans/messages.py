@@ -171,7 +171,7 @@ def message_topic_summary(spark: SparkSession, base: str) -> DataFrame:
 def resent_values(spark: SparkSession, base: str) -> DataFrame:
     """Value texts sent as two or more distinct records."""
     from fleetpulse.operators.decode import is_skipped
-    records = distinct_records(_messages(spark, base).select(*RECORD_ID, "value", "arrival_ts"))
+    records = read_table(spark, base, "messages").select(*RECORD_ID, "value", "arrival_ts")
     return reports.resent_values(records.filter(~is_skipped(F.col("value"))))
 
 
