@@ -129,8 +129,11 @@ def drop_empty(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Per distinct non-blank record: whether the value is one well-formed JSON object."""
-    return parse_flags(distinct_records(_messages(spark, base).select(*RECORD_ID, "value")))
+    """Per distinct non-blank record: whether the value is one well-formed JSON object.
+
+    Values are parsed where they are read and only the narrow flags are deduplicated; copies of
+    a record carry the same text, so they get the same flag."""
+    return distinct_records(parse_flags(_messages(spark, base).select(*RECORD_ID, "value")))
 
 
 def extract_rides(spark: SparkSession, base: str) -> DataFrame:
