@@ -29,6 +29,7 @@ from fleetpulse.sources.messages import (
     RECORD_ID,
     arrival_position,
     distinct_records,
+    drop_landing_copies,
     with_arrival_rank,
 )
 from fleetpulse.sources.messages import drop_empty as drop_empty_rows
@@ -151,7 +152,7 @@ def message_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def dedupe_messages(spark: SparkSession, base: str) -> DataFrame:
     """The message table without landing replays; the cleaned table is written and returned."""
     out = run_dir(spark, "dedupe_messages")
-    replace_table(distinct_records(_messages(spark, base)), out)
+    replace_table(drop_landing_copies(read_table(spark, base, "messages")), out)
     return spark.read.schema(MESSAGES).parquet(out)
 
 

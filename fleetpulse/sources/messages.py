@@ -25,6 +25,28 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_ID)
 
 
+# Copied record ids small enough to broadcast; beyond this copies are removed by a full shuffle.
+COPIED_IDS_BROADCAST_LIMIT = 1_000_000
+
+
+def drop_landing_copies(messages: DataFrame) -> DataFrame:
+    """Like :func:`distinct_records`, without shuffling the records that were landed once.
+
+    A narrow aggregation finds the record ids landed more than once; when there are at most
+    ``COPIED_IDS_BROADCAST_LIMIT`` of them, only their rows are deduplicated (copies collapse
+    before the shuffle) and every other row passes through where it was read. Otherwise all
+    records are deduplicated by one shuffle.
+    """
+    copied = (messages.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("_n"))
+              .filter(F.col("_n") > 1).select(*RECORD_ID))
+    if copied.limit(COPIED_IDS_BROADCAST_LIMIT + 1).count() > COPIED_IDS_BROADCAST_LIMIT:
+        return distinct_records(messages)
+    ids = F.broadcast(copied)
+    once = messages.join(ids, RECORD_ID, "left_anti")
+    deduplicated = messages.join(ids, RECORD_ID, "left_semi").dropDuplicates(RECORD_ID)
+    return once.unionByName(deduplicated)
+
+
 def drop_empty(messages: DataFrame) -> DataFrame:
     """Rows whose value is not null and has at least one character; no trimming."""
     return messages.filter(F.col("value").isNotNull() & (F.length("value") > 0))

@@ -134,3 +134,16 @@ def test_message_sink_publishes_each_ping_once_on_its_topic(spark, sf001):
     assert published.count() == expected.count()
     decoded = published.select("seq", F.from_json("value", PING_JSON).alias("j")).select("seq", "j.*")
     assert decoded.exceptAll(stored.select("seq", *SIX)).count() == 0
+
+
+def test_dropping_landing_copies_keeps_each_record_once(spark):
+    from fleetpulse.schemas import MESSAGES
+    from fleetpulse.sources.messages import drop_landing_copies
+    # Made-up records: one landed fifty times, the rest once.
+    rows = [("t", 0, 1, None, "copied", None)] * 50 + [("t", 0, i, "k", f"v{i}", None) for i in range(2, 40)]
+    df = spark.createDataFrame(rows, MESSAGES).withColumn("arrival_ts", F.current_timestamp())
+    kept = drop_landing_copies(df)
+    assert kept.count() == 39
+    assert kept.select(*RECORD_ID).distinct().count() == 39
+    assert sorted(tuple(r) for r in kept.drop("arrival_ts").collect()) == sorted(
+        tuple(r) for r in distinct_records(df).drop("arrival_ts").collect())
