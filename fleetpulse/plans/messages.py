@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fleetpulse.functions.fixtime import fix_millis, parse_fix_time
+from fleetpulse.functions.ids import row_id
 from fleetpulse.operators import motion, reports
 from fleetpulse.operators.decode import (
     REJECTED,
@@ -22,7 +24,7 @@ from fleetpulse.operators.decode import (
 from fleetpulse.operators.encode import broadcast_if_small
 from fleetpulse.operators.ranking import with_order_id
 from fleetpulse.operators.shaping import position_rows, speed_rows
-from fleetpulse.schemas import MESSAGES, PINGS
+from fleetpulse.schemas import MESSAGES, PINGS, VEHICLE_STATE
 from fleetpulse.sinks.tables import read_batches, replace_table, write_batch
 from fleetpulse.sources.messages import (
     ARRIVAL_ORDER,
@@ -219,6 +221,84 @@ def speed_table_from_messages(spark: SparkSession, base: str) -> DataFrame:
     return read_batches(spark, f"{out}/speed")
 
 
+RESUMED_STATE_COLUMNS = [f.name for f in VEHICLE_STATE.fields] + RECORD_ID
+
+
+def resumed_rides(decoded: DataFrame, state: DataFrame, kinds: DataFrame,
+                  rows_per_block: int | None = None) -> DataFrame:
+    """Valid rides of a :func:`decode_once` table continuing each vehicle's series from its saved
+    last ride (lazy).
+
+    Each saved row becomes ride 0 of its vehicle: the first new ride is measured from it instead
+    of getting 1.234, and the saved row, once its vehicle has a new ride, is released with its
+    saved ``Speed``. Records that arrived at or before the saved ride are already counted in that
+    state (an earlier run or a replay) and are left out. ``saved`` marks saved rows. New rides get
+    their ``vehicle_type`` from ``kinds`` by topic and a NULL ``seq``; saved rows keep theirs, and
+    keep their record id when the state was written by this job (NULL otherwise).
+    """
+    kwargs = {} if rows_per_block is None else {"rows_per_block": rows_per_block}
+    saved_at = state.select("VehicleNumber", F.col("arrival_ts").alias("_saved_at"))
+    types = kinds.select("topic", "vehicle_type").dropDuplicates(["topic"])
+    new = (_rides_of(decoded).drop("Speed")
+           .join(broadcast_if_small(saved_at), "VehicleNumber", "left")
+           .filter(F.col("_saved_at").isNull() | (F.col("arrival_ts") > F.col("_saved_at")))
+           .join(broadcast_if_small(types), "topic", "left")
+           .withColumn("seq", F.lit(None).cast("long"))
+           .withColumn("saved", F.lit(False))
+           .withColumn("saved_speed", F.lit(None).cast("double")))
+    old = state
+    for name, kind in (("topic", "string"), ("partition", "int"), ("offset", "long")):
+        if name not in old.columns:
+            old = old.withColumn(name, F.lit(None).cast(kind))
+    old = (old.withColumn("fix_ms", fix_millis(parse_fix_time(F.col("Time"))))
+           .withColumn("saved", F.lit(True))
+           .withColumn("saved_speed", F.col("Speed")))
+    cols = [*RECORD_ID, "arrival_ts", "seq", "vehicle_type", "Lines", "Lon", "VehicleNumber", "Time",
+            "Lat", "Brigade", "fix_ms", "saved", "saved_speed"]
+    both = new.select(*cols).unionByName(old.select(*cols))
+    paired = motion.pair_rides(both, ARRIVAL_ORDER, arrival_position(), carry=RECORD_ID, **kwargs)
+    return paired.withColumn("Speed", F.when(F.col("saved"), F.col("saved_speed")).otherwise(F.col("Speed")))
+
+
+def resumed_speed_rows(rides: DataFrame) -> DataFrame:
+    """Speed-table rows of released :func:`resumed_rides`, with the record id.
+
+    A ride from the topics keeps the id the speed job gives its record; a saved row without a
+    record id (a state saved from stored pings) takes its id from its vehicle and ``seq``.
+    """
+    rows = speed_rows(rides, identity=RECORD_ID, extra=[*RECORD_ID, "seq"])
+    from_pings = F.col("topic").isNull()
+    return (rows.withColumn("Uuid", F.when(from_pings, row_id(F.col("VehicleNumber"), F.col("seq")))
+                            .otherwise(F.col("Uuid")))
+            .drop("seq"))
+
+
+def resume_speed_job(decoded: DataFrame, state: DataFrame, kinds: DataFrame, out: str,
+                     batch_id: str | int = "all", rows_per_block: int | None = None) -> None:
+    """One run of the speed job continued from ``state``: appends the released speed rows as
+    batch ``batch_id`` of ``{out}/speed`` and writes the advanced state to ``{out}/vehicle_state``
+    (every vehicle's last ride, saved rows of vehicles without new rides kept), ready to be the
+    next run's state.
+
+    The pairing runs once; both outputs read its stored result.
+    """
+    rides = materialize(resumed_rides(decoded, state, kinds, rows_per_block), "resumed_rides")
+    write_batch(resumed_speed_rows(rides.filter(F.col("has_next"))), f"{out}/speed", batch_id)
+    replace_table(rides.filter(~F.col("has_next")).select(*RESUMED_STATE_COLUMNS), f"{out}/vehicle_state")
+
+
+def speed_table_resumed_from_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The speed job over the topics after a restart without a stream checkpoint: every vehicle
+    carries on from its row in the saved state table instead of starting afresh. Writes the
+    rejects, the speed rows and the new state table; returns the speed table with record ids."""
+    decoded = decode_once(_messages(spark, base))
+    out = run_dir(spark, "speed_table_resumed_from_messages")
+    write_batch(quarantine_of_decoded(decoded), f"{out}/rejects", "all")
+    resume_speed_job(decoded, read_table(spark, base, "vehicle_state"),
+                     read_table(spark, base, "vehicle_kinds"), out)
+    return read_batches(spark, f"{out}/speed")
+
+
 def position_archive_rows(messages: DataFrame) -> DataFrame:
     """Every valid raw ping with its record id, shaped for the position table (lazy)."""
     return position_rows(extract_rides_of(messages), identity=RECORD_ID, extra=RECORD_ID)
