@@ -86,7 +86,7 @@ def test_query_matches_reference_sql(spark, tables, name):
     folder, duck = tables
     fn, key = QUERIES[name]
     actual = from_arrow(fn(spark, folder).toArrow())
-    expected = from_arrow(duck.execute(ORACLES[name]).to_arrow_table())
+    expected = from_arrow(duck.sql(ORACLES[name]).to_arrow_table())
     if name in ("drop_empty", "select_vehicle_type"):
         # Copies landed twice are kept, so compare the row multisets.
         from collections import Counter
@@ -119,5 +119,5 @@ def test_output_tables_match_apart_from_ids(spark, tables, name):
     ids = result.select("Uuid")
     assert ids.count() == ids.distinct().count()
     actual = from_arrow(result.drop(*open_columns).toArrow())
-    expected = from_arrow(duck.execute(sql).to_arrow_table())
+    expected = from_arrow(duck.sql(sql).to_arrow_table())
     assert_same_rows(actual, expected, key)
