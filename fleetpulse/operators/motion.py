@@ -70,6 +70,37 @@ def with_segment(paired: DataFrame) -> DataFrame:
                         .otherwise(speed_kmh(F.col("Distance"), F.col("Duration")))))
 
 
+def last_rides(rides: DataFrame, order: list[str], columns: list[str]) -> DataFrame:
+    """Each series' last row (``columns``) with ``Speed`` of the segment ending at it, found by
+    two aggregations instead of pairing every row.
+
+    ``rides`` holds taking-part rows as for :func:`pair_rides`; rows equal in ``order`` must be
+    copies of one record (they may repeat, which changes nothing here). The last row per vehicle
+    is a ``max_by`` over the order, combined before the shuffle, so each task sends at most one
+    row per vehicle however busy the vehicle is. Its predecessor is the ``max_by`` over the rows
+    ordered before it; the last rows' keys reach every task by a size-checked broadcast, so no
+    ride is shuffled. Speeds are those :func:`pair_rides` gives the same row.
+    """
+    from fleetpulse.operators.encode import broadcast_if_small
+
+    key = F.struct(*[F.col(c) for c in order])
+    kept = list(dict.fromkeys([*columns, *order, "Lat", "Lon", "fix_ms"]))
+    last = (rides.groupBy(*SERIES_KEY)
+            .agg(F.max_by(F.struct(*[F.col(c) for c in kept if c not in SERIES_KEY]), key).alias("_last")))
+    last_key = F.struct(*[F.col(f"_last.{c}").alias(c) for c in order]).alias("_last_key")
+    before = (rides.join(broadcast_if_small(last.select(*SERIES_KEY, last_key)), SERIES_KEY)
+              .filter(key < F.col("_last_key")))
+    prev = (before.groupBy(*SERIES_KEY)
+            .agg(F.max_by(F.struct("Lat", "Lon", "fix_ms"), key).alias("_prev")))
+    both = last.join(prev, SERIES_KEY, "left")
+    distance = haversine_m(F.col("_last.Lat"), F.col("_last.Lon"), F.col("_prev.Lat"), F.col("_prev.Lon"))
+    duration = duration_ms(F.col("_last.fix_ms"), F.col("_prev.fix_ms"))
+    speed = (F.when(F.col("_prev").isNull(), F.lit(FIRST_PING_SPEED))
+             .otherwise(speed_kmh(distance, duration)))
+    return both.select(*[F.col(c) if c in SERIES_KEY else F.col(f"_last.{c}").alias(c) for c in columns],
+                       speed.alias("Speed"))
+
+
 def ping_rides(pings: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Every taking-part stored ping with its pairing and speed; series ordered by ``seq``."""
     return pair_rides(taking_part(pings), ["seq"], F.col("seq"), carry=["seq"],

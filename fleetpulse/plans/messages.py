@@ -198,10 +198,15 @@ def distinct_vehicles_per_hour_approx(spark: SparkSession, base: str) -> DataFra
 
 
 def latest_positions_from_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Current fleet map: each vehicle's last valid ride and its speed."""
-    rides = message_rides(_messages(spark, base))
-    return (rides.filter(~F.col("has_next"))
-            .select("VehicleNumber", *RECORD_ID, "arrival_ts", "Lines", "Brigade", "Lon", "Lat", "Time", "Speed"))
+    """Current fleet map: each vehicle's last valid ride and its speed.
+
+    Only each vehicle's last two rides matter, so they are found by aggregations combined before
+    the shuffle instead of sorting every ride into its series. Landing copies of a record are
+    identical and share its arrival order, so they need no deduplication shuffle here."""
+    decoded = decode_once(_messages(spark, base))
+    rides = motion.taking_part(decoded.filter(F.col("status") == VALID).drop("status", "reason", "value"))
+    return motion.last_rides(rides, ARRIVAL_ORDER,
+                             ["VehicleNumber", *RECORD_ID, "arrival_ts", "Lines", "Brigade", "Lon", "Lat", "Time"])
 
 
 def speed_rows_from_messages(messages: DataFrame) -> DataFrame:

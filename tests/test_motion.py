@@ -134,3 +134,32 @@ def test_write_time_is_one_value_per_run(spark, sf001):
     from fleetpulse.plans import pings as plans
     times = plans.write_time(spark, sf001).select("Time").distinct().collect()
     assert len(times) == 1 and times[0]["Time"] is not None
+
+
+def test_last_rides_equal_the_last_rows_of_the_full_pairing(spark):
+    """The two-aggregation shortcut gives each vehicle's held-back row and speed, including a
+    vehicle seen once (1.234), a repeated fix (NaN) and a stale fix (negative speed)."""
+    pings = trace_pings(spark).unionByName(spark.createDataFrame(
+        [(900, 1, "4", 21.0, "lone", "2021-03-01 12:00:00", 52.0, "1", None)], PINGS
+    ).withColumn("arrival_ts", F.timestamp_seconds(F.lit(1614600000))))
+    full = motion.ping_rides(pings)
+    expected = {r["VehicleNumber"]: (r["seq"], r["Speed"]) for r in full.filter(~F.col("has_next")).collect()}
+    got = {r["VehicleNumber"]: (r["seq"], r["Speed"])
+           for r in motion.last_rides(motion.taking_part(pings), ["seq"], ["VehicleNumber", "seq"]).collect()}
+    assert set(got) == set(expected) and got["lone"] == (900, 1.234)
+    for vehicle, (seq, speed) in expected.items():
+        assert got[vehicle][0] == seq
+        assert got[vehicle][1] == speed or (math.isnan(speed) and math.isnan(got[vehicle][1])), vehicle
+
+
+def test_last_rides_of_the_topics_match_the_full_pairing(spark, sf001):
+    from fleetpulse.plans import messages as plans
+    from fleetpulse.sources.tables import read_table
+    decoded = plans.decode_once(read_table(spark, sf001, "messages"))
+    columns = ["VehicleNumber", "topic", "partition", "offset", "Lat", "Lon", "Time"]
+    full = plans.decoded_rides(decoded).filter(~F.col("has_next")).select(*columns, "Speed")
+    short = motion.last_rides(plans._rides_of(decoded), plans.ARRIVAL_ORDER, columns)
+    from tests.compare import assert_same_rows, from_arrow
+    expected = from_arrow(full.toArrow())
+    assert len(expected) > 0
+    assert_same_rows(from_arrow(short.toArrow()), expected, ["topic", "partition", "offset"])
