@@ -47,8 +47,13 @@ def segment_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_state(spark: SparkSession, base: str) -> DataFrame:
-    """Each vehicle's last-arrived ping with its speed."""
-    return motion.latest_state(_rides(spark, base))
+    """Each vehicle's last-arrived ping with its speed.
+
+    Only each vehicle's last two pings matter, so they are found by aggregations combined before
+    the shuffle instead of sorting every ping into its series; the rows are those
+    :func:`delayed_emit` holds back."""
+    pings = motion.taking_part(read_table(spark, base, "pings"))
+    return motion.last_rides(pings, ["seq"], [c for c in motion.RIDE_OUTPUT if c != "Speed"])
 
 
 def haversine_m(spark: SparkSession, base: str) -> DataFrame:
