@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetpulse.functions.codes import numeric_code as to_number
+from fleetpulse.functions.fixtime import fix_millis
 from fleetpulse.functions.fixtime import parse_fix_time as fix_time_of
 from fleetpulse.functions.ids import row_id as make_row_id
 from fleetpulse.operators import motion, reports
@@ -243,11 +244,22 @@ def _state_rows(last: DataFrame) -> DataFrame:
 
 
 def merged_state(spark: SparkSession, base: str) -> DataFrame:
-    """The new per-vehicle state: saved rows advanced by the new pings (lazy)."""
+    """The new per-vehicle state: saved rows advanced by the new pings (lazy).
+
+    Each saved row is ping 0 of its vehicle; only the vehicle's last two pings decide its new
+    row, so they are found by aggregation instead of pairing every ping. A saved row that stays
+    last keeps its saved ``Speed``."""
     pings = read_table(spark, base, "pings")
     state = read_table(spark, base, "vehicle_state")
-    rides = motion.rides_from_saved_state(pings, state)
-    return _state_rows(rides.filter(~F.col("has_next")))
+    new = motion.taking_part(pings).withColumn("saved", F.lit(False))
+    old = (state.withColumn("fix_ms", fix_millis(fix_time_of(F.col("Time"))))
+           .withColumn("saved", F.lit(True)))
+    columns = [f.name for f in VEHICLE_STATE.fields if f.name != "Speed"]
+    both = (new.select(*columns, "fix_ms", "saved", F.lit(None).cast("double").alias("saved_speed"))
+            .unionByName(old.select(*columns, "fix_ms", "saved", F.col("Speed").alias("saved_speed"))))
+    last = motion.last_rides(both, ["seq"], [*columns, "saved", "saved_speed"])
+    return _state_rows(last.withColumn(
+        "Speed", F.when(F.col("saved"), F.col("saved_speed")).otherwise(F.col("Speed"))))
 
 
 def latest_state_upsert(spark: SparkSession, base: str) -> DataFrame:
