@@ -34,3 +34,14 @@ def test_split_vehicles_join_a_broadcast_list_of_hot_keys(spark, sf001):
     plan = physical(motion.ping_rides(read_table(spark, sf001, "pings"), rows_per_block=100))
     assert "BroadcastHashJoin" in plan
     assert plan.count("Exchange hashpartitioning(VehicleNumber") >= 1
+
+
+def test_latest_positions_shuffle_only_partial_aggregates(spark, sf001):
+    plan = physical(messages.latest_positions_from_messages(spark, sf001))
+    # No ride is shuffled by record id or sorted into a series: every exchange by vehicle sits
+    # above a partial aggregate, and the last keys join back by broadcast.
+    assert "Exchange hashpartitioning(topic" not in plan
+    assert "Window" not in plan
+    assert plan.count("Exchange hashpartitioning(VehicleNumber") == plan.count("partial_max")
+    assert "BroadcastHashJoin" in plan
+    assert not any(node in plan for node in PYTHON_NODES)
