@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from fleetpulse.plans import messages, pings
 from fleetpulse.operators import motion
 from fleetpulse.sources.tables import read_table
@@ -45,3 +47,16 @@ def test_latest_positions_shuffle_only_partial_aggregates(spark, sf001):
     assert plan.count("Exchange hashpartitioning(VehicleNumber") == plan.count("partial_max")
     assert "BroadcastHashJoin" in plan
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_resumed_speed_plan_broadcasts_the_state_and_shuffles_rides_once_by_vehicle(spark, sf001):
+    decoded = messages.decode_once(read_table(spark, sf001, "messages"))
+    rides = messages.resumed_rides(decoded, read_table(spark, sf001, "vehicle_state"),
+                                   read_table(spark, sf001, "vehicle_kinds"))
+    plan = physical(rides)
+    # Copies collapse before the record-id exchange; the narrow state and the kinds join by
+    # broadcast; one exchange by vehicle feeds the pairing window.
+    assert plan.count("Exchange hashpartitioning(VehicleNumber") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(topic#\d+, partition#\d+, offset#\d+L", plan)) == 1
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert not any(node in plan for node in PYTHON_NODES)
