@@ -5,20 +5,19 @@ places of the signature by its own random order and bids in that order, so that
 other and vary less than independent ones, and bidding stops once no place can change. Bands of the signature
 bring similar classes together; what is reported has been confirmed on the full sets.
 
-A large group of near copies isn't compared pair by pair. In each band its members are first held against the
-member that shares most with all others. Only members that are still in different components after that are
-compared with each other.
+A large group of near copies isn't compared pair by pair. In each band its members are held against the member
+that shares most with all others, the hub. Only members that are still in different components after that are
+compared with each other, and only if their distances from the hub and a finer signature allow them to be similar.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetpulse.llm.batches import ascii_words, bounds_of, mix, shingle_hashes, text_slices
 from fleetpulse.llm.components import components
@@ -30,6 +29,9 @@ SIMILAR = 75
 #: Bands and places in each. A pair at the threshold shares no band once in 200,000 cases.
 BANDS, ROWS = 32, 4
 PLACES = BANDS * ROWS
+#: Places of the finer signature by which similar sets are told from nearly similar ones; one bit is kept of
+#: each. So many standard errors below the threshold, a pair isn't compared any more.
+FINE_PLACES, ERRORS = 1024, 4.5
 
 
 def document_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,23 +42,23 @@ def document_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets) if sets else hashes, bounds_of(np.fromiter(map(len, sets), np.int64, len(sets)))
 
 
-def superminhash(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def superminhash(hashes: np.ndarray, bounds: np.ndarray, places: int = PLACES) -> np.ndarray:
     """[set, place]: signatures; places of two sets agree with the probability of their similarity."""
     sets = len(bounds) - 1
-    least = np.full((sets, PLACES), np.iinfo(np.uint64).max)
+    least = np.full((sets, places), np.iinfo(np.uint64).max)
     owner = np.repeat(np.arange(sets), np.diff(bounds))
     drawn: list[np.ndarray] = []
-    for level in range(PLACES):
+    for level in range(places):
         bid = mix(hashes + np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64))
         # The next place in the shingle's own order: one Fisher-Yates step, its swaps traced backwards.
-        pick = (level + (bid & np.uint64(0xFFFF)) % np.uint64(PLACES - level)).astype(np.int16)
+        pick = (level + (bid & np.uint64(0xFFFFFFFF)) % np.uint64(places - level)).astype(np.int16)
         place = pick.copy()
         for earlier in range(level - 1, -1, -1):
             place[place == drawn[earlier]] = earlier
         drawn.append(pick)
-        np.minimum.at(least.reshape(-1), owner * PLACES + place, (bid >> np.uint64(8)) | np.uint64(level << 56))
+        np.minimum.at(least.reshape(-1), owner * places + place, (bid >> np.uint64(10)) | np.uint64(level << 54))
         # Later levels bid more: a set is done when all its places are taken at this level or before.
-        open_ = (least >> np.uint64(56)).max(1) > level
+        open_ = (least >> np.uint64(54)).max(1) > level
         stay = open_[owner]
         if not stay.any():
             break
@@ -92,27 +94,41 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_slices(batches):
         hashes, bounds = document_shingles(texts)
+        bits = np.packbits((superminhash(hashes, bounds, FINE_PLACES) >> np.uint64(7) & np.uint64(1)).astype(bool), axis=1)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))],
-            ["id", "shingles"])
+            [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64))),
+             pa.FixedSizeListArray.from_arrays(pa.array(bits.view(np.int64).reshape(-1)), FINE_PLACES // 64).cast(pa.list_(pa.int64()))],
+            ["id", "shingles", "bits"])
 
 
-def _similar(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
+        shared, union = [], []
         for one, two in zip(batch.column("left"), batch.column("right"), strict=True):
             both = np.sort(np.concatenate((one.values.to_numpy(), two.values.to_numpy())))
-            shared = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * shared >= percent * (len(both) - shared))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            shared.append(int((both[1:] == both[:-1]).sum()))
+            union.append(len(both) - shared[-1])
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()),
+                                          pa.array(union, pa.int64())], ["a", "b", "shared", "total"])
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with how many shingles their full sets share, and how many they have in total."""
     left = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
     both = left.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
     return materialize(both.select("a", "b", "left", "right").mapInArrow(
-        partial(_similar, percent), "a bigint, b bigint"), "links")
+        _overlap, "a bigint, b bigint, shared bigint, total bigint"), "compared")
+
+
+def different_bits(one: str, two: str) -> Column:
+    return sum((F.bit_count(F.col(one)[i].bitwiseXOR(F.col(two)[i])) for i in range(1, FINE_PLACES // 64)),
+               F.bit_count(F.col(one)[0].bitwiseXOR(F.col(two)[0])))
+
+
+def most_different(percent: int) -> int:
+    """Bits of the fine signature in which two similar sets differ at most: half of the places that differ."""
+    expected = (1 - percent / 100) / 2
+    return int(FINE_PLACES * expected + ERRORS * (FINE_PLACES * expected * (1 - expected)) ** 0.5) + 1
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = SIMILAR) -> DataFrame:
@@ -134,30 +150,37 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILAR) -> DataFrame:
     shared = materialize(members.join(sizes, "band"), "bands")
     fame = shared.groupBy("id").agg(F.sum("count").alias("fame"))
     hubs = shared.join(fame, "id").groupBy("band").agg(F.max(F.struct("fame", "id"))["id"].alias("hub"))
-    pairs = materialize(shared.join(hubs, "band").where("id != hub").groupBy(
-        F.col("id").alias("a"), F.col("hub").alias("b")).count(), "pairs")
-
-    # Each class is held against the hub with which it shares most bands, then against its other hubs where
-    # that has not joined them, and at last against all others that share a band and are still apart.
+    held = materialize(shared.join(hubs, "band").select("band", "id", "hub"), "held")
     wanted = shared.select(F.col("id").alias("doc_id")).distinct()
-    sets = materialize(texts.join(wanted, "doc_id").mapInArrow(_sets, "id bigint, shingles array<bigint>"), "sets")
-    first = pairs.groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
-    links = confirm(first, sets, percent)
-    groups = components(links)
-    rest = apart(pairs.select("a", "b").join(first, ["a", "b"], "left_anti"), groups)
-    links = links.union(confirm(rest, sets, percent))
+    sets = materialize(texts.join(wanted, "doc_id").mapInArrow(_sets, "id bigint, shingles array<bigint>, bits array<bigint>"), "sets")
+    near = F.expr(f"100 * shared >= {percent} * total")
+    to_hub = compare(held.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), sets)
+    links = to_hub.where(near).select("a", "b")
     groups = components(links)
 
-    grouped = shared.select("band", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component"))
+    # What is still apart in a band is compared if it can be similar: by the triangle inequality, the distances
+    # (1 - similarity) of two similar sets from the hub differ by no more than the two are apart.
+    reach = 1 - percent / 100
+    distance = F.when(F.col("id") == F.col("hub"), 0.0).otherwise(1 - F.col("shared") / F.col("total"))
+    grouped = held.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                         F.count("*").alias("n")).where("low != high and n > 2").select("band")
-    open_ = materialize(grouped.join(mixed, "band"), "open")
-    other = open_.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
-    late = open_.withColumnRenamed("id", "a").join(other, "band").where("a < b and component != other").select("a", "b").distinct()
-    tried = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = links.union(confirm(late.join(tried, ["a", "b"], "left_anti"), sets, percent))
-    groups = components(links)
+    open_ = grouped.join(mixed, "band").join(to_hub.withColumnsRenamed({"a": "id", "b": "hub"}), ["id", "hub"], "left").select(
+        "band", "id", "component", distance.alias("distance"))
+    bands = open_.groupBy("id").agg(F.collect_set("band").alias("bands"))
+    open_ = materialize(open_.join(bands, "id").join(sets.select("id", "bits"), "id").withColumn(
+        "ring", F.floor(F.col("distance") / reach)), "open")
+    names = ("id", "component", "distance", "bands", "bits")
+    one = open_.withColumnsRenamed({n: f"{n}_a" for n in names}).withColumn("ring", F.explode(F.array(F.col("ring"), F.col("ring") + 1)))
+    two = open_.withColumnsRenamed({n: f"{n}_b" for n in names})
+    late = one.join(two, ["band", "ring"]).where(
+        (F.col("component_a") != F.col("component_b")) & (F.abs(F.col("distance_a") - F.col("distance_b")) <= reach + 1e-9)
+        & (different_bits("bits_a", "bits_b") <= most_different(percent))
+        & (F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band"))  # each pair in one band only
+    ).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+    tried = to_hub.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    late = late.join(tried, ["a", "b"], "left_anti")
+    groups = components(links.union(compare(late, sets).where(near).select("a", "b")))
 
     found = classes.select(*same, F.col("id").alias("node")).join(groups, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component"))
@@ -166,14 +189,6 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILAR) -> DataFrame:
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are in different components so far."""
-    one = groups.select(F.col("node").alias("a"), F.col("component").alias("of_a"))
-    two = groups.select(F.col("node").alias("b"), F.col("component").alias("of_b"))
-    return pairs.join(one, "a", "left").join(two, "b", "left").where(
-        F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-
-
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILAR) -> DataFrame:
     """``docs`` with one row for each group of near duplicates, that of the smallest doc_id.
 
