@@ -61,7 +61,8 @@ class Graph:
         self._link(level, new, np.take_along_axis(found, top, 1), np.take_along_axis(near, top, 1), LINKS)
         links = self.levels[level][new]
         source, column = np.nonzero(links >= 0)
-        self._link_back(level, links[source, column], new[source])
+        if len(source):
+            self._link_back(level, links[source, column], new[source])
 
     def _link(self, level: int, nodes: np.ndarray, found: np.ndarray, near: np.ndarray, keep: int) -> None:
         among = np.einsum("ncd,nkd->nck", v := self.vectors[found], v)

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from fleetpulse.llm.batches import Words, ascii_words, mix, sum_runs, text_slices
 
-#: The classifier is fitted to about so many documents of each language, chosen by a hash of their text,
-#: and to so many of a language's most frequent words in them. Everything that is scored is scored whole.
-TRAIN_DOCUMENTS, TRAIN_WORDS = 400, 20_000
+#: The classifier is fitted to about so many documents of each language, drawn at random,
+#: and to so many of a language's most frequent words in them of at most so many letters. Everything that is
+#: scored is scored whole.
+TRAIN_DOCUMENTS, TRAIN_WORDS, TRAIN_LETTERS = 400, 20_000, 32
 ROUNDS, SMOOTHING = 4, 0.1
 #: Longest piece that is looked up, in characters with the mark of a word's start.
 LONGEST = 8
@@ -219,7 +220,7 @@ def train_language_model(labelled: DataFrame, vocabulary: str) -> LanguageModel
 
     sample = rows.sampleBy("lang", {x: min(1.0, TRAIN_DOCUMENTS / n) for x, n in sizes.items()}, seed=7)
     counted = sample.mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    frequent = counted.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
+    frequent = counted.where(F.length("word") <= TRAIN_LETTERS).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
     fitted = frequent.where(F.col("rank") <= TRAIN_WORDS).groupBy("lang").applyInArrow(fit, "lang string, probs array<double>")
     found = sorted(fitted.collect(), key=lambda r: r["lang"])
     if not found:
