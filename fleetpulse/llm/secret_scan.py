@@ -83,8 +83,8 @@ def _varied(text: Column) -> Column:
     return F.when(bits.isNull() | text.rlike(ALLOWED), F.lit(False)).otherwise(window_entropy(text) >= bits)
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``secrets``: array of (start, rank, end, kind), in order.
+def find_secrets(docs: DataFrame, name: str = "secrets") -> DataFrame:
+    """``docs`` with a column ``name``: array of (start, rank, end, kind), in order.
 
     Places count characters from 0, the end excluded. Kinds are those of KINDS, then ``entropy`` for other
     strings, given only where no known form overlaps. A null text has none.
@@ -103,23 +103,25 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     others = spans(F.filter(_matches(text, CANDIDATE), lambda m: _varied(m["text"])), "entropy")
     free = lambda found: F.filter(found["others"], lambda o: ~F.exists(
         found["known"], lambda k: (k["start"] < o["end"]) & (o["start"] < k["end"])))
-    return docs.withColumn("secrets", _with(F.struct(known.alias("known"), others.alias("others")),
+    return docs.withColumn(name, _with(F.struct(known.alias("known"), others.alias("others")),
                                             lambda found: F.array_sort(F.concat(found["known"], free(found)))))
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with MASK in place of every secret in ``text``; texts without one, null ones among them, stay."""
-    text = F.col("text")
+    text, name = F.col("text"), "secrets"
+    while name in docs.columns:
+        name += "_"
 
     def cut(state: Column, s: Column) -> Column:
         here = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(MASK))
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
                         F.when(s["start"] >= state["at"], here).otherwise(state["out"]).alias("out"))
 
-    masked = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
+    masked = F.aggregate(name, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
                          lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
-    found = find_secrets(docs)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(text)).select(docs.columns)
+    found = find_secrets(docs, name)
+    return found.withColumn("text", F.when(F.size(name) > 0, masked).otherwise(text)).select(docs.columns)
 
 
 def of_kind(spans: Column, kind: str) -> Column:
