@@ -1,7 +1,7 @@
 """Output tables written so that a rerun or a replayed batch leaves them unchanged.
 
-File tables are written per batch into ``batch=<id>`` partitions with dynamic partition
-overwrite: writing a batch again replaces exactly its own rows. Row ids are derived from the
+File tables are written per batch into ``batch=<id>`` folders: writing a batch again replaces
+exactly its own rows, also when it has none any more. Row ids are derived from the
 rows, so a replay writes the same ids. Cassandra inserts are upserts on the primary key, which
 makes the derived ``Uuid`` idempotent there too. Kafka appends are at-least-once; consumers
 deduplicate by (topic, partition, offset) as :func:`fleetpulse.sources.messages.distinct_records`
@@ -19,12 +19,10 @@ def write_batch(df: DataFrame, path: str, batch_id: str | int, partition_by: lis
                 fmt: str = "parquet") -> None:
     """Write ``df`` as batch ``batch_id`` of the table at ``path``, replacing that batch if it was
     written before and leaving every other batch untouched."""
-    (df.withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN, *(partition_by or []))
-     .format(fmt)
-     .save(path))
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:

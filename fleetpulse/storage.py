@@ -9,7 +9,6 @@ library never deletes a path it did not create in the same run.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,23 +17,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
-
-    On a cluster it must be configured. A single-machine session (``local[...]`` master), whose
-    executors all share one disk, gets a fresh scratch folder when none is set.
-    """
+    """The cluster's shared checkpoint folder; without one, a folder in the warehouse, which every
+    executor reaches as well."""
     context = _context(spark)
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or (context.getCheckpointDir() if context else None)
-    if not configured and context is not None and context.master.startswith("local"):
-        configured = tempfile.mkdtemp(prefix="fleetpulse-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    if configured:
-        if context is not None and not context.getCheckpointDir():
-            context.setCheckpointDir(configured)
-        return configured
-    raise RuntimeError(
-        f"{CHECKPOINT_CONF} is not set: name a folder that every executor can reach "
-        "(for example on HDFS or object storage)")
+    configured = (spark.conf.get(CHECKPOINT_CONF, None) or (context.getCheckpointDir() if context else None)
+                  or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints"))
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
+    return configured
 
 
 def _context(spark: SparkSession):

@@ -27,8 +27,6 @@ from fleetpulse.sources.messages import RECORD_ID
 from fleetpulse.streaming.pairing import arrival_order_key, pair_stream
 
 POLL_TRIGGER = {"processingTime": "10 seconds"}
-# How late a landing replay of a record may arrive and still be recognised as a copy.
-REPLAY_HORIZON = "1 day"
 
 
 def start_sink(stream: DataFrame, path: str | None, checkpoint: str, trigger: dict | None = None,
@@ -65,12 +63,10 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
 
 
 def rejects_stream(messages: DataFrame) -> DataFrame:
-    """Rejected records with their reason, each record once (copies within the replay horizon
-    dropped with bounded state)."""
+    """Rejected records with their reason, each record once. The state keeps the ids of rejected
+    records for good: a time limit would drop new records of a partition that lags behind."""
     rejected = decoded_stream(messages).filter(F.col("status") == REJECTED)
-    return (rejected.withWatermark("arrival_ts", REPLAY_HORIZON)
-            .dropDuplicatesWithinWatermark(RECORD_ID)
-            .select(*RECORD_ID, "value", "reason"))
+    return rejected.dropDuplicates(RECORD_ID).select(*RECORD_ID, "value", "reason")
 
 
 def valid_stream(messages: DataFrame) -> DataFrame:
@@ -103,9 +99,9 @@ def start_quarantine(messages: DataFrame, out: str, checkpoint: str, trigger: di
 
 
 def position_stream(messages: DataFrame) -> DataFrame:
-    """Valid raw pings shaped for the position table, each record once."""
-    valid = (valid_stream(messages).withWatermark("arrival_ts", REPLAY_HORIZON)
-             .dropDuplicatesWithinWatermark(RECORD_ID))
+    """Valid raw pings shaped for the position table, each record once. The state keeps one record
+    id for each archived ping; on a large topic, keep it in the RocksDB state store."""
+    valid = valid_stream(messages).dropDuplicates(RECORD_ID)
     return position_rows(valid, identity=RECORD_ID, extra=RECORD_ID)
 
 
@@ -197,8 +193,9 @@ def tumbling_panes_stream(pings: DataFrame, lateness: str = "1 hour", width: str
 # --- snapshots -------------------------------------------------------------------------------
 
 def distinct_snapshot_stream(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot once, even when its file landed twice within the replay horizon."""
-    return snapshots.withWatermark("fetched_at", REPLAY_HORIZON).dropDuplicatesWithinWatermark(["snapshot_id"])
+    """Each snapshot once, even when its file landed twice. The state is one short id per file, and
+    files may come in any order of time."""
+    return snapshots.dropDuplicates(["snapshot_id"])
 
 
 def start_ingest(snapshots: DataFrame, kinds: DataFrame, out: str, checkpoint: str,

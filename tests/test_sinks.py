@@ -45,3 +45,11 @@ def test_message_sink_keeps_each_key_in_seq_order(spark, sf001):
         t = pq.read_table(path, columns=["key", "seq"]).to_pylist()
         pairs = [(r["key"], r["seq"]) for r in t]
         assert pairs == sorted(pairs)
+
+
+def test_a_batch_without_rows_clears_its_old_ones_and_can_be_read(spark, scratch):
+    rows = spark.range(4).withColumn("name", F.lit("x"))
+    write_batch(rows, scratch, 1)
+    write_batch(rows.limit(0), scratch, 1)
+    assert read_batches(spark, scratch).columns == ["id", "name"]
+    assert read_batches(spark, scratch).isEmpty()
