@@ -24,7 +24,7 @@ from fleetpulse.operators.shaping import position_rows, speed_rows
 from fleetpulse.operators.snapshot import kept_elements, rejected_elements, snapshot_elements
 from fleetpulse.sinks.tables import BATCH_COLUMN, write_batch, write_cassandra
 from fleetpulse.sources.messages import RECORD_ID
-from fleetpulse.streaming.pairing import arrival_order_key, pair_stream
+from fleetpulse.streaming.pairing import Replays, arrival_order_key, pair_stream
 
 POLL_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -78,7 +78,7 @@ def valid_stream(messages: DataFrame) -> DataFrame:
 def message_speed_stream(messages: DataFrame) -> DataFrame:
     """Speed-table rows from streamed records: each ride is released in the micro-batch that
     holds its vehicle's next valid ride."""
-    rides = pair_stream(valid_stream(messages), arrival_order_key(), delayed=True)
+    rides = pair_stream(valid_stream(messages), arrival_order_key(), delayed=True, replays=Replays.BY_OFFSET)
     return speed_rows(rides, identity=RECORD_ID, extra=RECORD_ID)
 
 
@@ -218,7 +218,7 @@ def start_snapshot_speed(snapshots: DataFrame, out: str, checkpoint: str, trigge
     distinct = distinct_snapshot_stream(snapshots)
     elements = snapshot_elements(distinct, dedupe=False)
     kept = motion.taking_part(kept_elements(elements))
-    rides = pair_stream(kept, ["snapshot_id", "pos"], delayed=True)
+    rides = pair_stream(kept, ["snapshot_id", "pos"], delayed=True, replays=Replays.NONE)
     speed = speed_rows(rides, identity=["snapshot_id", "pos"], extra=["snapshot_id", "pos"])
     return [
         start_sink(speed, f"{out}/speed", f"{checkpoint}/speed", trigger),

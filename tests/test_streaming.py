@@ -6,10 +6,11 @@ import glob
 import math
 import os
 import shutil
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from fleetpulse.schemas import PINGS
+from fleetpulse.schemas import MESSAGES, PINGS
 from fleetpulse.sinks.tables import read_batches
 from fleetpulse.streaming import jobs
 from tests.test_motion import trace_pings
@@ -141,3 +142,24 @@ def test_stream_result_does_not_depend_on_the_split(spark, tmp_path):
         assert set(got) == set(expected), (seed, bounds)
         for seq, speed in expected.items():
             assert (math.isnan(speed) and math.isnan(got[seq])) or got[seq] == speed, (seed, seq)
+
+
+def test_late_records_are_paired_and_repeated_ones_are_not(spark, scratch):
+    """Made-up records of one vehicle. Offset 4 has an earlier broker time than offset 3."""
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    batches = [[(1, 1), (2, 2), (3, 9)], [(4, 5), (2, 2), (3, 9)], [(4, 5), (5, 6)], [(6, 10)]]
+    os.makedirs(landing)
+    for i, batch in enumerate(batches):
+        rows = [("t", 0, offset, None, '{"Lines":"1","Lon":21.0,"VehicleNumber":"7","Time":"2024-05-06 07:00:0%d","Lat":52.%d,"Brigade":"1"}'
+                 % (offset, offset), datetime(2024, 5, 6, 5, 0, second)) for offset, second in batch]
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.parquet(f"{scratch}/staging-{i}")
+        (part,) = glob.glob(f"{scratch}/staging-{i}/part-*.parquet")
+        shutil.copy(part, f"{landing}/{i}.parquet")
+        os.utime(f"{landing}/{i}.parquet", (1_600_000_000 + i,) * 2)
+    stream = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", 1).parquet(landing)
+    for query in jobs.start_speed_job(stream, out, ckpt, DRAIN):
+        query.awaitTermination()
+    speeds = {r["offset"]: r["Speed"] for r in read_batches(spark, f"{out}/speed").collect()}
+    assert sorted(speeds) == [1, 2, 3, 4, 5]
+    assert speeds[1] == 1.234 and all(speeds[o] > 1000 for o in (2, 3, 4, 5))  # a tenth of a degree in a second
+    assert read_batches(spark, f"{out}/rejects").count() == 0
