@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetpulse.functions.fixtime import parse_fix_time
-from fleetpulse.schemas import DEFAULT_MESSAGE_SPEED
+from fleetpulse.schemas import DEFAULT_MESSAGE_SPEED, PING_FIELDS
 
 SKIPPED = "skipped"
 REJECTED = "rejected"
@@ -22,6 +22,11 @@ MISSING_FIELD = "missing_field"
 BAD_TYPE = "bad_type"
 BAD_TIME = "bad_time"
 
+# The fields a ping may have, each kept with its JSON type.
+_ANY_FIELDS = "struct<" + ",".join(f"{n}:variant" for n in (*PING_FIELDS, "Speed", "result")) + ">"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NUMERIC_LINES = r'"Lines"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -30,6 +35,12 @@ def is_skipped(value: Column) -> Column:
     return value.isNull() | value.rlike(r"^\s*$") | (value == F.lit("null"))
 
 
+def without_repeated_names(text: Column) -> Column:
+    """A JSON object that repeats a field name, as a VARIANT with the fields of a ping and the last
+    value of each. The VARIANT parser itself refuses such a text as a whole."""
+    return F.try_parse_json(F.to_json(F.from_json(text, _ANY_FIELDS, _STRICT)))
+
+
 def with_json_object(df: DataFrame, value_col: str, alias: str) -> DataFrame:
     """Add ``alias``: the text column as a VARIANT object when it is exactly one well-formed JSON
     object, else NULL.
@@ -37,19 +48,25 @@ def with_json_object(df: DataFrame, value_col: str, alias: str) -> DataFrame:
     The parser stops after the first complete value, so the text is parsed inside an array
     closed by its own MD5 digest: trailing text either fails the parse or ends the array before
     the digest, which the check then misses. The parse is a column of its own so the optimizer
-    keeps one parse per row.
+    keeps one parse per row. Only texts that fail it are parsed again, in case they just repeat a
+    field name.
     """
     value = F.col(value_col)
     with_digest = df.withColumn("_digest", F.md5(value))
     digest = F.col("_digest")
-    parsed = with_digest.withColumn(
-        "_wrapped", F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]'))))
+    in_array = F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]'))
+    parsed = with_digest.withColumn("_wrapped", F.try_parse_json(in_array))
     wrapped = F.col("_wrapped")
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     complete = ((F.try_variant_get(wrapped, "$[1]", "string") == digest)
                 & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
     is_object = F.schema_of_variant(first).startswith("OBJECT<")
-    return parsed.withColumn(alias, F.when(complete & is_object, first)).drop("_wrapped", "_digest")
+    texts = F.from_json(in_array, "array<string>", _STRICT)
+    repeats_names = (wrapped.isNull() & value.rlike(r"^\s*\{") & (F.size(texts) == 2)
+                     & (F.get(texts, F.lit(1)) == digest))
+    return (parsed.withColumn(alias, F.when(complete & is_object, first)
+                              .when(repeats_names, without_repeated_names(value)))
+            .drop("_wrapped", "_digest"))
 
 
 def _field_type(obj: Column, name: str) -> Column:
@@ -75,11 +92,21 @@ def _fenced(df: DataFrame, column: str) -> DataFrame:
             .drop(hidden))
 
 
-def bind_ping(df: DataFrame, obj: str, skipped: Column | None = None) -> DataFrame:
+def _lines_text(obj: Column, is_number: Column, text: Column | None) -> Column:
+    """The route code; a numeric one as it is written in ``text``, where that is known."""
+    lines = F.try_variant_get(obj, "$.Lines", "string")
+    if text is None:
+        return lines
+    written = F.regexp_extract_all(text, F.lit(_NUMERIC_LINES))
+    return F.when(is_number & (F.size(written) == 1), F.get(written, F.lit(0))).otherwise(lines)
+
+
+def bind_ping(df: DataFrame, obj: str, skipped: Column | None = None, text: Column | None = None) -> DataFrame:
     """Add ``status``, ``reason`` and the bound ride fields for the VARIANT column ``obj``.
 
-    ``obj`` is NULL when the text was not one JSON object; it is dropped from the output. Ride fields are ``Lines`` (a numeric
-    route code becomes its text), ``Lon``, ``VehicleNumber`` (exactly as sent), ``Time`` (the GPS
+    ``obj`` is NULL when the text was not one JSON object; it is dropped from the output. ``text`` is
+    the JSON text itself, where there is one. Ride fields are ``Lines`` (a numeric route code becomes
+    its text), ``Lon``, ``VehicleNumber`` (exactly as sent), ``Time`` (the GPS
     time string), ``Lat``, ``Brigade`` and ``Speed`` (the numeric Speed field, else 1.11); they
     are NULL unless the status is valid.
     """
@@ -116,7 +143,7 @@ def bind_ping(df: DataFrame, obj: str, skipped: Column | None = None) -> DataFra
         *[c for c in df.columns if c != obj],
         "status",
         "reason",
-        F.when(ok, F.try_variant_get(o, "$.Lines", "string")).alias("Lines"),
+        F.when(ok, _lines_text(o, _is_number(t("Lines")), text)).alias("Lines"),
         F.when(ok, F.try_variant_get(o, "$.Lon", "double")).alias("Lon"),
         F.when(ok, F.try_variant_get(o, "$.VehicleNumber", "string")).alias("VehicleNumber"),
         F.when(ok, F.col("_time")).alias("Time"),
@@ -129,7 +156,7 @@ def bind_ping(df: DataFrame, obj: str, skipped: Column | None = None) -> DataFra
 def classify_values(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Classify message texts as skipped, rejected (with a reason) or valid rides."""
     value = F.col(value_col)
-    return bind_ping(with_json_object(df, value_col, "_obj"), "_obj", is_skipped(value))
+    return bind_ping(with_json_object(df, value_col, "_obj"), "_obj", is_skipped(value), value)
 
 
 def parse_flags(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from fleetpulse.operators.decode import REJECTED, VALID, bind_ping, with_json_object
+from fleetpulse.operators.decode import REJECTED, VALID, bind_ping, with_json_object, without_repeated_names
 from fleetpulse.schemas import VEHICLE_TYPES
 
 NO_RESULT = "no_result"
@@ -30,11 +30,16 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def _with_result_array(snapshots: DataFrame) -> DataFrame:
     """Add ``_result``: the body's ``result`` as an array of VARIANT elements, NULL when the body
-    is not one JSON object whose result is an array."""
+    is not one JSON object whose result is an array. When an element repeats a field name, the elements
+    are parsed one by one."""
     parsed = with_json_object(snapshots, "body", "_body")
     result = F.try_variant_get(F.col("_body"), "$.result", "variant")
     is_array = F.coalesce(F.schema_of_variant(result).startswith("ARRAY<"), F.lit(False))
-    return (parsed.withColumn("_result", F.when(is_array, F.try_variant_get(F.col("_body"), "$.result", "array<variant>")))
+    texts = F.from_json("body", "result array<string>")["result"]
+    one_by_one = F.transform(texts, lambda e: F.coalesce(
+        F.try_parse_json(e), F.when(e.startswith("{"), without_repeated_names(e))))
+    return (parsed.withColumn("_result", F.when(is_array, F.try_variant_get(F.col("_body"), "$.result", "array<variant>"))
+                              .when(F.col("_body").isNotNull() & result.isNull(), one_by_one))
             .drop("_body"))
 
 
@@ -53,7 +58,7 @@ def snapshot_elements(snapshots: DataFrame, dedupe: bool = True) -> DataFrame:
     without one), pos, status, reason and the ride fields. A snapshot without a result array
     yields one rejected row with ``pos`` NULL and reason ``no_result``; an empty result array
     yields one row with status ``empty``, so the snapshot is still counted. ``dedupe=False`` skips
-    removing repeated landings (a stream removes them with a watermark).
+    removing repeated landings, for a caller that has removed them.
     """
     distinct = distinct_snapshots(snapshots) if dedupe else snapshots
     with_result = _with_result_array(distinct).select(

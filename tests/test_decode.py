@@ -140,3 +140,28 @@ def test_strict_codes_fail_on_a_non_numeric_code(spark):
     df = spark.createDataFrame([("010",), ("N01",)], "code string")
     with pytest.raises(PySparkException):
         df.select(strict_numeric_code(F.col("code"))).collect()
+
+
+# Made-up messages: a repeated field name, and route codes sent as numbers.
+REPEATED = '{"Lines":"17","Lon":21.0,"VehicleNumber":"9","Time":"2024-05-06 07:00:00","Lat":52.5,"Lat":52.0,"Brigade":"1"}'
+
+
+def test_a_repeated_field_name_keeps_the_ride(spark):
+    odd = REPEATED.replace('"Brigade":"1"', '"Brigade":"1","Note":{"a":1,"a":2}')
+    texts = spark.createDataFrame([(1, REPEATED), (2, odd), (3, REPEATED + "x"), (4, REPEATED + ",1")], "n int, value string")
+    found = {r["n"]: (r["reason"], r["Lat"]) for r in classify_values(texts).collect()}
+    assert found == {1: (None, 52.0), 2: (None, 52.0), 3: ("not_json", None), 4: ("not_json", None)}
+
+
+def test_a_repeated_field_name_in_a_snapshot_loses_no_ping(spark):
+    body = '{"result":[' + REPEATED + ',' + REPEATED.replace('"Lat":52.5,', '') + ',null,5]}'
+    snapshots = spark.createDataFrame([("a", 1, None, body)], "snapshot_id string, vehicle_type int, fetched_at timestamp, body string")
+    rows = snapshot_elements(snapshots).orderBy("pos").collect()
+    assert [(r["pos"], r["reason"], r["Lat"]) for r in rows] == [
+        (0, None, 52.0), (1, None, 52.0), (2, "not_json", None), (3, "not_json", None)]
+
+
+def test_a_numeric_route_code_keeps_its_text(spark):
+    codes = ["100.0", "1e2", "-0", "17.50", "17"]
+    texts = spark.createDataFrame([(REPEATED.replace('"Lat":52.5,', '').replace('"17"', c),) for c in codes], "value string")
+    assert sorted(r["Lines"] for r in classify_values(texts).collect()) == sorted(codes)
