@@ -21,7 +21,7 @@ def message_sink(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "message_sink")
     replace_partitions(ordered, out, ["topic"])
     replace_partitions(ordered, out, ["topic"])
-    return spark.read.parquet(out).select("topic", "key", "value", "seq")
+    return spark.read.schema(ordered.schema).parquet(out).select("topic", "key", "value", "seq")
 
 
 def speed_sink(spark: SparkSession, base: str) -> DataFrame:

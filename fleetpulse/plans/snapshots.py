@@ -82,7 +82,7 @@ def ingest_snapshots(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "ingest_snapshots")
     write_batch(quarantine, f"{out}/quarantine", "all")
     publish_messages(messages, f"{out}/topics")
-    return spark.read.parquet(f"{out}/topics").select(*MESSAGE_COLUMNS)
+    return spark.read.schema(messages.schema).parquet(f"{out}/topics").select(*MESSAGE_COLUMNS)
 
 
 def snapshot_rides(snapshots: DataFrame, rows_per_block: int | None = None,

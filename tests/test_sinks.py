@@ -7,7 +7,7 @@ import glob
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from fleetpulse.plans import pings, sinks
+from fleetpulse.plans import pings, sinks, snapshots
 from fleetpulse.sinks.tables import read_batches, write_batch
 
 
@@ -53,3 +53,12 @@ def test_a_batch_without_rows_clears_its_old_ones_and_can_be_read(spark, scratch
     write_batch(rows.limit(0), scratch, 1)
     assert read_batches(spark, scratch).columns == ["id", "name"]
     assert read_batches(spark, scratch).isEmpty()
+
+
+def test_jobs_with_nothing_to_return_return_no_rows(spark, sf0001, scratch):
+    for name in ("pings", "snapshots", "vehicle_kinds"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        (table if name == "vehicle_kinds" else table.limit(0)).write.parquet(f"{scratch}/{name}.parquet")
+    for query in (sinks.message_sink, sinks.speed_sink, sinks.position_sink, snapshots.ingest_snapshots,
+                  snapshots.snapshot_speed_table):
+        assert query(spark, scratch).count() == 0
