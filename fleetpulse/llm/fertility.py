@@ -1,8 +1,9 @@
 """Text quality by how public vocabularies cut it up.
 
 Ordinary prose gives a vocabulary long pieces, few raw bytes and a varied mix of pieces. Texts of symbols,
-capitals, word lists or one repeated word leave the range that their language has. Ranges are taken from
-all documents of the language; a few plain rules reject very short and very repetitive texts outright.
+capitals, word lists or one repeated word fall short of what their language has. Garbling only ever lowers
+these measures, so what is usual is read off the upper part of each language's distinct texts, where garbled
+ones don't reach even if they are half of all. A few plain rules reject very short and very repetitive texts.
 """
 
 from __future__ import annotations
@@ -23,10 +24,16 @@ from fleetpulse.storage import materialize
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 SYMBOLS = "[#*$%&|<>]"
-#: What ranges are taken of, and the least distance between median and quartile that counts as one step.
-MEASURES = {"chars_per_piece": 0.02, "byte_share": 0.01, "piece_entropy": 0.012}
-#: Steps outside the usual, over all measures, at which a text is rejected.
+MEASURES = ("chars_per_piece", "byte_share", "piece_entropy", "piece_variety")
+#: What texts are judged by: the sign that makes higher better, and the least and the most that counts as one step.
+STEPS = {"chars_per_piece": (1, 0.02, 0.2), "byte_share": (-1, 0.01, 0.1), "piece_variety": (1, 0.08, 0.5)}
+#: Steps short of the usual, over all measures, above which a text is rejected.
 MAX_STEPS = 7.0
+#: The least step is that of texts of so many words; shorter ones have a larger one, as chance spreads them more.
+STEP_WORDS = 600
+#: Where the vocabulary covers a language (less than this share of raw bytes), its prose is at least as varied as
+#: sixteen pieces used equally often, whatever most of its texts are like.
+COVERED, LEAST_VARIETY = 0.05, 4.0
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -79,8 +86,9 @@ def repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def piece_measures(words: Words, model: sentencepiece.SentencePieceProcessor) -> dict[str, np.ndarray]:
-    """Characters per piece, the share of pieces that are raw bytes, and the entropy of the pieces as a
-    share of what as many pieces could have."""
+    """Characters per piece, the share of pieces that are raw bytes, the entropy of the pieces as a share of
+    what as many pieces could have, and their variety: the bits of the chance that two of them are the same,
+    which doesn't depend on the text's length."""
     found = model.encode(words.distinct.to_pylist(), num_threads=1)
     sizes = np.fromiter(map(len, found), np.int64, len(found))
     pool = np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum()))
@@ -96,7 +104,9 @@ def piece_measures(words: Words, model: sentencepiece.SentencePieceProcessor) ->
     spread = np.bincount(doc, counts * np.log2(counts), minlength=len(n))
     some = np.maximum(n, 1)
     entropy = (np.log2(some) - spread / some) / np.log2(np.minimum(np.maximum(n, 2), model.vocab_size()))
-    return {"chars_per_piece": chars / some, "byte_share": raw / some, "piece_entropy": entropy}
+    same = np.bincount(doc, counts * (counts - 1.0), minlength=len(n)) / np.maximum(n * (n - 1.0), 1)
+    variety = -np.log2(np.maximum(same, 1 / model.vocab_size()))
+    return dict(zip(MEASURES, (chars / some, raw / some, entropy, variety), strict=True))
 
 
 def measure_documents(docs: DataFrame, vocabulary: str, name: str, with_text: bool) -> DataFrame:
@@ -122,35 +132,48 @@ def judge(docs: DataFrame, vocabulary: str, name: str, with_text: bool) -> DataF
     """Stored ``docs`` with their measures in ``name`` and the verdict: base_failed, steps and kept in ``name``_verdict.
 
     Rejected outright (base_failed): fewer than MIN_WORDS words, or more than MAX_REPEAT_PERCENT of them in
-    repeated three-word windows. All others are held against the quartiles of their language and length class
-    (powers of two words), which are sketched over all documents. ``steps`` sums how many quartile distances a
-    text has shorter pieces, more raw bytes and less varied pieces than the median text.
+    repeated three-word windows. All others are held against the other texts of their language, each distinct
+    one counted once. The distance between the upper quartile and the upper tenth, within the limits of STEPS,
+    is one step, and the usual lies one step under the quartile. ``steps`` sums how far a text has shorter
+    pieces, more raw bytes and less varied pieces than that.
     """
     measured = materialize(measure_documents(docs, vocabulary, name, with_text), "fertility")
     n_words, repeated = F.col(f"{name}.n_words"), F.col(f"{name}.n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n_words)
-    group = F.struct(F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"),
-                     F.floor(F.log2(F.greatest(n_words, F.lit(1)))).alias("size"))
-    usual = measured.where(~failed).groupBy(group.alias("group")).agg(
-        F.struct(*(F.percentile_approx(f"{name}.{m}", [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES)).alias("usual"))
+    group = F.coalesce(F.col("lang").cast("string"), F.lit(""))
+    # Copies agree in all counts and measures.
+    texts = measured.where(~failed).select(group.alias("group"), f"{name}.*").distinct()
+    upper = texts.groupBy("group").agg(
+        F.struct(*(F.percentile_approx(sign * F.col(m), [0.75, 0.9], 1000).alias(m) for m, (sign, *_) in STEPS.items())).alias("upper"))
+
+    def usual(measure: str) -> tuple[Column, Column]:
+        """The usual value, higher being better, and the step."""
+        quartile, tenth = (F.col(f"{name}_upper.{measure}")[i] for i in range(2))
+        _, least, most = STEPS[measure]
+        # In a normal distribution the median is 1.1 times as far below the quartile as the tenth is above it.
+        step = F.least(F.greatest(1.1 * (tenth - quartile), F.lit(least)), F.lit(most))
+        return quartile - step, step
 
     def steps(measure: str) -> Column:
-        low, middle, high = (F.col(f"{name}_usual.{measure}")[i] for i in range(3))
-        below, least = middle - F.col(f"{name}.{measure}"), F.lit(MEASURES[measure])
-        return F.when(below > 0, below / F.greatest(middle - low, least)).otherwise(below / F.greatest(high - middle, least))
-
-    total = steps("chars_per_piece") + steps("piece_entropy") + F.greatest(-steps("byte_share"), F.lit(0.0))
+        (sign, least, _), (middle, step) = STEPS[measure], usual(measure)
+        if measure == "piece_variety":
+            covered = -usual("byte_share")[0] < COVERED
+            middle = F.when(covered, F.greatest(middle, F.lit(LEAST_VARIETY))).otherwise(middle)
+        by_chance = least * F.sqrt(STEP_WORDS / F.greatest(n_words, F.lit(1)))
+        return F.greatest((middle - sign * F.col(f"{name}.{measure}")) / F.greatest(step, by_chance), F.lit(0.0))
+
+    total = sum((steps(m) for m in STEPS), F.lit(0.0))
     verdict = F.struct(failed.alias("base_failed"), total.alias("steps"), (~failed & (total <= MAX_STEPS)).alias("kept"))
-    # One row for each language and length class: some thousands at most, whatever the number of documents.
-    usual = usual.select(F.col("group").alias(f"{name}_group"), F.col("usual").alias(f"{name}_usual"))
-    return measured.join(F.broadcast(usual), group == F.col(f"{name}_group"), "left").withColumn(f"{name}_verdict", verdict)
+    # One row for each language: some thousands at most, whatever the number of documents.
+    upper = upper.select(F.col("group").alias(f"{name}_group"), F.col("upper").alias(f"{name}_upper"))
+    return measured.join(F.broadcast(upper), group == F.col(f"{name}_group"), "left").withColumn(f"{name}_verdict", verdict)
 
 
 def judge_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, the counts, base_failed, kept, the measures, steps) for each row of ``docs``; see ``judge``.
 
-    A null text has no words and fails. Rows without a language form a group of their own. A group of one
-    document keeps it.
+    A null text has no words and fails. Rows without a language form a group of their own. In a group of one
+    distinct text, only LEAST_VARIETY can reject it.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), "lang", F.col("text").cast("string"))
     return judge(rows, vocabulary, "found", with_text=False).select(

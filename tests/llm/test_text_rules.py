@@ -79,6 +79,21 @@ def test_garbled_and_short_texts_are_rejected(spark):
     assert {r["doc_id"] for r in keep_good_documents(docs, tokenizer_file(PIECES)).collect()} == {i for i, r in found.items() if r["kept"]}
 
 
+def test_frequent_garbled_texts_are_rejected(spark):
+    def garbled(seed: int) -> str:
+        """Deliberately garbled for the test: capitals and signs."""
+        return prose("en", 300, seed).upper().replace(" ", "!! ") + "!!"
+
+    good = [(i, prose("en", 260 + i, i), "en") for i in range(80)]
+    copies = [(1000 + i, garbled(1), "en") for i in range(60)]
+    source = [(2000 + i, garbled(100 + i), "en") for i in range(40)]
+    alone = [(3000, garbled(7), "fr")]
+    for bad in (copies, source, copies + source + alone):
+        docs = spark.createDataFrame(good + bad, "doc_id bigint, text string, lang string")
+        kept = {r["doc_id"] for r in keep_good_documents(docs, tokenizer_file(PIECES)).collect()}
+        assert not kept & {i for i, *_ in bad} and len(kept) >= len(good) - 1
+
+
 #: Made up for the tests: no address, number or key below is real.
 PRIVATE = ["a", "b.c", "@", "x@y.z", "1.2.3.4", "255", "256", ".", "-", "+", "12", "4111111111111111", "4111 1111 1111 1111",
            " ", "(", "é", "\n", "+1 (555) 123-4567"]
