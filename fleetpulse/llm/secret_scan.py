@@ -2,8 +2,9 @@
 
 Known forms (assigned values, access keys, long hexadecimal strings) are found by pattern. Any other long
 string counts as a secret if one of its windows is as varied as random characters of its class. The entropy
-follows the window by the counts of the character that enters and of the one that leaves; known harmless
-strings are let through.
+follows the window by the counts of the character that enters and of the one that leaves. Long words are as
+varied as random letters, so strings of one case or of letters alone must also have pairs of neighbours that
+words hardly have. Known harmless strings are let through.
 """
 
 from __future__ import annotations
@@ -21,9 +22,27 @@ KINDS = {
 }
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-#: Character class: the whole string's pattern, and the bits per character of a window from which on it is a
-#: secret. Twenty random characters have about 3.4 bits in hexadecimal digits and 4.1 in letters and digits.
-CLASSES = {"hexadecimal": (r"^([0-9a-f]+|[0-9A-F]+)$", 3.1), "mixed": (r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", 3.8)}
+#: Character classes, the first that fits counts: the whole string's pattern, the bits per character of a window from
+#: which on it is a secret, and whether it must be unlike words. One in a hundred random windows of the class has fewer
+#: bits; the last class, whose alphabet isn't known, has a stricter limit.
+CLASSES = {
+    "hexadecimal": (r"^([0-9a-f]+|[0-9A-F]+)$", 2.9, False),
+    "letters of one case": (r"^([a-z]+|[A-Z]+)$", 3.2, True),
+    "letters": (r"^[A-Za-z]+$", 3.58, True),
+    "base32": (r"^([a-z2-7]+|[A-Z2-7]+)=*$", 3.34, True),
+    "letters of one case and digits": (r"^([a-z0-9]+|[A-Z0-9]+)$", 3.4, True),
+    "base64": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.64, False),
+    "other": (r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", 3.8, False),
+}
+#: Pairs of letters that at most 6 of 14,000 words in public vocabularies have.
+RARE_PAIRS = ("a[oq]|b[cdfghkmnpqvwxz]|c[bdfgjmnpvwxz]|d[bfkpqxz]|f[bcdghjkmnpqsvwxz]|g[bcdjkpqvwxz]|h[cfghjkpqvwxz]|i[iwy]"
+              "|j[bcdfghijklmnpqrstvwxyz]|k[bcdfgjmpqvwxz]|l[jqrwxz]|m[dfghjklqrtvwxz]|n[wxz]|o[qz]|p[bcfgjkmnqvwxz]|q[a-tv-z]"
+              "|r[jqx]|s[jvxz]|t[jkqvx]|u[hjkquwyz]|v[bcdfghjklmnpqrstuvwxyz]|w[bcdfgjkmpqtuvwxz]|x[bdfgjklmnoqrsuvwxyz]"
+              "|y[fghjkquvxyz]|z[bcdfghjklmnpqrstuvwxyz]")
+#: Places unlike words: a rare pair (not where a capital begins a new word), a letter beside a digit, or a lone small
+#: letter between capitals. Of random strings of WINDOW characters, about one in a hundred has fewer than LEAST_ODD.
+ODD = rf"(?=(?![a-z][A-Z])(?i:{RARE_PAIRS})|[A-Za-z][0-9]|[0-9][A-Za-z]|[A-Z][a-z][A-Z])"
+LEAST_ODD = 3
 #: Harmless: placeholders, runs of the alphabet, UUIDs and content hashes that say so.
 ALLOWED = (r"(?i)example|dummy|placeholder|0123456789|abcdefghij"
            r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^sha(1|256|384|512)-")
@@ -78,8 +97,10 @@ def window_entropy(text: Column, width: int = WINDOW) -> Column:
 
 def _varied(text: Column) -> Column:
     """Whether a candidate is as varied as random characters of its class, and isn't known to be harmless."""
-    (hexadecimal, hex_bits), (mixed, mixed_bits) = CLASSES.values()
-    bits = F.when(text.rlike(hexadecimal), F.lit(hex_bits)).when(text.rlike(mixed), F.lit(mixed_bits))
+    bits = F
+    for pattern, least, unlike_words in CLASSES.values():
+        limit = F.lit(least)
+        bits = bits.when(text.rlike(pattern), F.when(F.regexp_count(text, F.lit(ODD)) >= LEAST_ODD, limit) if unlike_words else limit)
     return F.when(bits.isNull() | text.rlike(ALLOWED), F.lit(False)).otherwise(window_entropy(text) >= bits)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 from collections import Counter
 
 import pyarrow as pa
@@ -144,6 +145,17 @@ def test_secrets_equal_plain_patterns_and_are_masked(spark, odd_docs):
     assert mask_secrets(odd_docs).exceptAll(odd_docs).isEmpty()
 
 
+def test_random_keys_of_every_alphabet_are_found(spark):
+    #: Random strings made up for the test; none is a real key.
+    rng, small, big, digits = random.Random(6), string.ascii_lowercase, string.ascii_uppercase, string.digits
+    alphabets = [small, big, small + big, small + digits, big + "234567", small + big + digits]
+    rows = [(n, "key " + "".join(rng.choices(letters, k=size)) + " end") for n, letters in enumerate(alphabets) for size in (20, 24, 32) for _ in range(100)]
+    words = ["internationalization", "rechtsschutzversicherung", "anticonstitutionnellement", "UserAccountSettingsController", "userprofilepicture2024"]
+    docs = spark.createDataFrame(rows + [(100, w) for w in words], "doc_id bigint, text string")
+    missed = Counter(r["doc_id"] for r in find_secrets(docs).where(F.size("secrets") == 0).collect())
+    assert missed.pop(100) == len(words) and all(n <= 12 for n in missed.values()), missed
+
+
 def test_license_families(spark, odd_docs):
     model = train_license_model(odd_docs)
     rows = [(i, f"{prose('en', 40, i)}\n{wordings[0]}\n", family) for i, (family, wordings) in enumerate(WORDINGS.items())]
