@@ -2,13 +2,17 @@
 
 A logistic regression over hashed words and word pairs reads every paragraph (line) of every text. It is fitted
 to wordings of the known notices, varied at random, and to ordinary paragraphs of the corpus. Its probabilities
-are calibrated on paragraphs that it hasn't seen. A notice counts for a family only if it also shares enough
-word pairs with one of the family's own wordings; other paragraphs that read like a licence are ``unknown``.
+are calibrated on paragraphs that it hasn't seen. Families are named by their own wordings: around each word that
+notices use, the text is searched for stretches that share enough word pairs with a wording, over line ends and
+inside long lines. Other paragraphs that read like a licence are ``unknown``.
 """
 
 from __future__ import annotations
 
+import bisect
 import random
+import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -58,6 +62,9 @@ TRAIN_PARAGRAPHS, TRAIN_WORDS, VARIANTS = 3000, 200, 60
 FEATURES = 1 << 16
 #: Shorter paragraphs are no notices.
 MIN_WORDS = 3
+#: Every wording has one of these words; so many characters around them are searched for wordings.
+CUE, AROUND = r"(?i)licen[cs]e|permission|permitted|redistribut", 1500
+WORD = re.compile(r"[^\W_]+")
 #: Least probability of a notice, and least share of a wording's word pairs that it must hold.
 CERTAIN, ALIKE = 0.5, 0.6
 
@@ -148,6 +155,52 @@ def wording_share(paragraph: str, family: str) -> float:
     return max(len(own & t) / len(t) for t in TEMPLATES[family])
 
 
+def named_notices(text: str) -> list[tuple[int, int, str, float]]:
+    """(start, end, family, alike) of each stretch of ``text`` that holds a family's wording, in order. Of those that
+    overlap, the one that shares the most word pairs with its wording stays."""
+    areas: list[list[int]] = []
+    for cue in re.finditer(CUE, text):
+        start, end = max(0, cue.start() - AROUND), cue.end() + AROUND
+        if areas and start <= areas[-1][1]:
+            areas[-1][1] = end
+        else:
+            areas.append([start, end])
+    found = []
+    for start, end in areas:
+        words = [(m.start(), m.end(), m[0].lower()) for m in WORD.finditer(text, start, end)]
+        places: dict[tuple[str, str], list[int]] = {}
+        for i, (one, other) in enumerate(zip(words, words[1:], strict=False)):
+            places.setdefault((one[2], other[2]), []).append(i)
+        for family, templates in TEMPLATES.items():
+            for template in templates:
+                if sum(pair in places for pair in template) < ALIKE * len(template):
+                    continue
+                hits = sorted((i, pair) for pair in template for i in places.get(pair, ()))
+                reach, last, inside = len(template) * 5 // 4 + 2, 0, Counter()
+                for first, (i, pair) in enumerate(hits):
+                    while last < len(hits) and hits[last][0] < i + reach:
+                        inside[hits[last][1]] += 1
+                        last += 1
+                    if len(inside) >= ALIKE * len(template):
+                        found.append((len(inside), words[i][0], words[hits[last - 1][0] + 1][1], family, len(inside) / len(template)))
+                    inside[pair] -= 1
+                    if not inside[pair]:
+                        del inside[pair]
+    kept: list[tuple[int, int, str, float]] = []
+    for _, start, end, family, alike in sorted(found, key=lambda f: (-f[0], -f[4], f[2] - f[1], f[1])):
+        at = bisect.bisect(kept, (start,))
+        if (not at or kept[at - 1][1] <= start) and (at == len(kept) or end <= kept[at][0]):
+            kept.insert(at, (start, end, family, alike))
+    return kept
+
+
+def _whole_line(text: str, start: int, end: int) -> tuple[int, int]:
+    """The stretch with the rest of its first and last line, unless that is longer than the stretch itself."""
+    first, last = text.rfind("\n", 0, start) + 1, text.find("\n", end)
+    last = len(text) if last < 0 else last
+    return (first, last) if start - first + last - end <= end - start else (start, end)
+
+
 def train_license_model(docs: DataFrame) -> LicenseModel:
     """Fit with ordinary paragraphs from a random part of ``docs``."""
     rows = docs.select(F.col("text").cast("string").alias("text")).where("text is not null")
@@ -161,9 +214,9 @@ def train_license_model(docs: DataFrame) -> LicenseModel:
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """(doc_id, paragraph, family, probability, alike, notice): one row for each licence notice.
 
-    ``paragraph`` counts lines from 0. ``alike`` is the share of the family's closest wording that the notice
-    holds; below ALIKE the family is ``unknown``. Null and empty texts have no notice. Repeated rows each have
-    theirs.
+    ``paragraph`` is the line, from 0, in which the notice starts. ``probability`` is that of a notice. ``alike`` is the
+    share of the family's closest wording that it holds; below ALIKE the family is ``unknown``. Null and empty texts
+    have no notice. Repeated rows each have theirs.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,21 +225,29 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
             bounds = bounds_of(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
             flat = lists.flatten().dictionary_encode()
             shares = model.probabilities(flat.dictionary)
-            known, best = shares[:, :-2], shares[:, :-2].argmax(1)
-            hits, found = np.flatnonzero(shares[:, -1] < 1 - CERTAIN), {}
-            for at in hits:
-                notice, family = flat.dictionary[int(at)].as_py(), model.classes[best[at]]
-                alike = wording_share(notice, family)
-                sure = known[at, best[at]] >= CERTAIN and alike >= ALIKE
-                found[at] = (family, float(known[at, best[at]]), alike, notice) if sure else (
-                    UNKNOWN, float(1 - shares[at, -1]), alike, notice)
+            best, notice = shares[:, :-2].argmax(1), 1 - shares[:, -1]
+            hits = np.flatnonzero(notice > CERTAIN)
+            unknown = {at: (line := flat.dictionary[int(at)].as_py(), wording_share(line, model.classes[best[at]])) for at in hits}
             codes = flat.indices.to_numpy(zero_copy_only=False)
             lines = np.flatnonzero(np.isin(codes, hits))
-            doc = np.searchsorted(bounds, lines, "right") - 1
-            columns = list(zip(*(found[codes[i]] for i in lines), strict=True)) or [[]] * 4
+            rows, taken = [], set()
+            for doc in np.flatnonzero(pc.match_substring_regex(texts, CUE).to_numpy(zero_copy_only=False)):
+                text = texts[int(doc)].as_py()
+                for start, end, family, alike in named_notices(text):
+                    first = text.count("\n", 0, start)
+                    taken.update((doc, i) for i in range(first, first + text.count("\n", start, end) + 1))
+                    start, end = _whole_line(text, start, end)
+                    rows.append((doc, first, family, None, alike, text[start:end]))
+            sure = 1 - model.probabilities(pa.array([r[5] for r in rows], pa.string()))[:, -1] if rows else []
+            rows = [(*r[:3], float(p), *r[4:]) for r, p in zip(rows, sure, strict=True)]
+            for line, doc in zip(lines, np.searchsorted(bounds, lines, "right") - 1, strict=True):
+                if (doc, line - bounds[doc]) not in taken:
+                    text, alike = unknown[codes[line]]
+                    rows.append((doc, line - bounds[doc], UNKNOWN, float(notice[codes[line]]), alike, text))
+            doc, *columns = list(zip(*sorted(rows, key=lambda r: r[:2]), strict=True)) or [[]] * 6
+            types = (pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(doc)), pa.array((lines - bounds[doc]).astype(np.int32)),
-                 *(pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.float64(), pa.string()), strict=True))],
+                [batch.column("doc_id").take(pa.array(doc, pa.int64())), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
                 ["doc_id", "paragraph", "family", "probability", "alike", "notice"])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(

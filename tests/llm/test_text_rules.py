@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+import textwrap
 from collections import Counter
 
 import pyarrow as pa
@@ -164,3 +165,13 @@ def test_license_families(spark, odd_docs):
     found = {r["doc_id"]: r["family"] for r in scan_licenses(docs, model).collect()}
     assert found == {i: family for i, _, family in rows if family}
     assert scan_licenses(odd_docs.where(F.col("doc_id") >= 100), model).where("family != 'unknown'").isEmpty()
+
+
+def test_wrapped_notices_and_notices_inside_long_lines(spark, odd_docs):
+    model = train_license_model(odd_docs)
+    long = {family: max(wordings, key=len) for family, wordings in WORDINGS.items()}
+    rows = [(i, f"{prose('en', 40, i)}\n\n{textwrap.fill(w, 60)}\n\n{prose('en', 40, i)}", f) for i, (f, w) in enumerate(long.items())]
+    rows += [(100 + i, f"{prose('en', 300, i)} {w} {prose('en', 300, i + 50)}", f) for i, (f, w) in enumerate(long.items())]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, want string")
+    found = sorted((r["doc_id"], r["family"]) for r in scan_licenses(docs, model).collect())
+    assert found == [(i, family) for i, _, family in rows]
