@@ -23,13 +23,20 @@ from pyspark.sql import DataFrame, functions as F
 
 from fleetpulse.llm.batches import Words, bounds_of, hash_words, mix, sum_runs, text_slices
 
+BSD_TERMS = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+             "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+             "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
 #: Usual wordings of licence notices, by SPDX identifier.
 WORDINGS = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
                    "SPDX-License-Identifier: Apache-2.0"],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.",
+                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+                 "SPDX-License-Identifier: AGPL-3.0-or-later"],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", BSD_TERMS, "SPDX-License-Identifier: BSD-2-Clause"],
     "BSD-3-Clause": ["Released under the BSD 3-Clause License.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+                     f"{BSD_TERMS} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
                      "SPDX-License-Identifier: BSD-3-Clause"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -40,15 +47,53 @@ WORDINGS = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
                      "SPDX-License-Identifier: CC-BY-SA-4.0"],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+                        "SPDX-License-Identifier: CC-BY-NC-ND-4.0"],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+                        "SPDX-License-Identifier: CC-BY-NC-SA-4.0"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+                        "SPDX-License-Identifier: CC-BY-ND-4.0"],
+    "CC0-1.0": ["Released under CC0 1.0 Universal, a public domain licence.",
+                "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work under the CC0 1.0 Universal License.",
+                "SPDX-License-Identifier: CC0-1.0"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+                "SPDX-License-Identifier: GPL-2.0-or-later"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
                 "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "ISC": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+            "SPDX-License-Identifier: ISC"],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1.",
+                 "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+                 "SPDX-License-Identifier: LGPL-2.1-or-later"],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+                 "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+                 "SPDX-License-Identifier: LGPL-3.0-or-later"],
     "MIT": ["Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
             "SPDX-License-Identifier: MIT"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
                 "SPDX-License-Identifier: MPL-2.0"],
 }
+_CC = {"NC": "nc|noncommercial", "ND": "nd|noderivatives|noderivs", "SA": "sa|sharealike"}
+#: What a stretch and the few words after it must say to be of a family, in small words with blanks between them: its
+#: neighbours share most of the wording.
+TELLING = {
+    "Apache-2.0": r"\bapache\b.* 2\b",
+    "AGPL-3.0": r"\b(affero|agpl)\b.* 3\b", "LGPL-3.0": r"\b(lesser|lgpl)\b.* 3\b", "LGPL-2.1": r"\b(lesser|lgpl)\b.* 2 1\b",
+    "GPL-3.0": r"^(?!.*\b(affero|lesser|library general)\b).*(public|\bgpl)\b.* 3\b",
+    "GPL-2.0": r"^(?!.*\b(affero|lesser|library general)\b).*(public|\bgpl)\b.* 2\b(?! 1\b)",
+    "BSD-2-Clause": r"\bbsd 2\b|^(?!.*\bneither the name\b).*\bredistributions in binary\b", "BSD-3-Clause": r"\bbsd 3\b|\bneither the name\b",
+    "CC0-1.0": r"\bcc0\b", "ISC": r"\bisc\b|\bwith or without fee\b", "MIT": r"\bmit\b|\bfree of charge\b", "MPL-2.0": r"\b(mozilla|mpl)\b.* 2\b",
+} | {family: "^" + "".join(rf"(?{'=' if part in family.split('-') else '!'}.*\b({names})\b)" for part, names in _CC.items()) + r".*\b4 0\b"
+     for family in WORDINGS if family.startswith("CC-")}
+#: Versions may stand so many words after the last pair that is shared.
+AHEAD = 3
 #: Notices of no known family, from which the unknown class is learnt.
 OTHER_NOTICES = ["All rights reserved. No part of this work may be copied without written permission.",
                  "This software is proprietary and licensed under the terms of a separate agreement.",
@@ -181,8 +226,9 @@ def named_notices(text: str) -> list[tuple[int, int, str, float]]:
                     while last < len(hits) and hits[last][0] < i + reach:
                         inside[hits[last][1]] += 1
                         last += 1
-                    if len(inside) >= ALIKE * len(template):
-                        found.append((len(inside), words[i][0], words[hits[last - 1][0] + 1][1], family, len(inside) / len(template)))
+                    stop = hits[last - 1][0] + 2
+                    if len(inside) >= ALIKE * len(template) and re.search(TELLING[family], " ".join(w[2] for w in words[i: stop + AHEAD])):
+                        found.append((len(inside), words[i][0], words[stop - 1][1], family, len(inside) / len(template)))
                     inside[pair] -= 1
                     if not inside[pair]:
                         del inside[pair]

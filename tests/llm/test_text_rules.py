@@ -15,7 +15,7 @@ from fleetpulse.llm.batches import ascii_words
 from fleetpulse.llm.bpe import tokenizer_file
 from fleetpulse.llm.fertility import judge_documents, keep_good_documents, repeated_lines, repeated_words
 from fleetpulse.llm.language import LanguageModel, identify_languages, keep_identified, train_language_model, vocabulary_pieces
-from fleetpulse.llm.licenses import WORDINGS, scan_licenses, train_license_model
+from fleetpulse.llm.licenses import WORDINGS, named_notices, scan_licenses, train_license_model
 from fleetpulse.llm.personal_data import find_personal_data, known_forms, luhn
 from fleetpulse.llm.secret_scan import KINDS, find_secrets, mask_secrets
 from tests.llm.conftest import prose
@@ -175,3 +175,12 @@ def test_wrapped_notices_and_notices_inside_long_lines(spark, odd_docs):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, want string")
     found = sorted((r["doc_id"], r["family"]) for r in scan_licenses(docs, model).collect())
     assert found == [(i, family) for i, _, family in rows]
+
+
+def test_neighbouring_families_are_told_apart():
+    for family, wordings in WORDINGS.items():
+        for wording in wordings:
+            assert [f for *_, f, _ in named_notices(f"some words {wording} and more of them")] == [family], wording
+    for other in ("This work is licensed under the GNU General Public License, version 1.", "SPDX-License-Identifier: Zlib",
+                  "This work is licensed under a Creative Commons Attribution 3.0 International License."):
+        assert not named_notices(other), other
