@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetpulse.llm.bpe import tokenizer_file
 from fleetpulse.llm.fertility import COUNTS, judge_documents
+from fleetpulse.llm.filter_audit import audit_filters
 from fleetpulse.llm.language import identify_languages, train_language_model
 from fleetpulse.llm.licenses import scan_licenses, train_license_model
 from fleetpulse.llm.near_duplicates import group_near_duplicates
 from fleetpulse.llm.near_vectors import link_vectors
+from fleetpulse.llm.nearest_vectors import nearest_vectors
 from fleetpulse.llm.packing import pack_documents
 from fleetpulse.llm.personal_data import KINDS as PERSONAL, find_personal_data
 from fleetpulse.llm.secret_scan import KINDS as SECRETS, find_secrets, of_kind, span_list
@@ -90,3 +92,14 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """How many near neighbours every embedding has, and its group."""
     return link_vectors(read(spark, tables, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    vectors = read(spark, tables, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five quality filters removes within each source, for every order of the filters."""
+    return audit_filters(read(spark, tables, "documents"), read(spark, tables, "labels"))
