@@ -3,8 +3,8 @@
 Pairing a ping with its predecessor is ``lag`` over ``Window.partitionBy(key).orderBy(order)``.
 That window sends every row of a key to one task, and one vehicle (or one topic partition) can
 hold a large share of all rows. So series with more than ``rows_per_block`` rows are cut into
-blocks by a numeric ``position`` that never decreases along the order (``seq``, or the arrival
-time in microseconds):
+blocks of about equally many rows by a numeric ``position`` that never decreases along the order
+(``seq``, or the arrival time in microseconds):
 
 * a first, cheap aggregation counts rows per key (partial aggregation before the shuffle) and
   finds the hot keys; there are at most ``total_rows / rows_per_block`` of them, a bound checked
@@ -26,10 +26,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
+from fleetpulse.storage import materialize
+
 # Rows of one key that one task sorts at most (on average, for non-unique positions).
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
 # Hot keys a plan may split; beyond this the block size grows instead.
 MAX_HOT_KEYS = 100_000
+# Block edges looked through at a time when a row's block is searched for.
+EDGES_PER_CHUNK = 64
 # Per-block summaries small enough to broadcast; larger ones are joined by shuffle.
 BROADCAST_BLOCK_LIMIT = 200_000
 
@@ -82,12 +86,11 @@ def block_series(df: DataFrame, keys: list[str], order: list[str | Column], posi
     """
     spark = df.sparkSession
     with_pos = df.withColumn("_pos", position.cast("long"))
-    counts = with_pos.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
+    counts = with_pos.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     per_block = max(1, int(rows_per_block))
     while True:
         hot_rows = (counts.filter(F.col("_n") > per_block)
-                    .select(*keys, "_n", "_lo", "_hi")
+                    .select(*keys, "_n")
                     .limit(MAX_HOT_KEYS + 1).collect())
         if len(hot_rows) <= MAX_HOT_KEYS:
             break
@@ -97,28 +100,42 @@ def block_series(df: DataFrame, keys: list[str], order: list[str | Column], posi
         blocked = with_pos.withColumn(_BLOCK, F.lit(-1).cast("long")).drop("_pos")
         return Blocked(blocked, list(keys), ordered, 0)
 
-    # Block width in position units: on average per_block rows of the key per block; with unique
-    # positions (such as seq) never more than the width.
-    hot_data = []
-    hot_blocks = 0
-    for row in hot_rows:
-        span = int(row["_hi"]) - int(row["_lo"]) + 1
-        width = max(1, math.ceil(span * per_block / int(row["_n"])))
-        hot_blocks += math.ceil(span / width)
-        hot_data.append(tuple(row[k] for k in keys) + (int(row["_lo"]), width))
     key_fields = [df.schema[k] for k in keys]
-    hot_schema = T.StructType([T.StructField(f.name, f.dataType) for f in key_fields]
-                              + [T.StructField("_lo", T.LongType()), T.StructField("_width", T.LongType())])
-    hot = spark.createDataFrame(hot_data, hot_schema)
-    blocked = (with_pos.join(F.broadcast(hot), list(keys), "left")
-               .withColumn(_BLOCK, F.coalesce(
-                   F.greatest(F.floor((F.col("_pos") - F.col("_lo")) / F.col("_width")).cast("long"),
-                              F.lit(0).cast("long")),
-                   F.lit(-1).cast("long")))
-               .drop("_pos", "_lo", "_width"))
+    hot_schema = T.StructType([*key_fields, T.StructField("_blocks", T.IntegerType())])
+    hot = spark.createDataFrame(
+        [(*(row[k] for k in keys), math.ceil(row["_n"] / per_block)) for row in hot_rows], hot_schema)
+    hot_blocks = sum(math.ceil(row["_n"] / per_block) for row in hot_rows)
+    edges = _block_edges(with_pos, hot, keys, max(math.ceil(row["_n"] / per_block) for row in hot_rows))
+    blocked = (with_pos.join(F.broadcast(edges), list(keys), "left")
+               .withColumn(_BLOCK, F.coalesce(_block_of(F.col("_pos")), F.lit(-1).cast("long")))
+               .drop("_pos", "_edges", "_chunks"))
     return Blocked(blocked, list(keys), ordered, hot_blocks)
 
 
+def _block_edges(with_pos: DataFrame, hot: DataFrame, keys: list[str], most: int) -> DataFrame:
+    """For each hot key the last position of every block but its last one (``_edges``), and the first
+    edge of every chunk of them (``_chunks``). Stored, since a sketch may differ when it is computed
+    again, and the window and the block summary must see the same blocks."""
+    shares = [i / most for i in range(1, most)] or [0.5]
+    sketch = (with_pos.join(F.broadcast(hot), list(keys)).groupBy(*keys, "_blocks")
+              .agg(F.percentile_approx("_pos", shares, max(10_000, 20 * most)).alias("_all")))
+    # A key with fewer blocks than the largest one takes every so many of the shares.
+    own = F.when(F.col("_blocks") > 1, F.transform(
+        F.sequence(F.lit(1), F.greatest(F.col("_blocks") - 1, F.lit(1))),
+        lambda i: F.element_at("_all", F.greatest(F.floor(i * most / F.col("_blocks")), F.lit(1)).cast("int"))))
+    edges = sketch.select(*keys, F.array_distinct(own).alias("_edges"))
+    starts = F.sequence(F.lit(0), F.floor((F.size("_edges") - 1) / EDGES_PER_CHUNK).cast("int"))
+    return materialize(edges.withColumn("_chunks", F.transform(
+        starts, lambda i: F.get("_edges", i * EDGES_PER_CHUNK))), "block_edges")
+
+
+def _block_of(position: Column) -> Column:
+    """The number of edges before ``position``; NULL for keys that aren't hot."""
+    full = F.greatest(F.size(F.filter("_chunks", lambda edge: edge < position)) - 1, F.lit(0)) * EDGES_PER_CHUNK
+    chunk = F.slice("_edges", full + 1, F.lit(EDGES_PER_CHUNK))
+    return F.when(F.col("_edges").isNotNull(), full + F.size(F.filter(chunk, lambda edge: edge < position))).cast("long")
+
+
 def with_neighbours(b: Blocked, carry: list[str], prefix: str = "prev_") -> DataFrame:
     """Add ``<prefix><c>`` for each carried column of the previous row in the series (NULL for a
     series' first row), ``has_prev`` and ``has_next``."""
