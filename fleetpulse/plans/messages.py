@@ -84,7 +84,7 @@ def decode_once(messages: DataFrame) -> DataFrame:
     return materialize(narrow, "decoded_messages")
 
 
-def _rides_of(decoded: DataFrame) -> DataFrame:
+def rides_of_decoded(decoded: DataFrame) -> DataFrame:
     """Valid rides of classified records, each record once, with their fix time in ms.
 
     Landing copies are removed with an aggregation on the record id, which Spark runs partly
@@ -106,7 +106,7 @@ def message_rides(messages: DataFrame, rows_per_block: int | None = None) -> Dat
 def decoded_rides(decoded: DataFrame, rows_per_block: int | None = None) -> DataFrame:
     """Like :func:`message_rides`, over a table already decoded by :func:`decode_once`."""
     kwargs = {} if rows_per_block is None else {"rows_per_block": rows_per_block}
-    return motion.pair_rides(_rides_of(decoded), ARRIVAL_ORDER, arrival_position(),
+    return motion.pair_rides(rides_of_decoded(decoded), ARRIVAL_ORDER, arrival_position(),
                              carry=RECORD_ID, **kwargs)
 
 
@@ -236,25 +236,27 @@ def resumed_rides(decoded: DataFrame, state: DataFrame, kinds: DataFrame,
 
     Each saved row becomes ride 0 of its vehicle: the first new ride is measured from it instead
     of getting 1.234, and the saved row, once its vehicle has a new ride, is released with its
-    saved ``Speed``. Records that arrived at or before the saved ride are already counted in that
-    state (an earlier run or a replay) and are left out. ``saved`` marks saved rows. New rides get
-    their ``vehicle_type`` from ``kinds`` by topic and a NULL ``seq``; saved rows keep theirs, and
-    keep their record id when the state was written by this job (NULL otherwise).
+    saved ``Speed``. Records up to the saved ride in arrival order (time, partition, offset, topic)
+    are already counted in that state and are left out; later ones of the same millisecond count.
+    ``saved`` marks saved rows. New rides get their ``vehicle_type`` from ``kinds`` by topic and a
+    NULL ``seq``; saved rows keep theirs, and keep their record id when the state was written by this
+    job (NULL otherwise).
     """
     kwargs = {} if rows_per_block is None else {"rows_per_block": rows_per_block}
-    saved_at = state.select("VehicleNumber", F.col("arrival_ts").alias("_saved_at"))
+    old = state
+    for name, kind in (("topic", "string"), ("partition", "int"), ("offset", "long")):
+        if name not in old.columns:
+            old = old.withColumn(name, F.lit(None).cast(kind))
+    place = F.struct(*ARRIVAL_ORDER)
+    saved_at = old.select("VehicleNumber", place.alias("_saved_at"))
     types = kinds.select("topic", "vehicle_type").dropDuplicates(["topic"])
-    new = (_rides_of(decoded).drop("Speed")
+    new = (rides_of_decoded(decoded).drop("Speed")
            .join(broadcast_if_small(saved_at), "VehicleNumber", "left")
-           .filter(F.col("_saved_at").isNull() | (F.col("arrival_ts") > F.col("_saved_at")))
+           .filter(F.col("_saved_at").isNull() | (place > F.col("_saved_at")))
            .join(broadcast_if_small(types), "topic", "left")
            .withColumn("seq", F.lit(None).cast("long"))
            .withColumn("saved", F.lit(False))
            .withColumn("saved_speed", F.lit(None).cast("double")))
-    old = state
-    for name, kind in (("topic", "string"), ("partition", "int"), ("offset", "long")):
-        if name not in old.columns:
-            old = old.withColumn(name, F.lit(None).cast(kind))
     old = (old.withColumn("fix_ms", fix_millis(parse_fix_time(F.col("Time"))))
            .withColumn("saved", F.lit(True))
            .withColumn("saved_speed", F.col("Speed")))
