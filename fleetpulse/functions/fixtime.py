@@ -19,6 +19,21 @@ def parse_fix_time(time: Column) -> Column:
     return F.when(valid, F.to_timestamp_ntz(time, F.lit(FIX_TIME_PATTERN)))
 
 
+def fix_instant(fix_ts: Column, zone: str) -> Column:
+    """The instant that a wall-clock time names in ``zone`` (such as ``Europe/Berlin`` or ``+01:00``).
+
+    When clocks go back, an hour of wall-clock times occurs twice; the second one is meant. A time that clocks skip is
+    moved on by what they skip. The result doesn't depend on the session's zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    wall = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, fix_ts))
+    first = F.to_utc_timestamp(wall, F.lit(zone))
+    # The zone's offset a few hours on applies to the second occurrence, if there is one.
+    later = first + F.expr("INTERVAL 3 HOURS")
+    second = F.timestamp_micros(F.unix_micros(wall) - F.unix_micros(F.from_utc_timestamp(later, F.lit(zone))) + F.unix_micros(later))
+    return F.when(F.from_utc_timestamp(second, F.lit(zone)) == wall, second).otherwise(first)
+
+
 def fix_millis(fix_ts: Column) -> Column:
     """Milliseconds since 1970-01-01 00:00:00 of a wall-clock timestamp, rounded down.
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from fleetpulse.functions.fixtime import duration_ms, fix_millis, parse_fix_time
+from fleetpulse.functions.fixtime import duration_ms, fix_instant, fix_millis, parse_fix_time
 from fleetpulse.functions.geo import haversine_m
 from fleetpulse.functions.speed import speed_kmh
 from fleetpulse.operators.series import (
@@ -40,7 +40,8 @@ def taking_part(df: DataFrame) -> DataFrame:
 
 def pair_rides(df: DataFrame, order: list[str | Column], position: Column,
                carry: list[str] | None = None,
-               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+               keys: list[str] = SERIES_KEY, first_speed: float | None = FIRST_PING_SPEED) -> DataFrame:
     """Pair each taking-part row with its series predecessor and add the segment columns.
 
     ``df`` holds rows with ``VehicleNumber``, ``Lat``, ``Lon``, ``Time`` and ``fix_ms``.
@@ -50,15 +51,16 @@ def pair_rides(df: DataFrame, order: list[str | Column], position: Column,
 
     Adds ``prev_<c>`` for ``Lat``, ``Lon``, ``Time``, ``fix_ms`` and each ``carry`` column,
     ``has_prev``, ``has_next``, ``Distance`` and ``Duration`` (NULL on a first row), ``Speed``
-    (1.234 on a first row) and ``_block``, the series split the rows were paired in.
+    (``first_speed`` on a first row) and ``_block``, the series split the rows were paired in.
+    ``keys`` are the columns that tell one series from another.
     """
     carried = ["Lat", "Lon", "Time", "fix_ms", *(carry or [])]
-    blocked: Blocked = block_series(df, SERIES_KEY, order, position, rows_per_block)
+    blocked: Blocked = block_series(df, keys, order, position, rows_per_block)
     paired = with_neighbours(blocked, carried)
-    return with_segment(paired)
+    return with_segment(paired, first_speed)
 
 
-def with_segment(paired: DataFrame) -> DataFrame:
+def with_segment(paired: DataFrame, first_speed: float | None = FIRST_PING_SPEED) -> DataFrame:
     """Distance (m), Duration (ms) and Speed (km/h) of the segment ending at each row."""
     distance = haversine_m(F.col("Lat"), F.col("Lon"), F.col("prev_Lat"), F.col("prev_Lon"))
     duration = duration_ms(F.col("fix_ms"), F.col("prev_fix_ms"))
@@ -66,7 +68,7 @@ def with_segment(paired: DataFrame) -> DataFrame:
     return (paired
             .withColumn("Distance", F.when(~first, distance))
             .withColumn("Duration", F.when(~first, duration))
-            .withColumn("Speed", F.when(first, F.lit(FIRST_PING_SPEED))
+            .withColumn("Speed", F.when(first, F.lit(first_speed).cast("double"))
                         .otherwise(speed_kmh(F.col("Distance"), F.col("Duration")))))
 
 
@@ -107,6 +109,17 @@ def ping_rides(pings: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -
                       rows_per_block=rows_per_block)
 
 
+def local_rides(pings: DataFrame, zone: str, keys: list[str],
+                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Stored pings whose ``Time`` is on the clocks of ``zone``, paired within series told apart by ``keys``.
+
+    Durations are taken between the instants (``fix_ts``), so a clock change alters no speed. A series' first ping has
+    no speed."""
+    fixed = pings.withColumn("fix_ts", fix_instant(parse_fix_time(F.col("Time")), zone))
+    parts = fixed.withColumn("fix_ms", F.unix_millis("fix_ts")).filter(F.col("fix_ms").isNotNull())
+    return pair_rides(parts, ["seq"], F.col("seq"), rows_per_block=rows_per_block, keys=keys, first_speed=None)
+
+
 def rides_from_saved_state(pings: DataFrame, state: DataFrame,
                            rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Continue each vehicle's series from a saved last ride.

@@ -27,6 +27,16 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
+def congestion_map(rides: DataFrame, cells_per_degree: int = 200, limit_kmh: float = 120.0) -> DataFrame:
+    """Per UTC hour of arrival and map cell: segments that end there, their vehicles, and the distance covered over the
+    time it took. Segments without a positive duration or faster than ``limit_kmh`` are left out; standing ones count."""
+    usable = rides.filter(F.col("has_prev") & (F.col("Duration") > 0) & (F.col("Speed") <= limit_kmh))
+    cells = [F.floor(F.col(c) * cells_per_degree).cast("bigint").alias(f"cell_{c.lower()}") for c in ("Lat", "Lon")]
+    return (usable.groupBy(utc_hour(F.col("arrival_ts")).alias("hour"), *cells)
+            .agg(F.count(F.lit(1)).alias("segments"), F.count_distinct("VehicleNumber").alias("vehicles"),
+                 (F.sum("Distance") / F.sum("Duration") * 3600).alias("mean_kmh")))
+
+
 def speed_outliers(rides: DataFrame, limit_kmh: float = 120.0) -> DataFrame:
     """Segments faster than ``limit_kmh`` (+Infinity included) or negative; NaN and -0.0 are not
     outliers."""

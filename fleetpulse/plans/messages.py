@@ -7,6 +7,8 @@ identically, so the order does not change any result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetpulse.functions.fixtime import fix_millis, parse_fix_time
@@ -203,12 +205,29 @@ def latest_positions_from_messages(spark: SparkSession, base: str) -> DataFrame:
     Only each vehicle's last two rides matter, so they are found by aggregations combined before
     the shuffle instead of sorting every ride into its series. Landing copies of a record are
     identical and share its arrival order, so they need no deduplication shuffle here."""
-    decoded = decode_once(_messages(spark, base))
+    return _last_positions(_messages(spark, base))
+
+
+def _last_positions(messages: DataFrame) -> DataFrame:
+    decoded = decode_once(messages)
     rides = motion.taking_part(decoded.filter(F.col("status") == VALID).drop("status", "reason", "value"))
     return motion.last_rides(rides, ARRIVAL_ORDER,
                              ["VehicleNumber", *RECORD_ID, "arrival_ts", "Lines", "Brigade", "Lon", "Lat", "Time"])
 
 
+def fleet_positions_as_of(spark: SparkSession, base: str,
+                          as_of: dt.datetime = dt.datetime(2026, 3, 2, 7, tzinfo=dt.UTC)) -> DataFrame:
+    """The fleet map at a past moment: each vehicle's last valid ride that had arrived by ``as_of`` (an aware
+    date-time), and its speed. The time limit reaches the scan, so later files aren't read."""
+    instant = F.timestamp_micros(F.lit(round(as_of.timestamp() * 1_000_000)))
+    return _last_positions(spread(read_table(spark, base, "messages").where(F.col("arrival_ts") <= instant)))
+
+
+def congestion_map(spark: SparkSession, base: str) -> DataFrame:
+    """Mean speed of the traffic per UTC hour and map cell of 0.005 degrees."""
+    return reports.congestion_map(message_rides(_messages(spark, base)))
+
+
 def speed_rows_from_messages(messages: DataFrame) -> DataFrame:
     """The speed table's rows for the topics, each ride carrying its record id (lazy)."""
     emitted = message_rides(messages).filter(F.col("has_next"))

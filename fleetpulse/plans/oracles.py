@@ -247,10 +247,8 @@ SELECT row_number() OVER (ORDER BY rides DESC, VehicleNumber)::INTEGER AS rank,
 FROM (SELECT VehicleNumber, count(*) AS rides FROM decoded WHERE status = 'valid' GROUP BY VehicleNumber)
 ORDER BY rides DESC, VehicleNumber LIMIT 10"""
 # Valid topic rides paired per vehicle in arrival order, with their speed.
-MESSAGE_RIDES = DECODED + r""",
-rides_in_order AS (
-  SELECT * FROM decoded WHERE status = 'valid'
-),
+VALID_RIDES = "SELECT * FROM decoded WHERE status = 'valid'"
+PAIRED_RIDES = r""",
 paired AS (
   SELECT rides_in_order.*,
     lag(Lat) OVER s AS prev_Lat, lag(Lon) OVER s AS prev_Lon, lag(fix_ms) OVER s AS prev_fix_ms,
@@ -276,9 +274,19 @@ message_rides AS (
   FROM measured
 )
 """
-LATEST_POSITIONS_FROM_MESSAGES = MESSAGE_RIDES + """
+MESSAGE_RIDES = f"{DECODED}, rides_in_order AS ({VALID_RIDES}){PAIRED_RIDES}"
+LAST_POSITIONS = """
 SELECT VehicleNumber, topic, "partition", "offset", arrival_ts, Lines, Brigade, Lon, Lat, Time, ride_speed AS Speed
 FROM message_rides WHERE is_last"""
+LATEST_POSITIONS_FROM_MESSAGES = MESSAGE_RIDES + LAST_POSITIONS
+FLEET_POSITIONS_AS_OF = f"""{DECODED}, rides_in_order AS (
+  {VALID_RIDES} AND epoch_us(arrival_ts) <= epoch_us(TIMESTAMPTZ '2026-03-02 07:00:00+00')
+){PAIRED_RIDES}{LAST_POSITIONS}"""
+CONGESTION_MAP = MESSAGE_RIDES + """
+SELECT to_timestamp(floor(epoch(arrival_ts) / 3600) * 3600) AS hour,
+       floor(Lat * 200)::BIGINT AS cell_lat, floor(Lon * 200)::BIGINT AS cell_lon, count(*) AS segments,
+       count(DISTINCT VehicleNumber) AS vehicles, sum(d) / 1000 / (sum(t) / 3600000) AS mean_kmh
+FROM message_rides WHERE has_prev AND t > 0 AND ride_speed <= 120 GROUP BY ALL"""
 
 
 def _numeric(code: str) -> str:
@@ -288,6 +296,14 @@ def _numeric(code: str) -> str:
 
 
 # Speed-table rows without their row id and write time (both open), for tests.
+SPEED_IN_DELIVERY_ORDER_WITHOUT_IDS = f"""{DECODED},
+delivered AS (
+  SELECT * REPLACE (max(arrival_ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS arrival_ts) FROM decoded
+),
+rides_in_order AS (SELECT * FROM delivered WHERE status = 'valid'){PAIRED_RIDES}
+SELECT {_numeric("Lines")} AS Lines, Lon, VehicleNumber, Lat, {_numeric("Brigade")} AS Brigade,
+       ride_speed AS Speed, topic, "partition", "offset", arrival_ts AS delivered_ts
+FROM message_rides WHERE NOT is_last"""
 SPEED_TABLE_FROM_MESSAGES_WITHOUT_IDS = MESSAGE_RIDES + f"""
 SELECT {_numeric("Lines")} AS Lines, Lon, VehicleNumber, Lat, {_numeric("Brigade")} AS Brigade,
        ride_speed AS Speed, topic, "partition", "offset"
@@ -351,6 +367,32 @@ elements AS (
 EXPLODE_SNAPSHOT = SNAPSHOT_ELEMENTS + """
 SELECT snapshot_id, vehicle_type, fetched_at, pos, Lines, Lon, VehicleNumber, Time, Lat, Brigade
 FROM elements WHERE kept"""
+IN_SERVICE = SNAPSHOT_ELEMENTS + """,
+in_service AS (
+  SELECT * FROM elements
+  WHERE kept AND epoch(fetched_at) - epoch(try_strptime(split_part(Time, '.', 1), '%Y-%m-%d %H:%M:%S')) + 3600 <= 300
+)"""
+LINE_SPACING = IN_SERVICE + """,
+placed AS (
+  SELECT DISTINCT ON (snapshot_id, VehicleNumber) * FROM in_service ORDER BY snapshot_id, VehicleNumber, pos DESC
+),
+pairs AS (
+  SELECT a.snapshot_id, a.fetched_at, a.VehicleNumber, a.Lines, b.VehicleNumber AS other,
+         pow(sin(radians(a.Lat - b.Lat) / 2), 2)
+         + cos(radians(a.Lat)) * cos(radians(b.Lat)) * pow(sin(radians(a.Lon - b.Lon) / 2), 2) AS h
+  FROM placed a JOIN placed b ON a.snapshot_id = b.snapshot_id AND a.Lines = b.Lines AND a.VehicleNumber <> b.VehicleNumber
+)
+SELECT snapshot_id, fetched_at, VehicleNumber, Lines, count(*) + 1 AS line_vehicles,
+       arg_min(other, (h, other)) AS nearest_vehicle, 2 * 6371000.0 * atan2(sqrt(min(h)), sqrt(1 - min(h))) AS distance_m
+FROM pairs GROUP BY ALL"""
+PEAK_VEHICLES_BY_LINE = IN_SERVICE + """,
+minutes AS (
+  SELECT vehicle_type, Lines, to_timestamp(floor(epoch(fetched_at) / 60) * 60) AS minute, count(DISTINCT VehicleNumber) AS n
+  FROM in_service GROUP BY ALL
+),
+fleets AS (SELECT vehicle_type, Lines, count(DISTINCT VehicleNumber) AS vehicles FROM in_service GROUP BY ALL)
+SELECT vehicle_type, Lines, max(n) AS peak_vehicles, arg_min(minute, (-n, minute)) AS peak_minute, any_value(vehicles) AS vehicles
+FROM minutes JOIN fleets USING (vehicle_type, Lines) GROUP BY vehicle_type, Lines"""
 SNAPSHOT_FLEET_COUNTS = SNAPSHOT_ELEMENTS + """
 SELECT s.snapshot_id, s.vehicle_type, s.fetched_at, s.elements,
        coalesce(count(*) FILTER (WHERE kept), 0)::INTEGER AS kept,
@@ -485,6 +527,10 @@ ORACLES = {
     "message_topic_summary": MESSAGE_TOPIC_SUMMARY,
     "busiest_vehicles": BUSIEST_VEHICLES,
     "latest_positions_from_messages": LATEST_POSITIONS_FROM_MESSAGES,
+    "fleet_positions_as_of": FLEET_POSITIONS_AS_OF,
+    "congestion_map": CONGESTION_MAP,
+    "line_spacing": LINE_SPACING,
+    "peak_vehicles_by_line": PEAK_VEHICLES_BY_LINE,
     "dedupe_messages": DEDUPE_MESSAGES,
     "message_source": MESSAGE_SOURCE,
     "out_of_order_arrivals": OUT_OF_ORDER_ARRIVALS,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetpulse.operators import motion
+from fleetpulse.operators import lines, motion
 from fleetpulse.operators.encode import keyed_messages
 from fleetpulse.operators.ranking import with_global_rank
 from fleetpulse.operators.shaping import speed_rows
@@ -54,6 +54,16 @@ def snapshot_fleet_counts(spark: SparkSession, base: str) -> DataFrame:
     return fleet_counts(snapshot_elements(_snapshots(spark, base)))
 
 
+def line_spacing(spark: SparkSession, base: str) -> DataFrame:
+    """For every vehicle in service in a snapshot, the nearest other vehicle on its line."""
+    return lines.line_spacing(lines.in_service(explode_snapshot(spark, base)))
+
+
+def peak_vehicles_by_line(spark: SparkSession, base: str) -> DataFrame:
+    """How many vehicles each line needs at its busiest minute, and when."""
+    return lines.peak_vehicles(lines.in_service(explode_snapshot(spark, base)))
+
+
 def ingest_messages(snapshots: DataFrame, kinds: DataFrame, vehicle_types=VEHICLE_TYPES) -> tuple[DataFrame, DataFrame]:
     """(messages, quarantine) for the chosen vehicle types: one keyed JSON message per kept
     element on its type's topic, and the bad snapshots and elements."""

@@ -55,6 +55,10 @@ QUERIES = {
     "message_topic_summary": (messages.message_topic_summary, ["topic"]),
     "busiest_vehicles": (messages.busiest_vehicles, ["rank"]),
     "latest_positions_from_messages": (messages.latest_positions_from_messages, ["VehicleNumber"]),
+    "fleet_positions_as_of": (messages.fleet_positions_as_of, ["VehicleNumber"]),
+    "congestion_map": (messages.congestion_map, ["hour", "cell_lat", "cell_lon"]),
+    "line_spacing": (snapshots.line_spacing, ["snapshot_id", "VehicleNumber"]),
+    "peak_vehicles_by_line": (snapshots.peak_vehicles_by_line, ["vehicle_type", "Lines"]),
     "dedupe_messages": (messages.dedupe_messages, ["topic", "partition", "offset"]),
     "message_source": (messages.message_source, ["topic", "partition", "offset"]),
     "out_of_order_arrivals": (messages.out_of_order_arrivals, ["topic", "partition"]),
