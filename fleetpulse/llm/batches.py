@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes that are worked on at a time; bounds a task's memory whatever the batch holds.
-SLICE_BYTES = 24_000_000
+SLICE_BYTES = 4_000_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,8 @@ from fleetpulse.llm.batches import Words, ascii_words, mix, sum_runs, text_slice
 #: scored is scored whole.
 TRAIN_DOCUMENTS, TRAIN_WORDS, TRAIN_LETTERS = 400, 20_000, 32
 ROUNDS, SMOOTHING = 4, 0.1
-#: Longest piece that is looked up, in characters with the mark of a word's start.
-LONGEST = 8
-#: Distinct words whose scores a Python worker remembers.
-REMEMBERED = 600_000
+#: Letters of words that are summed over at a time, and distinct words whose scores a Python worker remembers.
+LETTERS_AT_ONCE, REMEMBERED = 40_000, 200_000
 UNDETERMINED = "und"
 
 
@@ -43,15 +42,16 @@ def vocabulary_pieces(path: str) -> Pieces:
     """The pieces of letters in a public vocabulary; the sign for a word's start counts as a letter."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = (model.id_to_piece(i) for i in range(model.vocab_size()))
-    return Pieces([p for p in pieces if len(p) <= LONGEST and p.lower() == p and p.replace("▁", "").isalpha()])
+    return Pieces([p for p in pieces if p.lower() == p and (letters := p.replace("▁", ""))
+                   and all(category(c)[0] in "LM" for c in letters)])
 
 
-def _substring_hashes(words: list[str], width: int) -> Iterator[np.ndarray]:
-    """For each length up to LONGEST: [word, end], the hash of the characters before ``end``."""
+def _substring_hashes(words: list[str], width: int, longest: int) -> Iterator[np.ndarray]:
+    """For each length up to ``longest``: [word, end], the hash of the characters before ``end``."""
     letters = np.zeros((len(words), width + 1), np.uint64)
     letters[:, 1:] = np.array(words, f"U{width}").view(np.uint32).reshape(len(words), width)
     hashes = np.zeros_like(letters)
-    for _ in range(min(LONGEST, width)):
+    for _ in range(min(longest, width)):
         before = np.zeros_like(hashes)
         before[:, 1:] = hashes[:, :-1]
         hashes = before * np.uint64(0x9E3779B97F4A7C15) + mix(letters)
@@ -65,9 +65,8 @@ class Pieces:
     SLOTS = 19
 
     def __init__(self, pieces: list[str]):
-        self.count, self.tables = len(pieces), []
-        width = max(map(len, pieces))
-        hashes = np.array(list(_substring_hashes(pieces, width)))
+        self.count, self.tables, self.longest = len(pieces), [], max(map(len, pieces))
+        hashes = np.array(list(_substring_hashes(pieces, self.longest, self.longest)))
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         rest, keys = np.arange(len(pieces)), hashes[lengths - 1, np.arange(len(pieces)), lengths]
         while len(rest):
@@ -92,8 +91,8 @@ def _lattice(words: list[str], pieces: Pieces) -> np.ndarray:
     """For words of equal length, [word, end, length - 1]: the piece of that length which ends there, or -1.
     A character that is no piece has the number behind the last piece."""
     width = len(words[0])
-    found = np.full((len(words), width + 1, LONGEST), -1, np.int32)
-    for size, hashes in enumerate(_substring_hashes(words, width), 1):
+    found = np.full((len(words), width + 1, pieces.longest), -1, np.int32)
+    for size, hashes in enumerate(_substring_hashes(words, width, pieces.longest), 1):
         found[:, size:, size - 1] = pieces.find(hashes[:, size:])
     found[:, 1:, 0][found[:, 1:, 0] < 0] = pieces.count
     return found
@@ -102,29 +101,30 @@ def _lattice(words: list[str], pieces: Pieces) -> np.ndarray:
 def _forward(lattice: np.ndarray, probs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """[end, word, language]: the sum over all segmentations of the first ``end`` characters, and the log
     of what it has been divided by to stay in a float's range. ``probs`` has a last row of 0, for no piece."""
-    ends, words = lattice.shape[1], lattice.shape[0]
+    words, ends, longest = lattice.shape
     sums, scales = np.zeros((ends, words, probs.shape[1])), np.zeros((ends, words, probs.shape[1]))
     sums[0] = 1
     for end in range(1, ends):
-        for size in range(1, min(end, LONGEST) + 1):
+        for size in range(1, min(end, longest) + 1):
             sums[end] += probs[lattice[:, end, size - 1]] * sums[end - size]
         scales[end] = scales[end - 1]
-        if end % LONGEST == 0:
-            window = sums[end - LONGEST + 1: end + 1]
+        if end % longest == 0:
+            window = sums[end - longest + 1: end + 1]
             top = window.max(0)
             top[top == 0] = 1
             window /= top
-            scales[end - LONGEST + 1: end + 1] += np.log(top)
+            scales[end - longest + 1: end + 1] += np.log(top)
     return sums, scales
 
 
 def _alike(words: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
-    """Some thousand words of equal length at a time: their places, and themselves behind the sign of a start."""
+    """Some words of equal length at a time: their places, and themselves behind the sign of a start."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(lengths, kind="stable")
     for same in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-        for at in range(0, len(same), 4000):
-            yield same[at: at + 4000], ["▁" + words[i] for i in same[at: at + 4000]]
+        step = max(1, LETTERS_AT_ONCE // lengths[same[0]]) if len(same) else 1
+        for at in range(0, len(same), step):
+            yield same[at: at + step], ["▁" + words[i] for i in same[at: at + step]]
 
 
 def fit_pieces(words: list[str], counts: np.ndarray, pieces: Pieces) -> np.ndarray:
@@ -137,7 +137,7 @@ def fit_pieces(words: list[str], counts: np.ndarray, pieces: Pieces) -> np.ndarr
         for at, lattice in lattices:
             last = lattice.shape[1] - 1
             back = np.full_like(lattice, -1)  # the same words, read from their ends
-            for size in range(1, min(LONGEST, last) + 1):
+            for size in range(1, min(pieces.longest, last) + 1):
                 back[:, size:, size - 1] = lattice[:, last - np.arange(size, last + 1) + size, size - 1]
             ahead, behind = (s[..., 0] * np.exp(c[..., 0]) for s, c in (_forward(x, probs) for x in (lattice, back)))
             word, end, size = np.nonzero(lattice >= 0)
@@ -174,7 +174,8 @@ class LanguageModel:
         inner = letter_words(chunks.distinct)
         words = sum_runs(remembered_scores(self, inner.distinct.to_pylist())[inner.codes], inner.bounds)
         logs = sum_runs(words[chunks.codes], chunks.bounds) + np.log(self.priors)
-        letters = sum_runs(np.diff(inner.bounds)[chunks.codes], chunks.bounds)
+        lettered = pc.match_substring_regex(chunks.distinct, r"\p{L}").to_numpy(zero_copy_only=False)
+        letters = sum_runs(lettered[chunks.codes].astype(np.int64), chunks.bounds)
         shares = np.exp(logs - logs.max(1, keepdims=True))
         names = [self.languages[i] if some else UNDETERMINED for i, some in zip(shares.argmax(1), letters, strict=True)]
         return names, np.where(letters > 0, 1 / shares.sum(1), 0.0)

@@ -7,8 +7,10 @@ import re
 import string
 import textwrap
 from collections import Counter
+from functools import lru_cache
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.batches import ascii_words
@@ -31,24 +33,29 @@ def test_held_out_texts_get_their_language(spark, odd_docs):
     assert found.where("lang_pred != want or score < 0.5").isEmpty()
     odd = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in identify_languages(odd_docs, model).where("doc_id >= 100").collect()}
     assert all(odd[i] == ("und", 0.0) for i in (100, 101, 102, 103)) and odd[104][0] != "und"
+    marks = spark.createDataFrame([(1, "\u0301 \u093f")], "doc_id bigint, text string")
+    assert identify_languages(marks, model).first()["lang_pred"] == "und"
     kept = keep_identified(odd_docs, model)
     assert kept.columns == odd_docs.columns and kept.where("lang is null or doc_id between 100 and 103").isEmpty()
     assert kept.count() == odd_docs.count() - 4
 
 
-def test_word_probability_sums_over_all_segmentations():
+@pytest.mark.parametrize("word", ["there", "information", "unterschiedliche", "की"])
+def test_word_probability_sums_over_all_segmentations(word):
+    """Long pieces and pieces with vowel signs included."""
     pieces = vocabulary_pieces(tokenizer_file(PIECES))
     model = LanguageModel(["x"], tokenizer_file(PIECES), pa.array([1 / (pieces.count + 1)] * (pieces.count + 1)).to_numpy()[:, None], None)
     import sentencepiece
     known = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECES))
-    word, p = "▁there", 1 / (pieces.count + 1)
+    p = 1 / (pieces.count + 1)
     whole = {known.id_to_piece(i) for i in range(known.vocab_size())}
 
+    @lru_cache(None)
     def total(rest: str) -> float:
         return 1.0 if not rest else sum(p * total(rest[n:]) for n in range(1, len(rest) + 1)
                                         if n == 1 or (rest[:n] in whole))
 
-    assert abs(2.718281828459045 ** model.word_scores(["there"])[0, 0] / total(word) - 1) < 1e-9
+    assert abs(2.718281828459045 ** model.word_scores([word])[0, 0] / total("▁" + word) - 1) < 1e-9
 
 
 def test_nothing_to_learn_from(no_docs, odd_docs):
