@@ -60,7 +60,11 @@ def decoded_records(messages: DataFrame) -> DataFrame:
 
 def extract_rides_of(messages: DataFrame) -> DataFrame:
     """Valid rides, one per distinct record."""
-    return (valid_rides(_decoded(messages).filter(F.col("status") == VALID)).drop("value")
+    return _distinct_rides(_decoded(messages))
+
+
+def _distinct_rides(decoded: DataFrame) -> DataFrame:
+    return (valid_rides(decoded.filter(F.col("status") == VALID)).drop("value")
             .dropDuplicates(RECORD_ID)
             .select(*RECORD_ID, "arrival_ts", *RIDE_FIELDS))
 
@@ -142,8 +146,10 @@ def parse_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_rides(spark: SparkSession, base: str) -> DataFrame:
-    """Valid records bound to typed rides."""
-    return extract_rides_of(_messages(spark, base))
+    """Valid records bound to typed rides; the rejected ones are written to a table with their reason."""
+    decoded = decode_once(_messages(spark, base))
+    write_batch(quarantine_of_decoded(decoded), f"{run_dir(spark, 'extract_rides')}/rejects", "all")
+    return _distinct_rides(decoded)
 
 
 def message_quarantine(spark: SparkSession, base: str) -> DataFrame:

@@ -45,8 +45,11 @@ def select_vehicle_type(spark: SparkSession, base: str, vehicle_type: int = 2) -
 
 
 def explode_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """One typed ping per kept element of every usable snapshot."""
-    return kept_elements(snapshot_elements(_snapshots(spark, base)))
+    """One typed ping per kept element of every usable snapshot; bad snapshots and elements are written to a table with
+    their reason."""
+    elements = materialize(snapshot_elements(_snapshots(spark, base)), "snapshot_elements")
+    write_batch(rejected_elements(elements), f"{run_dir(spark, 'explode_snapshot')}/rejects", "all")
+    return kept_elements(elements)
 
 
 def snapshot_fleet_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -56,12 +59,12 @@ def snapshot_fleet_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def line_spacing(spark: SparkSession, base: str) -> DataFrame:
     """For every vehicle in service in a snapshot, the nearest other vehicle on its line."""
-    return lines.line_spacing(lines.in_service(explode_snapshot(spark, base)))
+    return lines.line_spacing(lines.in_service(kept_elements(snapshot_elements(_snapshots(spark, base)))))
 
 
 def peak_vehicles_by_line(spark: SparkSession, base: str) -> DataFrame:
     """How many vehicles each line needs at its busiest minute, and when."""
-    return lines.peak_vehicles(lines.in_service(explode_snapshot(spark, base)))
+    return lines.peak_vehicles(lines.in_service(kept_elements(snapshot_elements(_snapshots(spark, base)))))
 
 
 def ingest_messages(snapshots: DataFrame, kinds: DataFrame, vehicle_types=VEHICLE_TYPES) -> tuple[DataFrame, DataFrame]:
