@@ -13,8 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.operators import motion
@@ -22,11 +21,16 @@ from fleetpulse.operators.decode import REJECTED, VALID, classify_values
 from fleetpulse.operators.encode import keyed_messages
 from fleetpulse.operators.shaping import position_rows, speed_rows
 from fleetpulse.operators.snapshot import kept_elements, rejected_elements, snapshot_elements
-from fleetpulse.sinks.tables import BATCH_COLUMN, write_batch, write_cassandra
+from fleetpulse.schemas import PINGS
+from fleetpulse.sinks.tables import write_batch, write_cassandra
+from fleetpulse.sinks.versions import VersionedTable
 from fleetpulse.sources.messages import RECORD_ID
 from fleetpulse.streaming.pairing import Replays, arrival_order_key, pair_stream
+from fleetpulse.streaming.records import start_once_per_record
 
 POLL_TRIGGER = {"processingTime": "10 seconds"}
+#: The live state table: a vehicle's last ping and its speed.
+STATE = T.StructType([*PINGS.fields, T.StructField("Speed", T.DoubleType())])
 
 
 def start_sink(stream: DataFrame, path: str | None, checkpoint: str, trigger: dict | None = None,
@@ -62,11 +66,9 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
     return classify_values(messages.select(*RECORD_ID, "arrival_ts", "value"))
 
 
-def rejects_stream(messages: DataFrame) -> DataFrame:
-    """Rejected records with their reason, each record once. The state keeps the ids of rejected
-    records for good: a time limit would drop new records of a partition that lags behind."""
-    rejected = decoded_stream(messages).filter(F.col("status") == REJECTED)
-    return rejected.dropDuplicates(RECORD_ID).select(*RECORD_ID, "value", "reason")
+def rejected_rows(messages: DataFrame) -> DataFrame:
+    """Rejected records with their reason."""
+    return decoded_stream(messages).filter(F.col("status") == REJECTED).select(*RECORD_ID, "value", "reason")
 
 
 def valid_stream(messages: DataFrame) -> DataFrame:
@@ -89,24 +91,19 @@ def start_speed_job(messages: DataFrame, out: str, checkpoint: str, trigger: dic
     return [
         start_sink(message_speed_stream(messages), f"{out}/speed", f"{checkpoint}/speed", trigger,
                    cassandra=cassandra),
-        start_sink(rejects_stream(messages), f"{out}/rejects", f"{checkpoint}/rejects", trigger),
+        start_quarantine(messages, f"{out}/rejects", f"{checkpoint}/rejects", trigger),
     ]
 
 
 def start_quarantine(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Divert rejected records to a quarantine table as they arrive."""
-    return start_sink(rejects_stream(messages), out, checkpoint, trigger)
-
-
-def position_stream(messages: DataFrame) -> DataFrame:
-    """Valid raw pings shaped for the position table, each record once. The state keeps one record
-    id for each archived ping; on a large topic, keep it in the RocksDB state store."""
-    valid = valid_stream(messages).dropDuplicates(RECORD_ID)
-    return position_rows(valid, identity=RECORD_ID, extra=RECORD_ID)
+    """Divert rejected records to a quarantine table as they arrive, each record once."""
+    return start_once_per_record(messages, rejected_rows, out, checkpoint, trigger or POLL_TRIGGER)
 
 
 def start_position_archive(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    return start_sink(position_stream(messages), out, checkpoint, trigger)
+    """Archive valid raw pings, shaped for the position table, each record once."""
+    return start_once_per_record(messages, lambda new: position_rows(valid_stream(new), identity=RECORD_ID, extra=RECORD_ID),
+                                 out, checkpoint, trigger or POLL_TRIGGER)
 
 
 def processing_time_panes(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -146,36 +143,24 @@ def start_segment_metrics(pings: DataFrame, out: str, checkpoint: str, trigger:
 def start_latest_state(pings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep a state table with each vehicle's last ping and speed.
 
-    Each micro-batch merges its newest row per vehicle into the previous version of the table and
-    writes the result as version ``<batch id>``; the current table is the newest version. The
-    work per batch grows with the fleet, never with the history.
+    Each micro-batch merges its newest row per vehicle into the version before it and writes the result as the next
+    version. The work per batch grows with the fleet, never with the history, and so does the space that the table takes.
     """
-    spark = pings.sparkSession
+    state = VersionedTable(pings.sparkSession, out)
     rows = ping_pairs_stream(pings, delayed=False).select(*motion.RIDE_OUTPUT)
+    ride = F.max_by(F.struct(*motion.RIDE_OUTPUT), "seq").alias("r")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.groupBy("VehicleNumber").agg(ride).select("r.*")
+        merged = newest.unionByName(state.read(STATE, before=batch_id)).groupBy("VehicleNumber").agg(ride).select("r.*")
+        state.write(merged, batch_id)
+
+    return rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(**(trigger or POLL_TRIGGER)).start()
+
 
-    def merge(batch: DataFrame, batch_id: int) -> DataFrame:
-        newest = batch.groupBy("VehicleNumber").agg(F.max_by(F.struct(*motion.RIDE_OUTPUT), "seq").alias("r")).select("r.*")
-        previous = read_latest_state(spark, out, before=batch_id)
-        merged = newest if previous is None else newest.unionByName(previous)
-        return (merged.groupBy("VehicleNumber").agg(F.max_by(F.struct(*motion.RIDE_OUTPUT), "seq").alias("r"))
-                .select("r.*"))
-
-    return start_sink(rows, out, checkpoint, trigger, transform=merge)
-
-
-def read_latest_state(spark, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of a state table written by :func:`start_latest_state`."""
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    versions = table.select(F.col(BATCH_COLUMN).cast("long").alias("v")).distinct()
-    if before is not None:
-        versions = versions.filter(F.col("v") < before)
-    newest = versions.agg(F.max("v")).first()[0]
-    if newest is None:
-        return None
-    return table.filter(F.col(BATCH_COLUMN).cast("long") == newest).drop(BATCH_COLUMN)
+def read_latest_state(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a state table written by :func:`start_latest_state`."""
+    return VersionedTable(spark, path).read(STATE)
 
 
 def tumbling_panes_stream(pings: DataFrame, lateness: str = "1 hour", width: str = "10 seconds") -> DataFrame:
