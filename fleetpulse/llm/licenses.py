@@ -1,10 +1,10 @@
 """Find licence notices and name their family.
 
-A logistic regression over hashed words and word pairs reads every paragraph (line) of every text. It is fitted
-to wordings of the known notices, varied at random, and to ordinary paragraphs of the corpus. Its probabilities
-are calibrated on paragraphs that it hasn't seen. Families are named by their own wordings: around each word that
-notices use, the text is searched for stretches that share enough word pairs with a wording, over line ends and
-inside long lines. Other paragraphs that read like a licence are ``unknown``.
+A logistic regression over hashed words and word pairs is fitted to wordings of the known notices, varied at random, and
+to ordinary paragraphs of the corpus. Its probabilities are calibrated on paragraphs that it hasn't seen. Around each word
+that notices use, it reads windows of many sizes, over line ends and inside long lines, and names the likeliest family of
+each. A predicted family counts if its windows hold a stretch that shares enough word pairs with one of its wordings.
+Lines that read like a licence, but have no confirmed family, are ``unknown``.
 """
 
 from __future__ import annotations
@@ -110,6 +110,8 @@ MIN_WORDS = 3
 #: Every wording has one of these words; so many characters around them are searched for wordings.
 CUE, AROUND = r"(?i)licen[cs]e|permission|permitted|redistribut", 1500
 WORD = re.compile(r"[^\W_]+")
+#: Words in the windows that the classifier reads; each size moves on by an eighth of itself. Words read at a time.
+WINDOWS, READ = (3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96), 20_000
 #: Least probability of a notice, and least share of a wording's word pairs that it must hold.
 CERTAIN, ALIKE = 0.5, 0.6
 
@@ -150,6 +152,27 @@ class LicenseModel:
         shares[np.diff(bounds) < 2 * MIN_WORDS] = np.eye(len(self.classes))[-1]
         return shares
 
+    def predicted_places(self, words: list[str]) -> dict[str, np.ndarray]:
+        """For each known family that is the likeliest class of a window of ``words``: which words are in such windows."""
+        edges = np.zeros((len(self.classes), len(words) + 1), np.int64)
+        hashes = hash_words(pa.array(words, pa.string())) if words else np.zeros(0, np.uint64)
+        for at in range(0, len(words), READ):
+            own = hashes[at: at + READ + WINDOWS[-1]]
+            single, first = (self.weights[:, (h % np.uint64(FEATURES)).astype(np.int64)].T for h in (own, mix(own)))
+            pairs = self.weights[:, (mix(own[:-1] * np.uint64(3) + own[1:]) % np.uint64(FEATURES)).astype(np.int64)].T
+            # Sums of single words, and of pairs with the word before.
+            singles, pairs = (np.vstack((np.zeros(len(self.classes)), np.cumsum(w, 0))) for w in (single, pairs))
+            for size in sorted({min(size, len(own)) for size in WINDOWS}):
+                start = np.arange(0, len(own) - size + 1, max(1, size // 8))
+                total = singles[start + size] - singles[start] + pairs[start + size - 1] - pairs[start] + first[start]
+                scores = total / (2 * size) + self.bias
+                best = scores.argmax(1)
+                clear = (scores >= scores.max(1, keepdims=True)).sum(1) == 1
+                np.add.at(edges, (best[clear], at + start[clear]), 1)
+                np.add.at(edges, (best[clear], at + start[clear] + size), -1)
+        inside = np.cumsum(edges, 1)[:, :-1] > 0
+        return {family: places for family, places in zip(self.classes[:-2], inside, strict=False) if places.any()}
+
 
 def fit_licenses(ordinary: list[str], steps: int = 300, seed: int = 5) -> LicenseModel:
     """Fit to varied notices and to ``ordinary`` paragraphs; a fifth of both calibrates the probabilities."""
@@ -200,9 +223,9 @@ def wording_share(paragraph: str, family: str) -> float:
     return max(len(own & t) / len(t) for t in TEMPLATES[family])
 
 
-def named_notices(text: str) -> list[tuple[int, int, str, float]]:
-    """(start, end, family, alike) of each stretch of ``text`` that holds a family's wording, in order. Of those that
-    overlap, the one that shares the most word pairs with its wording stays."""
+def named_notices(text: str, model: LicenseModel) -> list[tuple[int, int, str, float]]:
+    """(start, end, family, alike) of each stretch of ``text`` where ``model`` predicts a family and a wording of that
+    family confirms it, in order. Of those that overlap, the one that shares the most word pairs with its wording stays."""
     areas: list[list[int]] = []
     for cue in re.finditer(CUE, text):
         start, end = max(0, cue.start() - AROUND), cue.end() + AROUND
@@ -216,11 +239,11 @@ def named_notices(text: str) -> list[tuple[int, int, str, float]]:
         places: dict[tuple[str, str], list[int]] = {}
         for i, (one, other) in enumerate(zip(words, words[1:], strict=False)):
             places.setdefault((one[2], other[2]), []).append(i)
-        for family, templates in TEMPLATES.items():
-            for template in templates:
+        for family, predicted in model.predicted_places([w[2] for w in words]).items():
+            for template in TEMPLATES[family]:
                 if sum(pair in places for pair in template) < ALIKE * len(template):
                     continue
-                hits = sorted((i, pair) for pair in template for i in places.get(pair, ()))
+                hits = sorted((i, pair) for pair in template for i in places.get(pair, ()) if predicted[i])
                 reach, last, inside = len(template) * 5 // 4 + 2, 0, Counter()
                 for first, (i, pair) in enumerate(hits):
                     while last < len(hits) and hits[last][0] < i + reach:
@@ -279,7 +302,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
             rows, taken = [], set()
             for doc in np.flatnonzero(pc.match_substring_regex(texts, CUE).to_numpy(zero_copy_only=False)):
                 text = texts[int(doc)].as_py()
-                for start, end, family, alike in named_notices(text):
+                for start, end, family, alike in named_notices(text, model):
                     first = text.count("\n", 0, start)
                     taken.update((doc, i) for i in range(first, first + text.count("\n", start, end) + 1))
                     start, end = _whole_line(text, start, end)

@@ -7,6 +7,7 @@ import re
 import string
 import textwrap
 from collections import Counter
+from dataclasses import replace
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from fleetpulse.llm.batches import ascii_words
 from fleetpulse.llm.bpe import tokenizer_file
 from fleetpulse.llm.fertility import judge_documents, keep_good_documents, repeated_lines, repeated_words
 from fleetpulse.llm.language import LanguageModel, identify_languages, keep_identified, train_language_model, vocabulary_pieces
-from fleetpulse.llm.licenses import WORDINGS, named_notices, scan_licenses, train_license_model
+from fleetpulse.llm.licenses import WINDOWS, WORDINGS, fit_licenses, named_notices, paragraph_features, scan_licenses, train_license_model
 from fleetpulse.llm.personal_data import find_personal_data, known_forms, luhn
 from fleetpulse.llm.secret_scan import KINDS, find_secrets, mask_secrets
 from tests.llm.conftest import prose
@@ -184,10 +185,36 @@ def test_wrapped_notices_and_notices_inside_long_lines(spark, odd_docs):
     assert found == [(i, family) for i, _, family in rows]
 
 
-def test_neighbouring_families_are_told_apart():
+@pytest.fixture(scope="module")
+def license_model():
+    return fit_licenses([prose("en", 40 + i % 60, i) for i in range(300)])
+
+
+def test_classifier_names_the_families(license_model):
+    """Templates only confirm: a classifier that has learnt nothing leaves every notice without a family."""
+    text = f"{prose('en', 30, 1)} {WORDINGS['MIT'][1]} {prose('en', 30, 2)}"
+    assert [f for *_, f, _ in named_notices(text, license_model)] == ["MIT"]
+    blank = replace(license_model, weights=license_model.weights * 0, bias=license_model.bias * 0)
+    assert not any(named_notices(w, blank) for wordings in WORDINGS.values() for w in wordings)
+
+
+def test_windows_have_the_scores_of_paragraphs(license_model):
+    """Every window's family equals that of the same words read as a paragraph."""
+    words = re.findall(r"[^\W_]+", f"{prose('en', 9, 3)} {WORDINGS['GPL-2.0'][1]} {WORDINGS['ISC'][0]} {prose('en', 9, 4)}".lower())
+    wanted: dict[str, set[int]] = {}
+    for size in WINDOWS:
+        size = min(size, len(words))
+        for start in range(0, len(words) - size + 1, max(1, size // 8)):
+            scores = license_model.scores(*paragraph_features(pa.array([" ".join(words[start: start + size])])))[0]
+            wanted.setdefault(license_model.classes[scores.argmax()], set()).update(range(start, start + size))
+    found = {f: set(places.nonzero()[0].tolist()) for f, places in license_model.predicted_places(words).items()}
+    assert found == {f: places for f, places in wanted.items() if f in WORDINGS} and "GPL-2.0" in found
+
+
+def test_neighbouring_families_are_told_apart(license_model):
     for family, wordings in WORDINGS.items():
         for wording in wordings:
-            assert [f for *_, f, _ in named_notices(f"some words {wording} and more of them")] == [family], wording
+            assert [f for *_, f, _ in named_notices(f"some words {wording} and more of them", license_model)] == [family], wording
     for other in ("This work is licensed under the GNU General Public License, version 1.", "SPDX-License-Identifier: Zlib",
                   "This work is licensed under a Creative Commons Attribution 3.0 International License."):
-        assert not named_notices(other), other
+        assert not named_notices(other, license_model), other
