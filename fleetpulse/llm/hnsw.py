@@ -3,6 +3,10 @@
 Every level links a random part of the nodes, each level about a sixteenth of the one below it. A search walks
 from the top level down; on each level it keeps a beam of the nearest nodes seen and visits their neighbours
 until all of the beam has been visited.
+
+Vectors in tight groups link among themselves, and no way may lead to some groups. So a finished graph looks up each of
+its nodes; those that it doesn't find become doors, as the nodes of the second level are. On the lowest level, a search
+also starts from the doors nearest to the query.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ class Graph:
 
     vectors: np.ndarray
     levels: list[np.ndarray] = field(default_factory=list)  # from the lowest: [node, link], -1 for none
+    doors: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     @classmethod
     def build(cls, vectors: np.ndarray) -> Graph:
@@ -47,6 +52,13 @@ class Graph:
                 stop = min(sizes[level], done + min(BATCH, max(32, done)))
                 graph._insert(level, done, stop)
                 done = stop
+        graph.doors = np.arange(sizes[1] if len(sizes) > 1 else 0)
+        lost = []
+        for start in range(0, len(vectors), BATCH):
+            own = np.arange(start, min(start + BATCH, len(vectors)))
+            found, _ = graph.search(vectors[own], BUILD_BEAM)
+            lost.append(own[~(found == own[:, None]).any(1)])
+        graph.doors = np.union1d(graph.doors, np.concatenate(lost)).astype(np.int64) if lost else graph.doors
         return graph
 
     def _insert(self, level: int, start: int, stop: int) -> None:
@@ -94,6 +106,11 @@ class Graph:
         entry = np.zeros((len(queries), 1), np.int64)
         for upper in range(len(self.levels) - 1, level, -1):
             entry = self._walk(queries, entry, 2, upper, len(self.levels[upper]))[0][:, :1]
+        if level == 0 and among is None and len(self.doors):
+            near = queries @ self.vectors[self.doors].T
+            count = min(len(self.doors), beam // 2)
+            nearest = self.doors[np.argpartition(-near, count - 1, axis=1)[:, :count]]
+            entry = np.hstack((entry, np.where(nearest == entry, -1, nearest)))
         among = among or len(self.levels[level])
         return self._walk(queries, np.where(entry < among, entry, 0), beam, level, among)
 
@@ -104,8 +121,8 @@ class Graph:
         nodes = np.full((len(queries), beam), -1, np.int64)
         near = np.full((len(queries), beam), -np.inf, np.float32)
         visited = np.ones((len(queries), beam), bool)
-        nodes[:, :1], visited[:, :1] = entry, False
-        near[:, :1] = np.einsum("qd,qcd->qc", queries, self.vectors[entry])
+        nodes[:, : entry.shape[1]], visited[:, : entry.shape[1]] = entry, entry < 0
+        near[:, : entry.shape[1]] = np.where(entry < 0, -np.inf, np.einsum("qd,qcd->qc", queries, self.vectors[entry]))
         live = np.arange(len(queries))
         while len(live):
             order = np.argsort(visited[live], axis=1, kind="stable")[:, : min(VISITS, beam)]  # best of the unvisited

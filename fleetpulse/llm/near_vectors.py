@@ -1,9 +1,9 @@
 """Link embedding vectors whose cosine is high, and group what the links connect.
 
 Equal vectors are one node with a weight. Nodes are dealt to shards, each with its own small-world graph, and
-every node is looked up in every shard. A lookup whose whole beam is near enough may have missed more, so its
-beam is doubled; so are all beams of a task until a sample of its lookups finds what comparing with every vector
-of the shard finds. Cosines are confirmed in double precision.
+every node is looked up in every shard. A lookup may have missed something if half of its beam is near enough, so it is
+repeated with a wider one; so are all lookups of a task until a sample of them, large enough to have some hundred links,
+finds what comparing with every vector of the shard finds. Cosines are confirmed in double precision.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from fleetpulse.storage import materialize
 COSINE = 0.95
 #: At least so many shards, of about so many vectors at most; lookups of one task.
 SHARDS, SHARD_VECTORS, LOOKUPS = 8, 50_000, 20_000
-FIRST_BEAM, AUDITED, RECALL = 32, 64, 0.99
+FIRST_BEAM, RECALL = 32, 0.99
+#: A sample of lookups is doubled from the first number on until it has the second number of links, or is an eighth of all.
+AUDITED, AUDITED_LINKS = 64, 300
 #: Single precision finds candidates from this much below the threshold on.
 SLACK = 1e-4
 NODE = "id bigint, weight bigint, vector array<double>"
@@ -46,13 +48,17 @@ def lookup(graph: Graph, queries: np.ndarray, cosine: float) -> Iterator[tuple[n
     def scan(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.nonzero(queries[some] @ graph.vectors.T >= cosine - SLACK)
 
-    sample = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    true = len(scan(sample)[0])
+    audited = AUDITED
     while beam < size // 4:  # audit: a beam is wide enough if it finds what a scan finds, or is known to be too narrow
-        nodes, near = graph.search(queries[sample], beam)
-        full = near[:, -1] >= cosine - SLACK
-        row, _ = _hits(nodes, near, cosine)
-        if (~full[row]).sum() >= RECALL * (true - np.isin(scan(sample)[0], np.flatnonzero(full)).sum()):
+        sample = np.unique(np.linspace(0, len(queries) - 1, audited).astype(int))
+        true = np.bincount(scan(sample)[0], minlength=len(sample))
+        if true.sum() - len(sample) < AUDITED_LINKS and 16 * audited <= len(queries):  # most find themselves, too
+            audited *= 2
+            continue
+        found = [graph.search(queries[sample[at: at + BATCH]], beam) for at in range(0, len(sample), BATCH)]
+        near = np.concatenate([near for _, near in found]) >= cosine - SLACK
+        closed = near.sum(1) < beam // 2
+        if near[closed].sum() >= RECALL * true[closed].sum():
             break
         beam *= 2
     open_ = np.arange(len(queries))
@@ -64,7 +70,7 @@ def lookup(graph: Graph, queries: np.ndarray, cosine: float) -> Iterator[tuple[n
                 row, node = scan(some)
             else:
                 nodes, near = graph.search(queries[some], beam)
-                full = near[:, -1] >= cosine - SLACK
+                full = (near >= cosine - SLACK).sum(1) >= beam // 2
                 wider.append(some[full])
                 row, node = _hits(nodes, near, cosine)
                 row, node = row[~full[row]], node[~full[row]]
@@ -96,10 +102,11 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         links = [[level[i].tolist() for level in graph.levels if i < len(level)] for i in range(len(table))]
         return pa.table({**{c: table[c] for c in ("size", "shard", "id", "weight", "vector")},
                          "place": pa.array(np.arange(len(table), dtype=np.int32)),
+                         "door": pa.array(np.isin(np.arange(len(table)), graph.doors)),
                          "links": pa.array(links, pa.list_(pa.list_(pa.int32())))})
 
     index = materialize(kinds.groupBy("size", "shard").applyInArrow(
-        build, f"size int, shard int, {NODE}, place int, links array<array<int>>"), "graphs")
+        build, f"size int, shard int, {NODE}, place int, door boolean, links array<array<int>>"), "graphs")
 
     def search(index: pa.Table, queries: pa.Table) -> pa.Table:
         found = {"id": pa.array([], pa.int64()), "other": pa.array([], pa.int64()), "n": pa.array([], pa.int64())}
@@ -108,7 +115,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         index = index.sort_by("place")
         exact, links = _unit(index["vector"]), index["links"].to_pylist()
         graph = Graph(exact.astype(np.float32), [
-            np.array([x[level] for x in links if level < len(x)], np.int32) for level in range(max(map(len, links)))])
+            np.array([x[level] for x in links if level < len(x)], np.int32) for level in range(max(map(len, links)))],
+            np.flatnonzero(index["door"].to_numpy()))
         ids, weights, own = (c.to_numpy() for c in (index["id"], index["weight"], queries["id"]))
         asked = _unit(queries["vector"])
         counts, star = np.zeros(len(own), np.int64), (np.zeros(0, np.int64), np.zeros(0, np.int64))
