@@ -6,8 +6,8 @@ other and vary less than independent ones, and bidding stops once no place can c
 bring similar classes together; what is reported has been confirmed on the full sets.
 
 A large group of near copies isn't compared pair by pair. In each band its members are held against the member
-that shares most with all others, the hub. Only members that are still in different components after that are
-compared with each other, and only if their distances from the hub and a finer signature allow them to be similar.
+that shares most with all others, the hub. Most are then in one component. Only members outside the band's largest one are
+compared with the rest, and only if their distances from the hub and a finer signature allow them to be similar.
 """
 
 from __future__ import annotations
@@ -163,15 +163,17 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILAR) -> DataFrame:
     reach = 1 - percent / 100
     distance = F.when(F.col("id") == F.col("hub"), 0.0).otherwise(1 - F.col("shared") / F.col("total"))
     grouped = held.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.count("*").alias("n")).where("low != high and n > 2").select("band")
+    parts = grouped.groupBy("band", "component").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"),
+                                      F.sum("n").alias("n")).where("parts > 1 and n > 2").select("band", "main")
     open_ = grouped.join(mixed, "band").join(to_hub.withColumnsRenamed({"a": "id", "b": "hub"}), ["id", "hub"], "left").select(
-        "band", "id", "component", distance.alias("distance"))
+        "band", "id", "component", "main", distance.alias("distance"))
     bands = open_.groupBy("id").agg(F.collect_set("band").alias("bands"))
     open_ = materialize(open_.join(bands, "id").join(sets.select("id", "bits"), "id").withColumn(
         "ring", F.floor(F.col("distance") / reach)), "open")
     names = ("id", "component", "distance", "bands", "bits")
-    one = open_.withColumnsRenamed({n: f"{n}_a" for n in names}).withColumn("ring", F.explode(F.array(F.col("ring"), F.col("ring") + 1)))
+    outside = open_.where("component != main").withColumnsRenamed({n: f"{n}_a" for n in names})
+    one = outside.withColumn("ring", F.explode(F.sequence(F.col("ring") - 1, F.col("ring") + 1)))
     two = open_.withColumnsRenamed({n: f"{n}_b" for n in names})
     late = one.join(two, ["band", "ring"]).where(
         (F.col("component_a") != F.col("component_b")) & (F.abs(F.col("distance_a") - F.col("distance_b")) <= reach + 1e-9)

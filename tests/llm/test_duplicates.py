@@ -8,8 +8,9 @@ import random
 import numpy as np
 
 from fleetpulse.llm.components import components
+from fleetpulse.llm.hnsw import Graph
 from fleetpulse.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, superminhash
-from fleetpulse.llm.near_vectors import link_vectors
+from fleetpulse.llm.near_vectors import COSINE, SLACK, link_vectors, lookup
 from tests.llm.conftest import prose
 
 
@@ -85,3 +86,47 @@ def test_vector_links_equal_all_pairs(spark):
     assert all((found[i]["n_links"], found[i]["component_id"]) == (near[k].sum() - 1, low[i]) for k, i in enumerate(ids))
     assert all((found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True) for i, _ in odd)
     assert link_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).isEmpty()
+
+
+def grouped_vectors(groups: int, size: int, seed: int) -> np.ndarray:
+    """Made-up unit vectors in tight groups that are far from each other."""
+    rng = np.random.default_rng(seed)
+    vectors = np.repeat(rng.normal(size=(groups, 16)), size, 0) + rng.normal(size=(groups * size, 16)) * 0.05
+    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True))[rng.permutation(groups * size)]
+
+
+def test_graph_search_reaches_every_group():
+    vectors = grouped_vectors(100, 60, 2).astype(np.float32)
+    found = np.zeros(len(vectors), int)
+    for query, _ in lookup(Graph.build(vectors), vectors, COSINE):
+        found += np.bincount(query, minlength=len(vectors))
+    assert (found == (vectors @ vectors.T >= COSINE - SLACK).sum(1)).all()
+
+
+def test_links_of_large_shards_equal_all_pairs(spark):
+    """More than a thousand vectors in each shard, so that lookups go through the graphs."""
+    vectors = grouped_vectors(300, 30, 3)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    near = vectors @ vectors.T >= COSINE
+    found = {r["vec_id"]: r for r in link_vectors(rows).collect()}
+    assert all(found[i]["n_links"] == near[i].sum() - 1 for i in range(len(vectors)))
+    assert all(found[i]["component_id"] <= near[i].argmax() for i in range(len(vectors)))
+
+
+def test_copies_beside_a_far_relative_are_not_compared_with_each_other(spark):
+    """A large group, and texts similar to only a few of its members: the groups equal those of all pairs."""
+    rng, rows, base = random.Random(9), [], prose("en", 120, 77).split()
+    for i in range(80):
+        copy, spot = list(base), rng.randrange(110)
+        copy[spot: spot + rng.randint(0, 4)] = ["changed"]
+        rows.append((i, " ".join(copy)))
+    for i in range(80, 95):
+        copy = rows[rng.randrange(80)][1].split()
+        for _ in range(rng.randint(2, 6)):
+            copy[rng.randrange(len(copy))] = f"new{i}"
+        rows.append((i, " ".join(copy)))
+    sets = {i: shingles(t) for i, t in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    low = groups(links, list(sets))
+    found = group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == low and len(set(low.values())) > 1
