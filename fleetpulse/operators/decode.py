@@ -166,6 +166,24 @@ def parse_flags(records: DataFrame) -> DataFrame:
     return kept.select("topic", "partition", "offset", F.col("_obj").isNotNull().alias("parsed"))
 
 
+def with_members(df: DataFrame, value_col: str, alias: str) -> DataFrame:
+    """Add ``alias``: the top-level members of a text that is exactly one well-formed JSON object, as an array of (field,
+    json_type); NULL for other texts. Of a repeated name, the last value counts."""
+    entries = F.map_entries(F.from_json(value_col, "map<string,variant>", _STRICT))
+    names = F.transform(entries, lambda e: e["key"])
+    last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    own = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last)
+
+    def member(entry: Column) -> Column:
+        kind = F.schema_of_variant(entry["value"])
+        named = (F.when(_is_number(kind), F.lit("number")).when(kind == "VOID", F.lit("null"))
+                 .otherwise(F.lower(F.substring_index(kind, "<", 1))))
+        return F.struct(entry["key"].alias("field"), named.alias("json_type"))
+
+    return (with_json_object(df, value_col, "_obj")
+            .withColumn(alias, F.when(F.col("_obj").isNotNull(), F.transform(own, member))).drop("_obj"))
+
+
 def valid_rides(classified: DataFrame) -> DataFrame:
     """Rows of a classified table whose record binds to a ride."""
     return classified.filter(F.col("status") == VALID).drop("status", "reason")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fleetpulse.functions.fixtime import fix_millis, parse_fix_time
 from fleetpulse.functions.ids import row_id
@@ -22,6 +22,7 @@ from fleetpulse.operators.decode import (
     parse_flags,
     rejects,
     valid_rides,
+    with_members,
 )
 from fleetpulse.operators.encode import broadcast_if_small
 from fleetpulse.operators.ranking import with_order_id
@@ -182,6 +183,22 @@ def message_topic_summary(spark: SparkSession, base: str) -> DataFrame:
                     "skipped", "rejected", "valid", "vehicles"))
 
 
+def message_field_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per topic, field name and JSON type: how many records have it, of how many objects, and from when to when.
+
+    Every field that was ever sent has its rows, whether the speed job knows it or not. Only names and types leave the
+    parse, so the values are never shuffled."""
+    messages = with_members(_messages(spark, base).select(*RECORD_ID, "arrival_ts", "value"), "value", "members").drop("value")
+    # A member without a name stands for the object itself.
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type")))
+    members = distinct_records(messages).select("topic", "arrival_ts", F.inline(F.concat("members", itself)))
+    counts = members.groupBy("topic", "field", "json_type").agg(
+        F.count("*").alias("records"), F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
+    objects = F.max(F.when(F.col("field").isNull(), F.col("records"))).over(Window.partitionBy("topic"))
+    return counts.withColumn("objects", objects).where("field is not null").select(
+        "topic", "field", "json_type", "records", "objects", "first_arrival", "last_arrival")
+
+
 def resent_values(spark: SparkSession, base: str) -> DataFrame:
     """Value texts sent as two or more distinct records."""
     from fleetpulse.operators.decode import is_skipped

@@ -235,6 +235,15 @@ MESSAGE_QUARANTINE = DECODED + """
 SELECT topic, "partition", "offset", value, reason FROM decoded WHERE status = 'rejected'"""
 PARSE_MESSAGES = DECODED + """
 SELECT topic, "partition", "offset", is_object AS parsed FROM decoded WHERE NOT skipped"""
+MESSAGE_FIELD_PROFILE = DECODED + """,
+objects AS (SELECT *, count(*) OVER (PARTITION BY topic) AS n_objects FROM typed WHERE is_object),
+named AS (SELECT *, unnest(list_distinct(json_keys(value))) AS field FROM objects),
+members AS (SELECT *, json_type(value, '/' || replace(replace(field, '~', '~0'), '/', '~1')) AS t FROM named)
+SELECT topic, field,
+       CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object'
+              WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+       count(*) AS records, n_objects AS objects, min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
+FROM members GROUP BY topic, field, json_type, n_objects"""
 MESSAGE_TOPIC_SUMMARY = DECODED + """,
 landed AS (SELECT topic, count(*) AS n_rows FROM messages GROUP BY topic)
 SELECT topic, n_rows AS "rows", count(*) AS records, n_rows - count(*) AS landed_twice,
@@ -525,6 +534,7 @@ ORACLES = {
     "message_quarantine": MESSAGE_QUARANTINE,
     "parse_messages": PARSE_MESSAGES,
     "message_topic_summary": MESSAGE_TOPIC_SUMMARY,
+    "message_field_profile": MESSAGE_FIELD_PROFILE,
     "busiest_vehicles": BUSIEST_VEHICLES,
     "latest_positions_from_messages": LATEST_POSITIONS_FROM_MESSAGES,
     "fleet_positions_as_of": FLEET_POSITIONS_AS_OF,

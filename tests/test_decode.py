@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.codes import numeric_code
 from fleetpulse.functions.fixtime import fix_millis, parse_fix_time
-from fleetpulse.operators.decode import classify_values
+from fleetpulse.operators.decode import classify_values, with_members
 from fleetpulse.operators.encode import encode_ping
 from fleetpulse.operators.snapshot import fleet_counts, kept_elements, scan_snapshots, snapshot_elements
 from fleetpulse.schemas import SNAPSHOTS
@@ -165,3 +165,12 @@ def test_a_numeric_route_code_keeps_its_text(spark):
     codes = ["100.0", "1e2", "-0", "17.50", "17"]
     texts = spark.createDataFrame([(REPEATED.replace('"Lat":52.5,', '').replace('"17"', c),) for c in codes], "value string")
     assert sorted(r["Lines"] for r in classify_values(texts).collect()) == sorted(codes)
+
+
+def test_members_have_their_last_value_and_only_objects_have_any(spark):
+    """Made-up texts with repeated names, trailing text and other values than objects."""
+    texts = [' {"a":1,"b ":null,"a":"x","c":[1],"d":{"e":1},"F":true} ', "{}", "[1]", '{"a":1} x', "{'a':1}", "", None]
+    rows = with_members(spark.createDataFrame(list(enumerate(texts)), "id int, value string"), "value", "members").collect()
+    found = {r["id"]: r["members"] and sorted(tuple(m) for m in r["members"]) for r in rows}
+    assert found[0] == [("F", "boolean"), ("a", "string"), ("b ", "null"), ("c", "array"), ("d", "object")]
+    assert found[1] == [] and all(found[i] is None for i in range(2, 7))

@@ -53,6 +53,7 @@ QUERIES = {
     "message_quarantine": (messages.message_quarantine, ["topic", "partition", "offset"]),
     "parse_messages": (messages.parse_messages, ["topic", "partition", "offset"]),
     "message_topic_summary": (messages.message_topic_summary, ["topic"]),
+    "message_field_profile": (messages.message_field_profile, ["topic", "field", "json_type"]),
     "busiest_vehicles": (messages.busiest_vehicles, ["rank"]),
     "latest_positions_from_messages": (messages.latest_positions_from_messages, ["VehicleNumber"]),
     "fleet_positions_as_of": (messages.fleet_positions_as_of, ["VehicleNumber"]),
