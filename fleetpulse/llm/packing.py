@@ -18,8 +18,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 from fleetpulse.llm.batches import text_slices
 from fleetpulse.llm.bpe import byte_encoder
 from fleetpulse.llm.token_files import checksums, with_end
+from fleetpulse.operators.encode import broadcast_if_small
 from fleetpulse.storage import materialize
 
+#: Rows of the table of first ranks, one for each task and length, that still fit in every executor.
+MAX_BASES = 2_000_000
+
 
 def plan_best_fit(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int, int]]:
     """Places for ``counts[length]`` pieces of each length in sequences of ``size``.
@@ -116,7 +120,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
     rank = F.col("base") + F.col("nth")
     place = rank - F.col("first_rank")
     # The plan has at most a few blocks for each length: its size depends on ``size`` alone.
-    placed = pieces.join(bases, ["length", "part"]).join(
+    # Broadcast, since a shuffle would move all ids, and most of them to the few tasks that get the full pieces.
+    placed = pieces.join(broadcast_if_small(bases, MAX_BASES), ["length", "part"]).join(
         F.broadcast(plan), (pieces["length"] == plan["length"]) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
     return placed.select(
         "doc_id", "piece", "start", pieces["length"], "ids_crc32",

@@ -77,6 +77,17 @@ def test_no_documents_no_tokens(spark, no_docs, scratch):
     assert encoding_digests(no_docs, tokenizer_file(BYTES)).isEmpty()
 
 
+def test_ids_are_not_shuffled_to_their_places(spark, odd_docs):
+    """Without size estimates to go by, as for a large table."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = pack_documents(odd_docs, tokenizer_file(BYTES), with_ids=True)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_pieces_fill_sequences_without_gaps(odd_docs, odd_rows):
     size, pieces = 64, pack_documents(odd_docs, tokenizer_file(BYTES), size=64, with_ids=True).collect()
     by_sequence: dict[int, list] = {}
