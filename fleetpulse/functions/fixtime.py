@@ -6,6 +6,8 @@ from pyspark.sql import Column, functions as F
 
 # A fix time is year-month-day hour:minute:second with an optional fraction of a second.
 FIX_TIME_PATTERN = "yyyy-M-d H:m:s[.SSSSSSSSS]"
+# The form that nearly all of them have. A cast reads it like the pattern does, in a fraction of the time.
+FULL_FIX_TIME = r"^[1-9][0-9]{3}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_fix_time(time: Column) -> Column:
@@ -16,7 +18,8 @@ def parse_fix_time(time: Column) -> Column:
     wall-clock time as written, independent of the session time zone.
     """
     valid = F.try_to_timestamp(time, F.lit(FIX_TIME_PATTERN)).isNotNull()
-    return F.when(valid, F.to_timestamp_ntz(time, F.lit(FIX_TIME_PATTERN)))
+    return (F.when(time.rlike(FULL_FIX_TIME), time.try_cast("timestamp_ntz"))
+            .when(valid, F.to_timestamp_ntz(time, F.lit(FIX_TIME_PATTERN))))
 
 
 def fix_instant(fix_ts: Column, zone: str) -> Column:

@@ -27,6 +27,13 @@ _ANY_FIELDS = "struct<" + ",".join(f"{n}:variant" for n in (*PING_FIELDS, "Speed
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMERIC_LINES = r'"Lines"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
+# A ping as the feed writes it: its fields in order, in printable ASCII with nothing escaped, perhaps a speed at the end.
+# Groups, counted repeats or other characters would make the match several times slower.
+_TEXT, _NUMBER = r'"[ !#-\[\]-~]*"', r"-?[1-9][0-9]*\.[0-9]+"
+PLAIN_PING = (r"^\{" + ", ?".join(f'"{n}": ?{_NUMBER if n in ("Lon", "Lat") else _TEXT}' for n in PING_FIELDS)
+              + rf'(, ?"Speed": ?{_NUMBER})?\}}\z')
+_PLAIN_FIELDS = "Lines string, Lon double, VehicleNumber string, Time string, Lat double, Brigade string, Speed double"
+
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -153,10 +160,28 @@ def bind_ping(df: DataFrame, obj: str, skipped: Column | None = None, text: Colu
     )
 
 
+def _plain_pings(df: DataFrame, value_col: str) -> DataFrame:
+    """Classify texts that PLAIN_PING matches. Only their time can be wrong."""
+    ping = _fenced(df.withColumn("_ping", F.from_json(value_col, _PLAIN_FIELDS)), "_ping")
+    timed = _fenced(ping.withColumn("_valid", parse_fix_time(F.col("_ping.Time")).isNotNull()), "_valid")
+    valid = F.col("_valid")
+    fields = {n: F.col(f"_ping.{n}") for n in (*PING_FIELDS, "Speed")}
+    fields["Speed"] = F.coalesce(fields["Speed"], F.lit(DEFAULT_MESSAGE_SPEED))
+    return timed.select(
+        *df.columns, F.when(valid, F.lit(VALID)).otherwise(F.lit(REJECTED)).alias("status"),
+        F.when(~valid, F.lit(BAD_TIME)).alias("reason"), *[F.when(valid, c).alias(n) for n, c in fields.items()])
+
+
 def classify_values(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Classify message texts as skipped, rejected (with a reason) or valid rides."""
+    """Classify message texts as skipped, rejected (with a reason) or valid rides.
+
+    Nearly all texts are plain pings, which need none of the checks that the others go through and are read many times
+    as fast without them. Two branches keep the generated code of each small enough to be compiled.
+    """
     value = F.col(value_col)
-    return bind_ping(with_json_object(df, value_col, "_obj"), "_obj", is_skipped(value), value)
+    plain = F.coalesce(value.rlike(PLAIN_PING), F.lit(False))
+    others = with_json_object(df.where(~plain), value_col, "_obj")
+    return _plain_pings(df.where(plain), value_col).unionByName(bind_ping(others, "_obj", is_skipped(value), value))
 
 
 def parse_flags(records: DataFrame) -> DataFrame:

@@ -231,10 +231,13 @@ def latest_positions_from_messages(spark: SparkSession, base: str) -> DataFrame:
     return _last_positions(_messages(spark, base))
 
 
+def _rides_of(decoded: DataFrame) -> DataFrame:
+    """Valid rides of classified records with their fix time in ms, landing copies included."""
+    return motion.taking_part(decoded.filter(F.col("status") == VALID).drop("status", "reason", "value"))
+
+
 def _last_positions(messages: DataFrame) -> DataFrame:
-    decoded = decode_once(messages)
-    rides = motion.taking_part(decoded.filter(F.col("status") == VALID).drop("status", "reason", "value"))
-    return motion.last_rides(rides, ARRIVAL_ORDER,
+    return motion.last_rides(_rides_of(decode_once(messages)), ARRIVAL_ORDER,
                              ["VehicleNumber", *RECORD_ID, "arrival_ts", "Lines", "Brigade", "Lon", "Lat", "Time"])
 
 

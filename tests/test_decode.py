@@ -174,3 +174,22 @@ def test_members_have_their_last_value_and_only_objects_have_any(spark):
     found = {r["id"]: r["members"] and sorted(tuple(m) for m in r["members"]) for r in rows}
     assert found[0] == [("F", "boolean"), ("a", "string"), ("b ", "null"), ("c", "array"), ("d", "object")]
     assert found[1] == [] and all(found[i] is None for i in range(2, 7))
+
+
+def test_plain_pings_are_read_without_the_json_checks_and_give_the_same(spark):
+    """Made-up texts: plain pings, and others that differ from them in one place."""
+    from fleetpulse.operators import decode
+
+    ping = '{"Lines":"%s","Lon":%s,"VehicleNumber":"7","Time":"%s","Lat":52.25,"Brigade":"3"%s}'
+    time = "2026-03-02 08:52:33"
+    plain = [ping % ("17", "21.5", time, ""), ping % ("N 1", "-21.125", time, ',"Speed":4.5'),
+             ping % ("17", "21.5", "2026-02-30 08:52:33", ""), ping % ("17", "21.5", "2026-3-2 8:52:33", "")]
+    others = [ping % ("17", "-0.0", time, ""), ping % ("17", "01.5", time, ""), ping % ("\\u0041", "21.5", time, ""),
+              ping % ("\u00e9", "21.5", time, ""), ping % ("17", '"21.5"', time, ""), ping % ("17", "21.5", time, ',"Speed":"x"'),
+              ping % ("17", "21.5", time, "") + " x", ping % ("17", "21.5", time, "") + "\n", "", "null"]
+    texts = spark.createDataFrame(list(enumerate(plain + others)), "id int, value string")
+    matched = texts.where(F.col("value").rlike(decode.PLAIN_PING)).collect()
+    assert sorted(r["id"] for r in matched) == list(range(len(plain)))
+    checked = decode.bind_ping(decode.with_json_object(texts, "value", "_obj"), "_obj", decode.is_skipped(F.col("value")),
+                               F.col("value"))
+    assert sorted(map(repr, decode.classify_values(texts).collect())) == sorted(map(repr, checked.collect()))
