@@ -41,7 +41,8 @@ def taking_part(df: DataFrame) -> DataFrame:
 def pair_rides(df: DataFrame, order: list[str | Column], position: Column,
                carry: list[str] | None = None,
                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-               keys: list[str] = SERIES_KEY, first_speed: float | None = FIRST_PING_SPEED) -> DataFrame:
+               keys: list[str] = SERIES_KEY, first_speed: float | None = FIRST_PING_SPEED,
+               sized_by: DataFrame | None = None) -> DataFrame:
     """Pair each taking-part row with its series predecessor and add the segment columns.
 
     ``df`` holds rows with ``VehicleNumber``, ``Lat``, ``Lon``, ``Time`` and ``fix_ms``.
@@ -52,10 +53,11 @@ def pair_rides(df: DataFrame, order: list[str | Column], position: Column,
     Adds ``prev_<c>`` for ``Lat``, ``Lon``, ``Time``, ``fix_ms`` and each ``carry`` column,
     ``has_prev``, ``has_next``, ``Distance`` and ``Duration`` (NULL on a first row), ``Speed``
     (``first_speed`` on a first row) and ``_block``, the series split the rows were paired in.
-    ``keys`` are the columns that tell one series from another.
+    ``keys`` are the columns that tell one series from another. ``sized_by`` is counted instead of ``df`` to find busy
+    vehicles, such as the same rides with landing copies, which need no shuffle to be removed first.
     """
     carried = ["Lat", "Lon", "Time", "fix_ms", *(carry or [])]
-    blocked: Blocked = block_series(df, keys, order, position, rows_per_block)
+    blocked: Blocked = block_series(df, keys, order, position, rows_per_block, sized_by)
     paired = with_neighbours(blocked, carried)
     return with_segment(paired, first_speed)
 

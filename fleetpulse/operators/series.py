@@ -77,16 +77,18 @@ def _order_columns(order: list[str | Column]) -> list[Column]:
 
 
 def block_series(df: DataFrame, keys: list[str], order: list[str | Column], position: Column,
-                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Blocked:
+                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, sized_by: DataFrame | None = None) -> Blocked:
     """Assign ``_block`` to every row; only keys with more than ``rows_per_block`` rows get more
     than one block. ``position`` must be integral and non-decreasing along ``order`` within a key.
 
     Runs one small aggregation job to find the hot keys (it reads only the key and position
-    columns); the statistics only size the blocks, so results are exact whatever they are.
+    columns); the statistics only size the blocks, so results are exact whatever they are. Where ``df``
+    takes work to compute, ``sized_by`` is a table with the same keys, and about as many rows of each, that
+    is counted instead.
     """
     spark = df.sparkSession
     with_pos = df.withColumn("_pos", position.cast("long"))
-    counts = with_pos.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = (with_pos if sized_by is None else sized_by).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     per_block = max(1, int(rows_per_block))
     while True:
         hot_rows = (counts.filter(F.col("_n") > per_block)

@@ -82,13 +82,21 @@ def quarantine_of(messages: DataFrame) -> DataFrame:
     return rejected.dropDuplicates(RECORD_ID).select(*RECORD_ID, "value", "reason")
 
 
+def narrow_records(messages: DataFrame) -> DataFrame:
+    """Every record with its status, reason and ride fields, and the raw text only of rejected records (lazy)."""
+    decoded = classify_values(messages.select(*RECORD_ID, "arrival_ts", "value"))
+    return decoded.withColumn("value", F.when(F.col("status") == REJECTED, F.col("value")))
+
+
 def decode_once(messages: DataFrame) -> DataFrame:
-    """Every record decoded into a narrow table kept in the shared checkpoint folder: status,
-    reason, ride fields, and the raw text only for rejected records. Jobs that write several
+    """The :func:`narrow_records` as a table kept in the shared checkpoint folder. Jobs that write several
     outputs read this instead of parsing the JSON again for each one."""
-    decoded = classify_values(messages.select(*RECORD_ID, "arrival_ts", "value"))
-    narrow = decoded.withColumn("value", F.when(F.col("status") == REJECTED, F.col("value")))
-    return materialize(narrow, "decoded_messages")
+    return materialize(narrow_records(messages), "decoded_messages")
+
+
+def valid_records(decoded: DataFrame) -> DataFrame:
+    """Valid records of a decoded table as they were landed, copies included."""
+    return decoded.filter(F.col("status") == VALID)
 
 
 def rides_of_decoded(decoded: DataFrame) -> DataFrame:
@@ -97,7 +105,7 @@ def rides_of_decoded(decoded: DataFrame) -> DataFrame:
     Landing copies are removed with an aggregation on the record id, which Spark runs partly
     before the shuffle: however many copies a record has, each task sends it on once.
     """
-    valid = decoded.filter(F.col("status") == VALID).drop("status", "reason", "value")
+    valid = valid_records(decoded).drop("status", "reason", "value")
     return motion.taking_part(valid.dropDuplicates(RECORD_ID))
 
 
@@ -114,7 +122,7 @@ def decoded_rides(decoded: DataFrame, rows_per_block: int | None = None) -> Data
     """Like :func:`message_rides`, over a table already decoded by :func:`decode_once`."""
     kwargs = {} if rows_per_block is None else {"rows_per_block": rows_per_block}
     return motion.pair_rides(rides_of_decoded(decoded), ARRIVAL_ORDER, arrival_position(),
-                             carry=RECORD_ID, **kwargs)
+                             carry=RECORD_ID, sized_by=valid_records(decoded), **kwargs)
 
 
 # --- queries -------------------------------------------------------------------------------
@@ -308,7 +316,8 @@ def resumed_rides(decoded: DataFrame, state: DataFrame, kinds: DataFrame,
     cols = [*RECORD_ID, "arrival_ts", "seq", "vehicle_type", "Lines", "Lon", "VehicleNumber", "Time",
             "Lat", "Brigade", "fix_ms", "saved", "saved_speed"]
     both = new.select(*cols).unionByName(old.select(*cols))
-    paired = motion.pair_rides(both, ARRIVAL_ORDER, arrival_position(), carry=RECORD_ID, **kwargs)
+    paired = motion.pair_rides(both, ARRIVAL_ORDER, arrival_position(), carry=RECORD_ID,
+                               sized_by=valid_records(decoded), **kwargs)
     return paired.withColumn("Speed", F.when(F.col("saved"), F.col("saved_speed")).otherwise(F.col("Speed")))
 
 

@@ -39,20 +39,27 @@ def write_speed(run: Run, released: DataFrame) -> None:
     run.write("speed", rows.select(*SPEED_COLUMNS))
 
 
-def add_rides(run: Run, rides: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> None:
-    """Carry every vehicle's series on with new ``rides``: write those that now have a next one to the speed table, and
-    each vehicle's last ride as the state for the next run.
+def continued_rides(rides: DataFrame, state: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                    sized_by: DataFrame | None = None) -> DataFrame:
+    """Every vehicle's series carried on with new ``rides`` from its last ride in ``state``: the columns of both, and
+    ``has_next``, which a vehicle's last ride lacks (lazy).
 
     A vehicle's saved ride comes first and keeps its speed; the new ones follow in order, even one whose time is earlier.
     """
-    state = run.tables.read_last("vehicle_state", STATE)
     both = (rides.select(*RIDE_COLUMNS).withColumn("saved_speed", F.lit(None).cast("double")).withColumn("is_new", F.lit(1))
             .unionByName(state.withColumnRenamed("Speed", "saved_speed").withColumn("is_new", F.lit(0))))
     position = F.when(F.col("is_new") == 0, F.lit(-2 ** 62)).otherwise(F.unix_micros("at"))
     paired = motion.pair_rides(motion.taking_part(both), ["is_new", *SERIES_ORDER], position,
-                               rows_per_block=rows_per_block)
-    paired = materialize(paired.withColumn("Speed", F.when(F.col("is_new") == 0, F.col("saved_speed"))
-                                           .otherwise(F.col("Speed"))), "continued_rides")
+                               rows_per_block=rows_per_block, sized_by=sized_by)
+    speed = F.when(F.col("is_new") == 0, F.col("saved_speed")).otherwise(F.col("Speed")).alias("Speed")
+    return paired.select(*RIDE_COLUMNS, speed, "has_next")
+
+
+def add_rides(run: Run, rides: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> None:
+    """Carry every vehicle's series on with new ``rides``: write those that now have a next one to the speed table, and
+    each vehicle's last ride as the state for the next run."""
+    state = run.tables.read_last("vehicle_state", STATE)
+    paired = materialize(continued_rides(rides, state, rows_per_block), "continued_rides")
     write_speed(run, paired.where("has_next").withColumn("change", F.lit(ADDED)))
     run.write("vehicle_state", paired.where("not has_next").select(*RIDE_COLUMNS, "Speed"))
 

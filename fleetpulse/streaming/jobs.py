@@ -21,18 +21,32 @@ from fleetpulse.operators.decode import REJECTED, VALID, classify_values
 from fleetpulse.operators.encode import keyed_messages
 from fleetpulse.operators.shaping import position_rows, speed_rows
 from fleetpulse.operators.snapshot import kept_elements, rejected_elements, snapshot_elements
+from fleetpulse.plans.messages import narrow_records, quarantine_of_decoded, rides_of_decoded, valid_records
+from fleetpulse.plans.speed_table import STATE as STORED_STATE, continued_rides
 from fleetpulse.schemas import PINGS
-from fleetpulse.sinks.tables import write_batch, write_cassandra
+from fleetpulse.sinks.tables import replace_table, write_batch, write_cassandra
 from fleetpulse.sinks.versions import VersionedTable
 from fleetpulse.sources.messages import RECORD_ID
-from fleetpulse.streaming.pairing import Replays, arrival_order_key, pair_stream
-from fleetpulse.streaming.records import start_once_per_record
+from fleetpulse.streaming.pairing import Replays, pair_stream
+from fleetpulse.streaming.records import RANGES, delivered_ranges, not_delivered, start_once_per_record
 
 POLL_TRIGGER = {"processingTime": "10 seconds"}
 #: The live state table: a vehicle's last ping and its speed.
 STATE = T.StructType([*PINGS.fields, T.StructField("Speed", T.DoubleType())])
 
 
+def write_rows(rows: DataFrame, path: str | None, batch_id: int, partition_by: list[str] | None = None,
+               cassandra: tuple[str, str] | None = None) -> None:
+    """Write ``rows`` as a batch of the table at ``path`` and/or upsert them into a Cassandra table."""
+    if cassandra is not None:
+        rows = rows.persist()
+        write_cassandra(rows, *cassandra)
+    if path is not None:
+        write_batch(rows, path, batch_id, partition_by)
+    if cassandra is not None:
+        rows.unpersist()
+
+
 def start_sink(stream: DataFrame, path: str | None, checkpoint: str, trigger: dict | None = None,
                name: str | None = None,
                transform: Callable[[DataFrame, int], DataFrame] | None = None,
@@ -44,14 +58,7 @@ def start_sink(stream: DataFrame, path: str | None, checkpoint: str, trigger: di
     rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch, batch_id) if transform else batch
-        if cassandra is not None:
-            rows = rows.persist()
-            write_cassandra(rows, *cassandra)
-        if path is not None:
-            write_batch(rows, path, batch_id, partition_by)
-        if cassandra is not None:
-            rows.unpersist()
+        write_rows(transform(batch, batch_id) if transform else batch, path, batch_id, partition_by, cassandra)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if name:
@@ -77,22 +84,37 @@ def valid_stream(messages: DataFrame) -> DataFrame:
     return motion.taking_part(valid)
 
 
-def message_speed_stream(messages: DataFrame) -> DataFrame:
-    """Speed-table rows from streamed records: each ride is released in the micro-batch that
-    holds its vehicle's next valid ride."""
-    rides = pair_stream(valid_stream(messages), arrival_order_key(), delayed=True, replays=Replays.BY_OFFSET)
-    return speed_rows(rides, identity=RECORD_ID, extra=RECORD_ID)
-
-
 def start_speed_job(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                     cassandra: tuple[str, str] | None = None) -> list[StreamingQuery]:
     """The speed job on the topics: speed rows to ``out/speed`` (and to the Cassandra table
-    ``cassandra`` when given) and rejects to ``out/rejects``."""
-    return [
-        start_sink(message_speed_stream(messages), f"{out}/speed", f"{checkpoint}/speed", trigger,
-                   cassandra=cassandra),
-        start_quarantine(messages, f"{out}/rejects", f"{checkpoint}/rejects", trigger),
-    ]
+    ``cassandra`` when given) and rejects to ``out/rejects``.
+
+    Each ride is released in the micro-batch that holds its vehicle's next valid ride. A micro-batch is decoded once for
+    both outputs and paired as a table. Each vehicle's last ride and the ranges of offsets read so far are tables under
+    ``checkpoint``, of which a repeated micro-batch reads the versions before its own.
+    """
+    spark = messages.sparkSession
+    delivered, state = VersionedTable(spark, f"{checkpoint}/delivered"), VersionedTable(spark, f"{checkpoint}/vehicle_state")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        # Needed within one micro-batch only, so the next one takes its place.
+        replace_table(rows, f"{checkpoint}/current/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{checkpoint}/current/{name}")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        decoded = stored(narrow_records(batch), "decoded")
+        before = delivered.read(RANGES, before=batch_id)
+        new = not_delivered(decoded, before)
+        rides = rides_of_decoded(new).withColumnRenamed("arrival_ts", "at")
+        paired = stored(continued_rides(rides, state.read(STORED_STATE, before=batch_id), sized_by=valid_records(decoded)), "paired")
+        write_rows(speed_rows(paired.where("has_next"), identity=RECORD_ID, extra=RECORD_ID), f"{out}/speed", batch_id,
+                   cassandra=cassandra)
+        write_batch(quarantine_of_decoded(new), f"{out}/rejects", batch_id)
+        state.write(paired.where("not has_next").drop("has_next"), batch_id)
+        delivered.write(delivered_ranges(decoded, before), batch_id)
+
+    writer = messages.writeStream.foreachBatch(load).option("checkpointLocation", f"{checkpoint}/stream")
+    return [writer.trigger(**(trigger or POLL_TRIGGER)).start()]
 
 
 def start_quarantine(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -38,12 +38,17 @@ def delivered_ranges(records: DataFrame, before: DataFrame) -> DataFrame:
     return join_ranges(before.unionByName(new), PARTITION)
 
 
-def new_records(records: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Those of ``records`` whose offsets are in no range of ``delivered``, each once."""
+def not_delivered(records: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Those of ``records`` whose offsets are in no range of ``delivered``; copies among them are kept."""
     inside = [F.col(f"records.{c}") == F.col(f"delivered.{c}") for c in PARTITION]
     inside += [F.col("records.offset").between(F.col("delivered.first"), F.col("delivered.last"))]
-    # Ranges are few for each partition; copies within the micro-batch are left to dropDuplicates.
-    return records.alias("records").join(delivered.alias("delivered"), inside, "left_anti").dropDuplicates(RECORD_ID)
+    # Ranges are few for each partition.
+    return records.alias("records").join(delivered.alias("delivered"), inside, "left_anti")
+
+
+def new_records(records: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Those of ``records`` whose offsets are in no range of ``delivered``, each once."""
+    return not_delivered(records, delivered).dropDuplicates(RECORD_ID)
 
 
 def start_once_per_record(messages: DataFrame, shape: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,

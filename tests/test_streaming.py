@@ -163,3 +163,19 @@ def test_late_records_are_paired_and_repeated_ones_are_not(spark, scratch):
     assert sorted(speeds) == [1, 2, 3, 4, 5]
     assert speeds[1] == 1.234 and all(speeds[o] > 1000 for o in (2, 3, 4, 5))  # a tenth of a degree in a second
     assert read_batches(spark, f"{out}/rejects").count() == 0
+
+
+def test_the_speed_job_reads_the_topics_once_and_takes_records_that_fill_a_gap(spark, scratch):
+    """Made-up records of one vehicle. Offset 2 comes after offset 3, and so does a broken value."""
+    ping = '{"Lines":"1","Lon":21.0,"VehicleNumber":"7","Time":"2024-05-06 07:00:0%d","Lat":52.%d,"Brigade":"1"}'
+    batches = [[(1, ping % (1, 1)), (3, ping % (3, 3))], [(2, ping % (4, 2)), (4, "{broken")], [(5, ping % (5, 5)), (4, "{broken")]]
+    for i, batch in enumerate(batches):
+        rows = [("t", 0, offset, None, value, datetime(2024, 5, 6, 5, 0, offset)) for offset, value in batch]
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.parquet(f"{scratch}/landing/{i}")
+        (part,) = glob.glob(f"{scratch}/landing/{i}/part-*.parquet")
+        os.utime(part, (1_600_000_000 + i,) * 2)
+    stream = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/landing/*")
+    (query,) = jobs.start_speed_job(stream, f"{scratch}/out", f"{scratch}/ckpt", DRAIN)
+    query.awaitTermination()
+    assert sorted(r["offset"] for r in read_batches(spark, f"{scratch}/out/speed").collect()) == [1, 2, 3]
+    assert [r["offset"] for r in read_batches(spark, f"{scratch}/out/rejects").collect()] == [4]
