@@ -343,7 +343,8 @@ def resume_speed_job(decoded: DataFrame, state: DataFrame, kinds: DataFrame, out
 
     The pairing runs once; both outputs read its stored result.
     """
-    rides = materialize(resumed_rides(decoded, state, kinds, rows_per_block), "resumed_rides")
+    rides = resumed_rides(decoded, state, kinds, rows_per_block).select(*RESUMED_STATE_COLUMNS, "has_next")
+    rides = materialize(rides, "resumed_rides")
     write_batch(resumed_speed_rows(rides.filter(F.col("has_next"))), f"{out}/speed", batch_id)
     replace_table(rides.filter(~F.col("has_next")).select(*RESUMED_STATE_COLUMNS), f"{out}/vehicle_state")
 

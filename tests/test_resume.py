@@ -112,3 +112,10 @@ def test_saved_rows_lead_each_series(spark):
     assert set(last) == {"A", "B", "C"}
     assert last["A"]["offset"] == 3 and last["A"]["seq"] is None and last["A"]["vehicle_type"] == 1
     assert last["B"]["seq"] == 8 and last["B"]["Speed"] == 3.0 and last["B"]["topic"] is None
+
+
+def test_a_resumed_run_stores_only_what_its_outputs_need(spark, sf001, monkeypatch):
+    stored, materialize = {}, plans.materialize
+    monkeypatch.setattr(plans, "materialize", lambda df, name: stored.update({name: df.columns}) or materialize(df, name))
+    plans.speed_table_resumed_from_messages(spark, sf001)
+    assert set(stored["resumed_rides"]) == {*plans.RESUMED_STATE_COLUMNS, "has_next"}
