@@ -112,8 +112,9 @@ def merge_messages(tables: RunTables, messages: DataFrame, load: str) -> None:
     held = state.select(*RECORD_ID, F.lit(True).alias("held"), F.col("Speed").alias("saved_speed"))
     both = (recovered.withColumn("recovered", F.lit(True)).unionByName(around.withColumn("recovered", F.lit(False)))
             .join(broadcast_if_small(held), RECORD_ID, "left").fillna(False, ["held"]))
-    paired = materialize(motion.pair_rides(motion.taking_part(both), SERIES_ORDER, F.unix_micros("at"),
-                                           carry=["recovered"]), "merged_rides")
+    paired = motion.pair_rides(motion.taking_part(both), SERIES_ORDER, F.unix_micros("at"), carry=["recovered"])
+    paired = materialize(paired.select(*RIDE_COLUMNS, "Speed", "saved_speed", "held", "recovered", "prev_recovered", "has_next"),
+                         "merged_rides")
     # A former last ride keeps its speed unless a recovered one comes before it.
     known = F.col("held") & ~F.coalesce("prev_recovered", F.lit(False))
     paired = paired.withColumn("Speed", F.when(known, F.col("saved_speed")).otherwise(F.col("Speed")))

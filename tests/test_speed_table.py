@@ -94,3 +94,11 @@ def test_a_run_that_stops_halfway_leaves_nothing(spark, sf0001, scratch, monkeyp
     table.load_messages(tables, messages.limit(0), "b")
     table.merge_messages(tables, messages.limit(0), "c")
     assert_same_rows(rows_of(table.read_speed_table(tables)), rows, RECORD_ID)
+
+
+def test_a_merge_stores_no_segment_columns(spark, sf001, monkeypatch):
+    stored, materialize = {}, table.materialize
+    monkeypatch.setattr(table, "materialize", lambda df, name: stored.update({name: df.columns}) or materialize(df, name))
+    table.speed_table_backfill(spark, sf001)
+    for name in ("continued_rides", "merged_rides"):
+        assert not {"prev_Lat", "prev_Time", "Distance", "fix_ms"} & set(stored[name])
