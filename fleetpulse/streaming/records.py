@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetpulse.operators.encode import broadcast_if_small
 from fleetpulse.sinks.tables import write_batch
 from fleetpulse.sinks.versions import VersionedTable
 from fleetpulse.sources.messages import RECORD_ID
@@ -19,6 +20,8 @@ PARTITION = ["topic", "partition"]
 RANGES = "topic string, partition int, first bigint, last bigint"
 #: Offsets are first joined into ranges within blocks of so many, so that a large micro-batch isn't sorted in one task.
 BLOCK = 100_000
+#: Ranges are looked up by blocks of so many offsets, so that a record meets only the few ranges around its own offset.
+LOOKUP = 1_000
 
 
 def join_ranges(ranges: DataFrame, within: list[str]) -> DataFrame:
@@ -40,10 +43,15 @@ def delivered_ranges(records: DataFrame, before: DataFrame) -> DataFrame:
 
 def not_delivered(records: DataFrame, delivered: DataFrame) -> DataFrame:
     """Those of ``records`` whose offsets are in no range of ``delivered``; copies among them are kept."""
-    inside = [F.col(f"records.{c}") == F.col(f"delivered.{c}") for c in PARTITION]
-    inside += [F.col("records.offset").between(F.col("delivered.first"), F.col("delivered.last"))]
-    # Ranges are few for each partition.
-    return records.alias("records").join(delivered.alias("delivered"), inside, "left_anti")
+    spans = records.groupBy(*PARTITION).agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    near = delivered.join(spans, PARTITION).where((F.col("last") >= F.col("low")) & (F.col("first") <= F.col("high")))
+    start, end = F.greatest("first", "low"), F.least("last", "high")
+    near = near.select(*PARTITION, "first", "last",
+                       F.explode(F.sequence(F.floor(start / LOOKUP), F.floor(end / LOOKUP))).alias("block"))
+    inside = [F.col(f"records.{c}") == F.col(f"near.{c}") for c in PARTITION]
+    inside += [F.floor(F.col("records.offset") / LOOKUP) == F.col("near.block"),
+               F.col("records.offset").between(F.col("near.first"), F.col("near.last"))]
+    return records.alias("records").join(broadcast_if_small(near).alias("near"), inside, "left_anti")
 
 
 def new_records(records: DataFrame, delivered: DataFrame) -> DataFrame:

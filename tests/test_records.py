@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from fleetpulse.sinks.versions import PLACES, VersionedTable
-from fleetpulse.streaming.records import RANGES, delivered_ranges, new_records
+from fleetpulse.streaming.records import RANGES, delivered_ranges, new_records, not_delivered
 
 
 def test_each_record_is_new_once(spark):
@@ -40,3 +41,16 @@ def test_versions_take_turns_and_a_broken_one_is_not_read(spark, scratch):
     assert {r["id"] for r in table.read("id bigint").collect()} == everything
     table.write(table.read("id bigint", before=2 * PLACES).where(F.col("id") > 3), 2 * PLACES)
     assert {r["id"] for r in table.read("id bigint").collect()} == everything - {0, 1, 2, 3, 2 * PLACES}
+
+
+def test_a_record_is_only_compared_with_the_ranges_around_it(spark):
+    """Missing offsets leave thousands of ranges behind, which no record may have to go through."""
+    ranges = spark.range(3_000).select(F.lit("a").alias("topic"), F.lit(0).alias("partition"), (F.col("id") * 10).alias("first"),
+                                       (F.col("id") * 10 + 7).alias("last"))
+    ranges = ranges.union(spark.createDataFrame([("a", 0, 40_000, 10_000_000_000)], RANGES))
+    records = spark.range(5, 60_000).select(F.lit("a").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    new = not_delivered(records, ranges)
+    assert {r["offset"] for r in new.collect()} == {o for o in range(5, 40_000) if o >= 30_000 or o % 10 > 7}
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    anti = next(line for line in plan.splitlines() if "LeftAnti" in line)
+    assert re.search(r"FLOOR\(.*\) = block", anti)
