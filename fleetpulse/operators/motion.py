@@ -26,6 +26,7 @@ from fleetpulse.operators.series import (
     Blocked,
     block_series,
     with_neighbours,
+    without_copies,
 )
 from fleetpulse.schemas import FIRST_PING_SPEED
 
@@ -42,13 +43,14 @@ def pair_rides(df: DataFrame, order: list[str | Column], position: Column,
                carry: list[str] | None = None,
                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                keys: list[str] = SERIES_KEY, first_speed: float | None = FIRST_PING_SPEED,
-               sized_by: DataFrame | None = None) -> DataFrame:
+               sized_by: DataFrame | None = None, copies: bool = False) -> DataFrame:
     """Pair each taking-part row with its series predecessor and add the segment columns.
 
     ``df`` holds rows with ``VehicleNumber``, ``Lat``, ``Lon``, ``Time`` and ``fix_ms``.
     ``order`` is the arrival order within a series and ``position`` an integral, non-decreasing
     version of it used to split hot vehicles (see
-    :func:`fleetpulse.operators.series.block_series`). Rows must be unique in ``order``.
+    :func:`fleetpulse.operators.series.block_series`). Rows must be unique in ``order``,
+    unless ``copies`` says that equal ones are copies of one row, of which one takes part.
 
     Adds ``prev_<c>`` for ``Lat``, ``Lon``, ``Time``, ``fix_ms`` and each ``carry`` column,
     ``has_prev``, ``has_next``, ``Distance`` and ``Duration`` (NULL on a first row), ``Speed``
@@ -58,6 +60,8 @@ def pair_rides(df: DataFrame, order: list[str | Column], position: Column,
     """
     carried = ["Lat", "Lon", "Time", "fix_ms", *(carry or [])]
     blocked: Blocked = block_series(df, keys, order, position, rows_per_block, sized_by)
+    if copies:
+        blocked = without_copies(blocked)
     paired = with_neighbours(blocked, carried)
     return with_segment(paired, first_speed)
 

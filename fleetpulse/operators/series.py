@@ -138,6 +138,14 @@ def _block_of(position: Column) -> Column:
     return F.when(F.col("_edges").isNotNull(), full + F.size(F.filter(chunk, lambda edge: edge < position))).cast("long")
 
 
+def without_copies(b: Blocked) -> Blocked:
+    """One of the rows that are equal in the keys and the order. The sorted series holds them side by side and never in two
+    blocks, so they are dropped where the series is, without a shuffle by anything else."""
+    place = F.struct(*b.order)
+    marked = b.df.withColumn("_copy", F.lag(place).over(b.window()).eqNullSafe(place))
+    return b.over(marked.where(~F.col("_copy")).drop("_copy"))
+
+
 def with_neighbours(b: Blocked, carry: list[str], prefix: str = "prev_") -> DataFrame:
     """Add ``<prefix><c>`` for each carried column of the previous row in the series (NULL for a
     series' first row), ``has_prev`` and ``has_next``."""

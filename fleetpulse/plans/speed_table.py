@@ -15,7 +15,7 @@ from fleetpulse.operators import motion
 from fleetpulse.operators.encode import broadcast_if_small
 from fleetpulse.operators.series import DEFAULT_ROWS_PER_BLOCK
 from fleetpulse.operators.shaping import speed_rows
-from fleetpulse.plans.messages import decode_once, quarantine_of_decoded, rides_of_decoded
+from fleetpulse.plans.messages import decode_once, quarantine_of_decoded, rides_of_decoded, valid_records
 from fleetpulse.sinks.runs import Run, RunTables
 from fleetpulse.sources.messages import RECORD_ID
 from fleetpulse.sources.tables import read_table, spread
@@ -41,18 +41,24 @@ def write_speed(run: Run, released: DataFrame) -> None:
 
 def continued_rides(rides: DataFrame, state: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                     sized_by: DataFrame | None = None) -> DataFrame:
-    """Every vehicle's series carried on with new ``rides`` from its last ride in ``state``: the columns of both, and
-    ``has_next``, which a vehicle's last ride lacks (lazy).
+    """Every vehicle's series carried on with new ``rides`` from its last ride in ``state``: the columns of both,
+    ``is_new`` (0 for saved rides) and ``has_next``, which a vehicle's last ride lacks (lazy).
 
     A vehicle's saved ride comes first and keeps its speed; the new ones follow in order, even one whose time is earlier.
+    Copies of a new ride count once.
     """
     both = (rides.select(*RIDE_COLUMNS).withColumn("saved_speed", F.lit(None).cast("double")).withColumn("is_new", F.lit(1))
             .unionByName(state.withColumnRenamed("Speed", "saved_speed").withColumn("is_new", F.lit(0))))
     position = F.when(F.col("is_new") == 0, F.lit(-2 ** 62)).otherwise(F.unix_micros("at"))
     paired = motion.pair_rides(motion.taking_part(both), ["is_new", *SERIES_ORDER], position,
-                               rows_per_block=rows_per_block, sized_by=sized_by)
+                               rows_per_block=rows_per_block, sized_by=sized_by, copies=True)
     speed = F.when(F.col("is_new") == 0, F.col("saved_speed")).otherwise(F.col("Speed")).alias("Speed")
-    return paired.select(*RIDE_COLUMNS, speed, "has_next")
+    return paired.select(*RIDE_COLUMNS, speed, "is_new", "has_next")
+
+
+def landed_rides(decoded: DataFrame) -> DataFrame:
+    """The valid rides of a decoded table as they were landed, copies included."""
+    return valid_records(decoded).withColumnRenamed("arrival_ts", "at").select(*RIDE_COLUMNS)
 
 
 def add_rides(run: Run, rides: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> None:

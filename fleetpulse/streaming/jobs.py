@@ -21,8 +21,8 @@ from fleetpulse.operators.decode import REJECTED, VALID, classify_values
 from fleetpulse.operators.encode import keyed_messages
 from fleetpulse.operators.shaping import position_rows, speed_rows
 from fleetpulse.operators.snapshot import kept_elements, rejected_elements, snapshot_elements
-from fleetpulse.plans.messages import narrow_records, quarantine_of_decoded, rides_of_decoded, valid_records
-from fleetpulse.plans.speed_table import STATE as STORED_STATE, continued_rides
+from fleetpulse.plans.messages import narrow_records, quarantine_of_decoded, valid_records
+from fleetpulse.plans.speed_table import STATE as STORED_STATE, continued_rides, landed_rides
 from fleetpulse.schemas import PINGS
 from fleetpulse.sinks.tables import replace_table, write_batch, write_cassandra
 from fleetpulse.sinks.versions import VersionedTable
@@ -105,12 +105,11 @@ def start_speed_job(messages: DataFrame, out: str, checkpoint: str, trigger: dic
         decoded = stored(narrow_records(batch), "decoded")
         before = delivered.read(RANGES, before=batch_id)
         new = not_delivered(decoded, before)
-        rides = rides_of_decoded(new).withColumnRenamed("arrival_ts", "at")
-        paired = stored(continued_rides(rides, state.read(STORED_STATE, before=batch_id), sized_by=valid_records(decoded)), "paired")
+        paired = stored(continued_rides(landed_rides(new), state.read(STORED_STATE, before=batch_id), sized_by=valid_records(decoded)), "paired")
         write_rows(speed_rows(paired.where("has_next"), identity=RECORD_ID, extra=RECORD_ID), f"{out}/speed", batch_id,
                    cassandra=cassandra)
         write_batch(quarantine_of_decoded(new), f"{out}/rejects", batch_id)
-        state.write(paired.where("not has_next").drop("has_next"), batch_id)
+        state.write(paired.where("not has_next").drop("is_new", "has_next"), batch_id)
         delivered.write(delivered_ranges(decoded, before), batch_id)
 
     writer = messages.writeStream.foreachBatch(load).option("checkpointLocation", f"{checkpoint}/stream")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +104,18 @@ def test_a_merge_stores_no_segment_columns(spark, sf001, monkeypatch):
     table.speed_table_backfill(spark, sf001)
     for name in ("continued_rides", "merged_rides"):
         assert not {"prev_Lat", "prev_Time", "Distance", "fix_ms"} & set(stored[name])
+
+
+@pytest.mark.parametrize("rows_per_block", [2, 2_000_000])
+def test_copies_of_rides_count_once_without_a_shuffle_of_their_own(spark, rows_per_block):
+    """Rides made up for the test, some landed up to four times, the last one of a vehicle among them."""
+    rows = [("t", 0, i, dt.datetime(2026, 3, 2, 5, 0, i // 2), "1", 20.9 + i / 1000, f"v{i % 2}", f"2026-03-02 06:00:{i:02}", 52.2, "1")
+            for i in range(20)]
+    state = spark.createDataFrame([("t", 0, -1, dt.datetime(2026, 3, 2, 4), "1", 20.8, "v0", "2026-03-02 05:59:00", 52.2, "1", 7.5)], table.STATE)
+    rides = spark.createDataFrame([row for i, row in enumerate(rows) for _ in range(1 + i % 4)], table.RIDES).persist()
+    got = table.continued_rides(rides, state, rows_per_block)
+    want = table.continued_rides(spark.createDataFrame(rows, table.RIDES), state, rows_per_block)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) and got.count() == 21
+    if rows_per_block > 100:
+        plan = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+        assert plan.count("Exchange hashpartitioning") == 1
