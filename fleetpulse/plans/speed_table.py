@@ -61,13 +61,14 @@ def landed_rides(decoded: DataFrame) -> DataFrame:
     return valid_records(decoded).withColumnRenamed("arrival_ts", "at").select(*RIDE_COLUMNS)
 
 
-def add_rides(run: Run, rides: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> None:
+def add_rides(run: Run, rides: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Carry every vehicle's series on with new ``rides``: write those that now have a next one to the speed table, and
-    each vehicle's last ride as the state for the next run."""
+    each vehicle's last ride as the state for the next run. Returns the new rides, each once."""
     state = run.tables.read_last("vehicle_state", STATE)
-    paired = materialize(continued_rides(rides, state, rows_per_block), "continued_rides")
+    paired = materialize(continued_rides(rides, state, rows_per_block, sized_by=rides), "continued_rides")
     write_speed(run, paired.where("has_next").withColumn("change", F.lit(ADDED)))
     run.write("vehicle_state", paired.where("not has_next").select(*RIDE_COLUMNS, "Speed"))
+    return paired.where("is_new = 1").select(*RIDE_COLUMNS)
 
 
 def _decoded_rides(run: Run, messages: DataFrame) -> DataFrame:
@@ -83,9 +84,9 @@ def load_messages(tables: RunTables, messages: DataFrame, load: str) -> None:
     run = tables.start(load)
     if run is None:
         return
-    rides = materialize(_decoded_rides(run, messages), "loaded_rides")
-    run.write("rides", rides)
-    add_rides(run, rides)
+    decoded = decode_once(messages)
+    run.write("rejects", quarantine_of_decoded(decoded))
+    run.write("rides", add_rides(run, landed_rides(decoded)))
     run.commit()
 
 
@@ -149,11 +150,11 @@ def speed_table_hourly_loads(spark: SparkSession, base: str) -> DataFrame:
     """Load the topics hour by hour of arrival into one speed table. Each hour is loaded twice, as a scheduler does that
     has lost an answer; the second time finds the first one's commit. ``load_hour`` is the hour that released a row."""
     messages = read_table(spark, base, "messages")
-    hour = F.floor(F.unix_seconds("arrival_ts") / 3600)
+    # Files of the topics may span many hours. Sorted out by hour once, no load reads the records of another.
+    by_hour = materialize(messages.withColumn("hour", F.floor(F.unix_seconds("arrival_ts") / 3600)), "messages_by_hour", ["hour"])
     tables = RunTables(spark, run_dir(spark, "speed_table_hourly_loads"))
-    for start in sorted(row[0] * 3600 for row in messages.select(hour).distinct().collect()):
-        records = messages.where((F.col("arrival_ts") >= F.timestamp_seconds(F.lit(start)))
-                                 & (F.col("arrival_ts") < F.timestamp_seconds(F.lit(start + 3600))))
+    for hour in sorted(row[0] for row in by_hour.select("hour").distinct().collect()):
+        records, start = by_hour.where(F.col("hour") == hour).drop("hour"), hour * 3600
         load = dt.datetime.fromtimestamp(start, dt.UTC).isoformat()
         for _ in range(2):
             load_messages(tables, spread(records), load)

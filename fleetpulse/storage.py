@@ -51,11 +51,11 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once as a Parquet table in a new run folder under the shared folder and read
     it back: later jobs read the stored columns they need instead of recomputing ``df``, and the
-    lineage is cut."""
+    lineage is cut. With ``partition_by``, a job that asks for some values of these columns reads no others."""
     spark = df.sparkSession
     path = os.path.join(run_dir(spark, name), "table")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*(partition_by or [])).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

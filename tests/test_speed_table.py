@@ -119,3 +119,11 @@ def test_copies_of_rides_count_once_without_a_shuffle_of_their_own(spark, rows_p
     if rows_per_block > 100:
         plan = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
         assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_load_reads_only_the_records_of_its_hour(spark, sf0001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(table, "load_messages", lambda tables, messages, load: plans.append(
+        messages._jdf.queryExecution().executedPlan().toString()))
+    table.speed_table_hourly_loads(spark, sf0001)
+    assert len(plans) > 2 and all("PartitionFilters: [isnotnull(hour" in plan for plan in plans)
