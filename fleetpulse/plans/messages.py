@@ -194,14 +194,20 @@ def message_topic_summary(spark: SparkSession, base: str) -> DataFrame:
 def message_field_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per topic, field name and JSON type: how many records have it, of how many objects, and from when to when.
 
-    Every field that was ever sent has its rows, whether the speed job knows it or not. Only names and types leave the
-    parse, so the values are never shuffled."""
+    Every field that was ever sent has its rows, whether the speed job knows it or not. Records with the
+    same names and types in the same order are of one format, and there are few of these. So a record is told from its copies
+    by three numbers, its format among them, and no list of fields is sorted or shuffled for every record."""
     messages = with_members(_messages(spark, base).select(*RECORD_ID, "arrival_ts", "value"), "value", "members").drop("value")
+    read = materialize(messages, "message_members").where("members is not null")
+    numbered = read.select("topic", "members").distinct().withColumn("format", F.monotonically_increasing_id())
+    formats = materialize(numbered, "message_formats")
+    per_format = read.join(broadcast_if_small(formats), ["topic", "members"]).groupBy("format").agg(
+        F.count_distinct("partition", "offset").alias("records"), F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last"))
     # A member without a name stands for the object itself.
     itself = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type")))
-    members = distinct_records(messages).select("topic", "arrival_ts", F.inline(F.concat("members", itself)))
+    members = per_format.join(formats, "format").select("topic", "records", "first", "last", F.inline(F.concat("members", itself)))
     counts = members.groupBy("topic", "field", "json_type").agg(
-        F.count("*").alias("records"), F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
+        F.sum("records").alias("records"), F.min("first").alias("first_arrival"), F.max("last").alias("last_arrival"))
     objects = F.max(F.when(F.col("field").isNull(), F.col("records"))).over(Window.partitionBy("topic"))
     return counts.withColumn("objects", objects).where("field is not null").select(
         "topic", "field", "json_type", "records", "objects", "first_arrival", "last_arrival")

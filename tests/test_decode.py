@@ -193,3 +193,9 @@ def test_plain_pings_are_read_without_the_json_checks_and_give_the_same(spark):
     checked = decode.bind_ping(decode.with_json_object(texts, "value", "_obj"), "_obj", decode.is_skipped(F.col("value")),
                                F.col("value"))
     assert sorted(map(repr, decode.classify_values(texts).collect())) == sorted(map(repr, checked.collect()))
+
+
+def test_the_field_profile_sorts_no_lists_of_fields(spark, sf0001):
+    from fleetpulse.plans.messages import message_field_profile
+    profile = message_field_profile(spark, sf0001)
+    assert "SortAggregate" not in profile._jdf.queryExecution().executedPlan().toString()
