@@ -25,7 +25,7 @@ class Run:
         self.written_at = F.timestamp_micros(F.lit(time.time_ns() // 1000))
 
     def write(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.tables.path}/{table}/run={self.name}")
+        rows.write.option("compression", "zstd").parquet(f"{self.tables.path}/{table}/run={self.name}")
 
     def commit(self) -> None:
         row = self.tables.spark.range(1).select(

@@ -16,11 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.operators.decode import VALID
 from fleetpulse.operators.encode import broadcast_if_small
-from fleetpulse.operators.series import DEFAULT_ROWS_PER_BLOCK, block_series, with_prefix_max
+from fleetpulse.operators.series import DEFAULT_ROWS_PER_BLOCK, block_series, with_prefix_max, without_copies
 from fleetpulse.plans.messages import decode_once, quarantine_of_decoded
 from fleetpulse.plans.speed_table import RIDE_COLUMNS, RIDES, add_rides
 from fleetpulse.sinks.runs import RunTables
-from fleetpulse.sources.messages import RECORD_ID
 from fleetpulse.storage import materialize
 from fleetpulse.streaming.jobs import POLL_TRIGGER
 
@@ -32,8 +31,8 @@ def delivered_records(decoded: DataFrame, partitions: DataFrame, rows_per_block:
     """Decoded records that their topic partition hasn't delivered before, each once, with the time of delivery (``at``).
     ``partitions`` tells how far each one is, which is all that is kept of earlier records."""
     new = (decoded.join(broadcast_if_small(partitions), PARTITION, "left")
-           .where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))).dropDuplicates(RECORD_ID))
-    series = block_series(new, PARTITION, ["offset"], F.col("offset"), rows_per_block)
+           .where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))))
+    series = without_copies(block_series(new, PARTITION, ["offset"], F.col("offset"), rows_per_block))
     return (with_prefix_max(series, "arrival_ts", "earlier")
             .withColumn("at", F.greatest("arrival_ts", "earlier", "delivered_ts"))
             .drop("earlier", "delivered_ts", "last_offset", "_block"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
@@ -14,7 +15,7 @@ from fleetpulse.plans.speed_table import OUTPUT, read_speed_table
 from fleetpulse.sinks.runs import Run, RunTables
 from fleetpulse.sources.messages import RECORD_ID, read_message_files
 from fleetpulse.sources.tables import read_table, table_path
-from fleetpulse.streaming.delivery import load_delivered, release_waiting, start_speed_in_delivery_order
+from fleetpulse.streaming.delivery import PARTITIONS, delivered_records, load_delivered, release_waiting, start_speed_in_delivery_order
 from tests.compare import assert_same_rows, from_arrow
 
 
@@ -78,3 +79,13 @@ def test_a_stream_stopped_within_a_micro_batch(spark, sf0001, scratch, monkeypat
     tables = RunTables(spark, out)
     release_waiting(tables)
     assert_same_rows(result(tables), expected(sf0001), RECORD_ID)
+
+
+def test_delivered_records_are_shuffled_once(spark):
+    """Made-up records, each landed twice, of which the third arrives before the second."""
+    rows = [("t", 0, offset, dt.datetime(2026, 3, 2, 5, 0, second)) for offset, second in ((1, 1), (2, 5), (3, 3), (4, 9)) for _ in range(2)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset bigint, arrival_ts timestamp")
+    delivered = delivered_records(records, spark.createDataFrame([("t", 0, 1, dt.datetime(2026, 3, 2, 5, 0, 1))], PARTITIONS))
+    assert delivered.select("offset", F.second("at")).orderBy("offset").collect() == [(2, 5), (3, 5), (4, 9)]
+    plan = delivered._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
