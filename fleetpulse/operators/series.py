snapshot_speed_stream: decode snapshots once and pair rides without pandas

Symptom: The job kept Python workers busy and used about 320 CPU seconds for 56 MB of snapshot texts.
Evidence: Two streams each split and decoded every snapshot, one for speeds and one for the quarantine. A pandas step of
about 15 ms ran for every vehicle in every micro-batch.
Fix: One stream decodes a micro-batch once for both outputs. Each vehicle's last ride is a small table, and rides are
paired by window functions. A checkpoint of the former job can't be continued.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1678 -> 737 s, shuffle 0.90 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.34 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 34 -> 68 MB; at 6 GB of input CPU 3357 -> 1524 s, shuffle 5.17 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 6.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1327 -> 789 s, shuffle 0.90 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.34 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 34 -> 68 MB.

@@ -114,6 +114,11 @@ def block_series(df: DataFrame, keys: list[str], order: list[str | Column], posi
     return Blocked(blocked, list(keys), ordered, hot_blocks)
 
 
+def one_block_series(df: DataFrame, keys: list[str], order: list[str | Column]) -> Blocked:
+    """Series that are bounded in some other way, such as by the size of a micro-batch, so that none is counted or split."""
+    return Blocked(df.withColumn(_BLOCK, F.lit(-1).cast("long")), list(keys), _order_columns(order), 0)
+
+
 def _block_edges(with_pos: DataFrame, hot: DataFrame, keys: list[str], most: int) -> DataFrame:
     """For each hot key the last position of every block but its last one (``_edges``), and the first
     edge of every chunk of them (``_chunks``). Stored, since a sketch may differ when it is computed

@@ -22,6 +22,7 @@ from fleetpulse.operators.encode import keyed_messages
 from fleetpulse.operators.shaping import position_rows, speed_rows
 from fleetpulse.operators.snapshot import kept_elements, rejected_elements, snapshot_elements
 from fleetpulse.plans.messages import narrow_records, quarantine_of_decoded, valid_records
+from fleetpulse.plans.snapshots import SNAPSHOT_ORDER
 from fleetpulse.plans.speed_table import STATE as STORED_STATE, continued_rides, landed_rides
 from fleetpulse.schemas import PINGS
 from fleetpulse.sinks.tables import replace_table, write_batch, write_cassandra
@@ -33,6 +34,16 @@ from fleetpulse.streaming.records import RANGES, delivered_ranges, not_delivered
 POLL_TRIGGER = {"processingTime": "10 seconds"}
 #: The live state table: a vehicle's last ping and its speed.
 STATE = T.StructType([*PINGS.fields, T.StructField("Speed", T.DoubleType())])
+#: A ride from a snapshot, as it is kept until its vehicle's next one comes.
+SNAPSHOT_RIDE = ("snapshot_id string, pos int, Lines string, Lon double, VehicleNumber string, Time string, Lat double, "
+                 "Brigade string, fix_ms bigint")
+SNAPSHOT_RIDE_COLUMNS = [field.split()[0] for field in SNAPSHOT_RIDE.split(", ")]
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` as a table that is needed within one micro-batch only, so that the next one's takes its place."""
+    replace_table(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_rows(rows: DataFrame, path: str | None, batch_id: int, partition_by: list[str] | None = None,
@@ -96,16 +107,12 @@ def start_speed_job(messages: DataFrame, out: str, checkpoint: str, trigger: dic
     spark = messages.sparkSession
     delivered, state = VersionedTable(spark, f"{checkpoint}/delivered"), VersionedTable(spark, f"{checkpoint}/vehicle_state")
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        # Needed within one micro-batch only, so the next one takes its place.
-        replace_table(rows, f"{checkpoint}/current/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{checkpoint}/current/{name}")
-
     def load(batch: DataFrame, batch_id: int) -> None:
-        decoded = stored(narrow_records(batch), "decoded")
+        decoded = stored(narrow_records(batch), f"{checkpoint}/current/decoded")
         before = delivered.read(RANGES, before=batch_id)
         new = not_delivered(decoded, before)
-        paired = stored(continued_rides(landed_rides(new), state.read(STORED_STATE, before=batch_id), sized_by=valid_records(decoded)), "paired")
+        paired = stored(continued_rides(landed_rides(new), state.read(STORED_STATE, before=batch_id), sized_by=valid_records(decoded)),
+                        f"{checkpoint}/current/paired")
         write_rows(speed_rows(paired.where("has_next"), identity=RECORD_ID, extra=RECORD_ID), f"{out}/speed", batch_id,
                    cassandra=cassandra)
         write_batch(quarantine_of_decoded(new), f"{out}/rejects", batch_id)
@@ -220,13 +227,22 @@ def start_ingest(snapshots: DataFrame, kinds: DataFrame, out: str, checkpoint: s
 
 
 def start_snapshot_speed(snapshots: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Snapshots to the speed table continuously, with per-vehicle state across files."""
-    distinct = distinct_snapshot_stream(snapshots)
-    elements = snapshot_elements(distinct, dedupe=False)
-    kept = motion.taking_part(kept_elements(elements))
-    rides = pair_stream(kept, ["snapshot_id", "pos"], delayed=True, replays=Replays.NONE)
-    speed = speed_rows(rides, identity=["snapshot_id", "pos"], extra=["snapshot_id", "pos"])
-    return [
-        start_sink(speed, f"{out}/speed", f"{checkpoint}/speed", trigger),
-        start_sink(rejected_elements(elements), f"{out}/quarantine", f"{checkpoint}/quarantine", trigger),
-    ]
+    """Snapshots to the speed table continuously, with per-vehicle state across files.
+
+    A micro-batch is split and decoded once, for the speed table (``out/speed``) and the bad snapshots and elements
+    (``out/quarantine``), and paired as a table. Each vehicle's last ride is a table under ``checkpoint``, of which a
+    repeated micro-batch reads the version before its own.
+    """
+    state = VersionedTable(snapshots.sparkSession, f"{checkpoint}/vehicle_state")
+
+    def speeds(batch: DataFrame, batch_id: int) -> DataFrame:
+        elements = stored(snapshot_elements(batch, dedupe=False), f"{checkpoint}/current/elements")
+        write_batch(rejected_elements(elements), f"{out}/quarantine", batch_id)
+        kept = motion.taking_part(kept_elements(elements)).select(*SNAPSHOT_RIDE_COLUMNS)
+        saved = state.read(f"{SNAPSHOT_RIDE}, Speed double", before=batch_id)
+        rides = pair_stream(kept, SNAPSHOT_ORDER, replays=Replays.NONE, saved=saved)
+        rides = stored(rides.select(*SNAPSHOT_RIDE_COLUMNS, "Speed", "has_next"), f"{checkpoint}/current/rides")
+        state.write(rides.where("not has_next").drop("has_next"), batch_id)
+        return speed_rows(rides.where("has_next"), identity=SNAPSHOT_ORDER, extra=SNAPSHOT_ORDER)
+
+    return [start_sink(distinct_snapshot_stream(snapshots), f"{out}/speed", f"{checkpoint}/stream", trigger, transform=speeds)]

@@ -19,6 +19,9 @@ higher offset: it is an ordinary next ride, in the order in which the stream del
 (timestamps as epoch microseconds), independent of any time zone. Within a micro-batch a
 vehicle's rows arrive in chunks and unordered; they are joined and sorted before the state is
 touched. The micro-batch size (files or offsets per trigger) bounds the rows one group holds.
+
+A job that handles its micro-batches as tables anyway passes its vehicles' last rows itself (``saved``). Its rows are
+then paired by column functions alone, with no Python step for each vehicle.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetpulse.operators.motion import SERIES_KEY, with_segment
+from fleetpulse.operators.series import one_block_series, with_neighbours
 
 PREV_FIELDS = ("Lat", "Lon", "Time", "fix_ms")
 
@@ -131,15 +135,32 @@ def _pairing_function(columns: list[str], keys: list[str], delayed: bool, replay
     return step
 
 
+def _pair_after(saved: DataFrame, rows: DataFrame, order: list[str]) -> DataFrame:
+    """``rows`` as the continuation of each vehicle's series from its ``saved`` row, which keeps its speed."""
+    both = (rows.withColumn("saved_speed", F.lit(None).cast("double")).withColumn("is_new", F.lit(True))
+            .unionByName(saved.withColumnRenamed("Speed", "saved_speed").withColumn("is_new", F.lit(False))))
+    # As in the Python step, a row without an order key comes after the others.
+    place = [F.col("is_new"), *(c for name in order for c in (F.col(name).isNull(), F.col(name)))]
+    paired = with_segment(with_neighbours(one_block_series(both, SERIES_KEY, place), list(PREV_FIELDS)))
+    speed = F.when(F.col("is_new"), F.col("Speed")).otherwise(F.col("saved_speed"))
+    return paired.withColumn("Speed", speed).drop("saved_speed", "is_new", "_block")
+
+
 def pair_stream(stream: DataFrame, order: list[str], delayed: bool = True,
-                replays: Replays = Replays.BY_ORDER) -> DataFrame:
+                replays: Replays = Replays.BY_ORDER, saved: DataFrame | None = None) -> DataFrame:
     """Pair each streamed row with its vehicle's previous row and add the segment columns.
 
     ``stream`` holds ``VehicleNumber``, the ``order`` columns, ``Lat``, ``Lon``, ``Time`` and
     ``fix_ms`` plus any payload columns (``topic``, ``partition`` and ``offset`` to find replays by
     offset). Returns the same columns plus ``prev_*``, ``has_prev``,
     ``has_next``, ``Distance``, ``Duration`` and ``Speed`` as on tables.
+
+    With ``saved``, ``stream`` is a single micro-batch as a table, holding each row once. ``saved`` has the same columns
+    and ``Speed`` for each vehicle's last row so far. All rows of both are returned; those without ``has_next`` are to be
+    saved for the next micro-batch.
     """
+    if saved is not None:
+        return _pair_after(saved, stream, order)
     keyed, keys = _order_keys(stream, list(order))
     output, state = _schemas(keyed.schema)
     fn = _pairing_function(keyed.columns, keys, delayed, replays.value)

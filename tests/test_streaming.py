@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from fleetpulse.schemas import MESSAGES, PINGS
+from fleetpulse.schemas import MESSAGES, PINGS, SNAPSHOTS
 from fleetpulse.sinks.tables import read_batches
 from fleetpulse.streaming import jobs
 from tests.test_motion import trace_pings
@@ -179,3 +179,22 @@ def test_the_speed_job_reads_the_topics_once_and_takes_records_that_fill_a_gap(s
     query.awaitTermination()
     assert sorted(r["offset"] for r in read_batches(spark, f"{scratch}/out/speed").collect()) == [1, 2, 3]
     assert [r["offset"] for r in read_batches(spark, f"{scratch}/out/rejects").collect()] == [4]
+
+
+def test_snapshots_are_decoded_once_and_paired_as_they_are_delivered(spark, scratch):
+    """Made-up snapshots of one vehicle: one landed twice, one without an id, a late one, and a broken element."""
+    ping = '{"Lines":"1","Lon":21.0,"VehicleNumber":"7","Time":"2024-05-06 07:00:0%d","Lat":52.%d,"Brigade":"1"}'
+    batches = [[(None, [ping % (2, 2)]), ("a", [ping % (1, 1), '{"Lon":1}'])], [("c", [ping % (3, 3)]), ("a", [ping % (1, 1)])],
+               [("b", [ping % (5, 5), ping % (5, 5)])], [("d", [])], [("e", [ping % (6, 6)])]]
+    for i, batch in enumerate(batches):
+        rows = [(name, 1, datetime(2024, 5, 6, 5), '{"result":[%s]}' % ",".join(pings)) for name, pings in batch]
+        spark.createDataFrame(rows, SNAPSHOTS).coalesce(1).write.parquet(f"{scratch}/landing/{i}")
+        (part,) = glob.glob(f"{scratch}/landing/{i}/part-*.parquet")
+        os.utime(part, (1_600_000_000 + i,) * 2)
+    stream = spark.readStream.schema(SNAPSHOTS).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/landing/*")
+    (query,) = jobs.start_snapshot_speed(stream, f"{scratch}/out", f"{scratch}/ckpt", DRAIN)
+    query.awaitTermination()
+    rows = spark.read.parquet(f"{scratch}/out/speed").orderBy("batch", "Lat").collect()
+    assert [(r["batch"], r["snapshot_id"], r["pos"]) for r in rows] == [(0, "a", 0), (1, None, 0), (2, "c", 0), (2, "b", 0), (4, "b", 1)]
+    assert rows[0]["Speed"] == 1.234 and all(r["Speed"] > 1000 for r in rows[1:4]) and math.isnan(rows[4]["Speed"])
+    assert [(r["snapshot_id"], r["pos"]) for r in read_batches(spark, f"{scratch}/out/quarantine").collect()] == [("a", 1)]
