@@ -160,28 +160,28 @@ def bind_ping(df: DataFrame, obj: str, skipped: Column | None = None, text: Colu
     )
 
 
-def _plain_pings(df: DataFrame, value_col: str) -> DataFrame:
-    """Classify texts that PLAIN_PING matches. Only their time can be wrong."""
-    ping = _fenced(df.withColumn("_ping", F.from_json(value_col, _PLAIN_FIELDS)), "_ping")
-    timed = _fenced(ping.withColumn("_valid", parse_fix_time(F.col("_ping.Time")).isNotNull()), "_valid")
-    valid = F.col("_valid")
-    fields = {n: F.col(f"_ping.{n}") for n in (*PING_FIELDS, "Speed")}
-    fields["Speed"] = F.coalesce(fields["Speed"], F.lit(DEFAULT_MESSAGE_SPEED))
-    return timed.select(
-        *df.columns, F.when(valid, F.lit(VALID)).otherwise(F.lit(REJECTED)).alias("status"),
-        F.when(~valid, F.lit(BAD_TIME)).alias("reason"), *[F.when(valid, c).alias(n) for n, c in fields.items()])
-
-
 def classify_values(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Classify message texts as skipped, rejected (with a reason) or valid rides.
 
-    Nearly all texts are plain pings, which need none of the checks that the others go through and are read many times
-    as fast without them. Two branches keep the generated code of each small enough to be compiled.
+    Nearly all texts are plain pings, of which only the time can be wrong. They need none of the checks that the others
+    go through and are read many times as fast without them. Every text is looked at once: those checks get NULL for a
+    plain ping, which costs them next to nothing.
     """
-    value = F.col(value_col)
-    plain = F.coalesce(value.rlike(PLAIN_PING), F.lit(False))
-    others = with_json_object(df.where(~plain), value_col, "_obj")
-    return _plain_pings(df.where(plain), value_col).unionByName(bind_ping(others, "_obj", is_skipped(value), value))
+    value, plain, ping = F.col(value_col), F.col("_plain"), F.col("_ping")
+    marked = _fenced(df.withColumn("_plain", F.coalesce(value.rlike(PLAIN_PING), F.lit(False))), "_plain")
+    read = _fenced(marked.withColumn("_ping", F.when(plain, F.from_json(value_col, _PLAIN_FIELDS))), "_ping")
+    others = with_json_object(read.withColumn("_other", F.when(~plain, value)), "_other", "_obj")
+    bound = bind_ping(others, "_obj", ~plain & is_skipped(value), F.col("_other"))
+    timed = _fenced(bound.withColumn("_timed", plain & parse_fix_time(ping["Time"]).isNotNull()), "_timed")
+    fields = {n: ping[n] for n in PING_FIELDS} | {"Speed": F.coalesce(ping["Speed"], F.lit(DEFAULT_MESSAGE_SPEED))}
+
+    def either(of_plain: Column, name: str) -> Column:
+        return F.when(plain, of_plain).otherwise(F.col(name)).alias(name)
+
+    valid = F.col("_timed")
+    return timed.select(
+        *df.columns, either(F.when(valid, F.lit(VALID)).otherwise(F.lit(REJECTED)), "status"),
+        either(F.when(~valid, F.lit(BAD_TIME)), "reason"), *[either(F.when(valid, c), n) for n, c in fields.items()])
 
 
 def parse_flags(records: DataFrame) -> DataFrame:

@@ -199,3 +199,15 @@ def test_the_field_profile_sorts_no_lists_of_fields(spark, sf0001):
     from fleetpulse.plans.messages import message_field_profile
     profile = message_field_profile(spark, sf0001)
     assert "SortAggregate" not in profile._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_are_read_once_whatever_their_form(spark, scratch):
+    """Texts made up for the test: a plain ping, one with another field order, a broken one, and nothing."""
+    plain = '{"Lines": "1", "Lon": 21.5, "VehicleNumber": "7", "Time": "2024-05-06 07:00:0%d", "Lat": 52.5, "Brigade": "1"}'
+    texts = [plain % 1, plain.replace("%d", "x"), '{"Speed": 3.5, ' + (plain % 2)[1:], "{broken", "", None, "null"]
+    spark.createDataFrame(list(enumerate(texts)), "id int, value string").write.parquet(f"{scratch}/texts")
+    found = classify_values(spark.read.parquet(f"{scratch}/texts"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert [(r["status"], r["reason"], r["Time"], r["Speed"]) for r in found.orderBy("id").collect()] == [
+        ("valid", None, "2024-05-06 07:00:01", 1.11), ("rejected", "bad_time", None, None), ("valid", None, "2024-05-06 07:00:02", 3.5),
+        ("rejected", "not_json", None, None), *[("skipped", None, None, None)] * 3]
