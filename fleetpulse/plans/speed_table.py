@@ -71,11 +71,11 @@ def add_rides(run: Run, rides: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER
     return paired.where("is_new = 1").select(*RIDE_COLUMNS)
 
 
-def _decoded_rides(run: Run, messages: DataFrame) -> DataFrame:
-    """The valid rides of the records, once their rejects are written."""
+def _decoded_rides(run: Run, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid rides of the records, as they were landed and each once (lazy), when their rejects are written."""
     decoded = decode_once(messages)
     run.write("rejects", quarantine_of_decoded(decoded))
-    return rides_of_decoded(decoded).withColumnRenamed("arrival_ts", "at").select(*RIDE_COLUMNS)
+    return landed_rides(decoded), rides_of_decoded(decoded).withColumnRenamed("arrival_ts", "at").select(*RIDE_COLUMNS)
 
 
 def load_messages(tables: RunTables, messages: DataFrame, load: str) -> None:
@@ -102,24 +102,23 @@ def merge_messages(tables: RunTables, messages: DataFrame, load: str) -> None:
         return
     stored, state = tables.read("rides", RIDES).select(*RIDE_COLUMNS), tables.read_last("vehicle_state", STATE)
     place = F.struct(*SERIES_ORDER)
-    found = materialize(_decoded_rides(run, messages), "recovered_rides")
-    spans = found.groupBy("VehicleNumber").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    landed, found = _decoded_rides(run, messages)
+    spans = landed.groupBy("VehicleNumber").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     near = stored.join(broadcast_if_small(materialize(spans, "recovered_spans")), "VehicleNumber")
     whole = F.struct(*RIDE_COLUMNS)
+    within = place.between(F.col("first"), F.col("last"))
     # Both neighbours are found by aggregation, so of the rest of a long history no ride is shuffled.
-    sides = near.groupBy("VehicleNumber").agg(
+    sides = near.where(~within).groupBy("VehicleNumber").agg(
         F.max_by(whole, F.when(place < F.col("first"), place)).alias("before"),
         F.min_by(whole, F.when(place > F.col("last"), place)).alias("after"))
     sides = sides.select(F.explode(F.array("before", "after")).alias("ride")).where("ride is not null").select("ride.*")
-    around = materialize(near.where(place.between(F.col("first"), F.col("last"))).select(*RIDE_COLUMNS).unionByName(sides),
-                         "rides_around")
-    recovered = materialize(found.join(around.select(*RECORD_ID), RECORD_ID, "left_anti").select(*RIDE_COLUMNS), "new_rides")
-    run.write("rides", recovered)
+    around = materialize(near.where(within).select(*RIDE_COLUMNS).unionByName(sides), "rides_around")
+    recovered = run.write("rides", found.join(around.select(*RECORD_ID), RECORD_ID, "left_anti").select(*RIDE_COLUMNS))
 
     held = state.select(*RECORD_ID, F.lit(True).alias("held"), F.col("Speed").alias("saved_speed"))
-    both = (recovered.withColumn("recovered", F.lit(True)).unionByName(around.withColumn("recovered", F.lit(False)))
-            .join(broadcast_if_small(held), RECORD_ID, "left").fillna(False, ["held"]))
-    paired = motion.pair_rides(motion.taking_part(both), SERIES_ORDER, F.unix_micros("at"), carry=["recovered"])
+    series = recovered.withColumn("recovered", F.lit(True)).unionByName(around.withColumn("recovered", F.lit(False)))
+    both = series.join(broadcast_if_small(held), RECORD_ID, "left").fillna(False, ["held"])
+    paired = motion.pair_rides(motion.taking_part(both), SERIES_ORDER, F.unix_micros("at"), carry=["recovered"], sized_by=series)
     paired = materialize(paired.select(*RIDE_COLUMNS, "Speed", "saved_speed", "held", "recovered", "prev_recovered", "has_next"),
                          "merged_rides")
     # A former last ride keeps its speed unless a recovered one comes before it.
@@ -129,7 +128,7 @@ def merge_messages(tables: RunTables, messages: DataFrame, load: str) -> None:
     open_end = ~F.col("has_next") & (F.col("recovered") | F.col("held"))
     change = F.when(F.col("recovered") | F.col("held"), ADDED).when(F.col("prev_recovered"), CHANGED)
     write_speed(run, paired.where(~open_end).withColumn("change", change).where("change is not null"))
-    ends = paired.where(open_end).select(*RIDE_COLUMNS, "Speed")
+    ends = materialize(paired.where(open_end).select(*RIDE_COLUMNS, "Speed"), "series_ends")
     run.write("vehicle_state", ends.unionByName(state.join(ends, "VehicleNumber", "left_anti").select(*ends.columns)))
     run.commit()
 

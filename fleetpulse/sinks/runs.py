@@ -24,8 +24,11 @@ class Run:
         #: The write time that all rows of the run carry.
         self.written_at = F.timestamp_micros(F.lit(time.time_ns() // 1000))
 
-    def write(self, table: str, rows: DataFrame) -> None:
-        rows.write.option("compression", "zstd").parquet(f"{self.tables.path}/{table}/run={self.name}")
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write the run's part of ``table``. Returns it as stored, for what else the run makes of these rows."""
+        path = f"{self.tables.path}/{table}/run={self.name}"
+        rows.write.option("compression", "zstd").parquet(path)
+        return self.tables.spark.read.schema(rows.schema).parquet(path)
 
     def commit(self) -> None:
         row = self.tables.spark.range(1).select(

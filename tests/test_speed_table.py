@@ -127,3 +127,10 @@ def test_a_load_reads_only_the_records_of_its_hour(spark, sf0001, monkeypatch):
         messages._jdf.queryExecution().executedPlan().toString()))
     table.speed_table_hourly_loads(spark, sf0001)
     assert len(plans) > 2 and all("PartitionFilters: [isnotnull(hour" in plan for plan in plans)
+
+
+def test_a_merge_stores_recovered_rides_only_in_the_lasting_table(spark, sf0001, monkeypatch):
+    stored, materialize = [], table.materialize
+    monkeypatch.setattr(table, "materialize", lambda df, name: stored.append(name) or materialize(df, name))
+    table.speed_table_backfill(spark, sf0001)
+    assert stored == ["continued_rides", "recovered_spans", "rides_around", "merged_rides", "series_ends"]
