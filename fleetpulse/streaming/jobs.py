@@ -29,7 +29,7 @@ from fleetpulse.sinks.tables import replace_table, write_batch, write_cassandra
 from fleetpulse.sinks.versions import VersionedTable
 from fleetpulse.sources.messages import RECORD_ID
 from fleetpulse.streaming.pairing import Replays, pair_stream
-from fleetpulse.streaming.records import RANGES, delivered_ranges, not_delivered, start_once_per_record
+from fleetpulse.streaming.records import RANGES, delivered_ranges, not_delivered, offset_ranges, start_once_per_record
 
 POLL_TRIGGER = {"processingTime": "10 seconds"}
 #: The live state table: a vehicle's last ping and its speed.
@@ -110,14 +110,15 @@ def start_speed_job(messages: DataFrame, out: str, checkpoint: str, trigger: dic
     def load(batch: DataFrame, batch_id: int) -> None:
         decoded = stored(narrow_records(batch), f"{checkpoint}/current/decoded")
         before = delivered.read(RANGES, before=batch_id)
-        new = not_delivered(decoded, before)
+        ranges = stored(offset_ranges(decoded), f"{checkpoint}/current/ranges")
+        new = not_delivered(decoded, before, ranges)
         paired = stored(continued_rides(landed_rides(new), state.read(STORED_STATE, before=batch_id), sized_by=valid_records(decoded)),
                         f"{checkpoint}/current/paired")
         write_rows(speed_rows(paired.where("has_next"), identity=RECORD_ID, extra=RECORD_ID), f"{out}/speed", batch_id,
                    cassandra=cassandra)
         write_batch(quarantine_of_decoded(new), f"{out}/rejects", batch_id)
         state.write(paired.where("not has_next").drop("is_new", "has_next"), batch_id)
-        delivered.write(delivered_ranges(decoded, before), batch_id)
+        delivered.write(delivered_ranges(decoded, before, ranges), batch_id)
 
     writer = messages.writeStream.foreachBatch(load).option("checkpointLocation", f"{checkpoint}/stream")
     return [writer.trigger(**(trigger or POLL_TRIGGER)).start()]

@@ -33,17 +33,24 @@ def join_ranges(ranges: DataFrame, within: list[str]) -> DataFrame:
     return numbered.groupBy(*within, "range").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("range")
 
 
-def delivered_ranges(records: DataFrame, before: DataFrame) -> DataFrame:
-    """The ranges ``before``, with the offsets of ``records`` added."""
+def offset_ranges(records: DataFrame) -> DataFrame:
+    """The offsets of ``records`` as ranges within blocks."""
     single = records.select(*PARTITION, F.col("offset").alias("first"), F.col("offset").alias("last"),
                             F.floor(F.col("offset") / BLOCK).alias("block"))
-    new = join_ranges(single, [*PARTITION, "block"]).drop("block")
-    return join_ranges(before.unionByName(new), PARTITION)
+    return join_ranges(single, [*PARTITION, "block"]).drop("block")
 
 
-def not_delivered(records: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Those of ``records`` whose offsets are in no range of ``delivered``; copies among them are kept."""
-    spans = records.groupBy(*PARTITION).agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+def delivered_ranges(records: DataFrame, before: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """The ranges ``before``, with the offsets of ``records`` added. ``ranges`` are their :func:`offset_ranges`, if these
+    are stored already."""
+    return join_ranges(before.unionByName(offset_ranges(records) if ranges is None else ranges), PARTITION)
+
+
+def not_delivered(records: DataFrame, delivered: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """Those of ``records`` whose offsets are in no range of ``delivered``; copies among them are kept. With their stored
+    :func:`offset_ranges`, ``records`` are not read just to find where they begin and end."""
+    first, last = ("offset", "offset") if ranges is None else ("first", "last")
+    spans = (records if ranges is None else ranges).groupBy(*PARTITION).agg(F.min(first).alias("low"), F.max(last).alias("high"))
     near = delivered.join(spans, PARTITION).where((F.col("last") >= F.col("low")) & (F.col("first") <= F.col("high")))
     start, end = F.greatest("first", "low"), F.least("last", "high")
     near = near.select(*PARTITION, "first", "last",

@@ -9,7 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from fleetpulse.sinks.versions import PLACES, VersionedTable
-from fleetpulse.streaming.records import RANGES, delivered_ranges, new_records, not_delivered
+from fleetpulse.streaming.records import RANGES, delivered_ranges, new_records, not_delivered, offset_ranges
 
 
 def test_each_record_is_new_once(spark):
@@ -54,3 +54,24 @@ def test_a_record_is_only_compared_with_the_ranges_around_it(spark):
     plan = new._jdf.queryExecution().optimizedPlan().toString()
     anti = next(line for line in plan.splitlines() if "LeftAnti" in line)
     assert re.search(r"FLOOR\(.*\) = block", anti)
+
+
+def test_stored_ranges_save_further_reads_of_the_records(spark, scratch):
+    """Among the records are copies, and some without an offset or topic."""
+    rows = [("a", 0, o) for o in (3, 4, 4, 100_001, None)] + [("b", 1, 7), (None, 0, 4)]
+    spark.createDataFrame(rows, "topic string, partition int, offset bigint").write.parquet(f"{scratch}/records")
+    records = spark.read.parquet(f"{scratch}/records")
+    offset_ranges(records).write.parquet(f"{scratch}/ranges")
+    ranges = spark.read.parquet(f"{scratch}/ranges")
+    before = spark.createDataFrame([("a", 0, 4, 9), ("b", 0, 7, 7)], RANGES)
+
+    def same(one, other):
+        assert sorted(map(str, one.collect())) == sorted(map(str, other.collect()))
+
+    new, merged = not_delivered(records, before, ranges), delivered_ranges(records, before, ranges)
+    same(new, not_delivered(records, before))
+    same(merged, delivered_ranges(records, before))
+    assert new.count() == 5
+    narrow = "ReadSchema: struct<topic:string,partition:int,offset:bigint>"  # as only the records are read
+    assert new._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count(narrow) == 1
+    assert not any("/records/" in file for file in merged.inputFiles())
